@@ -130,7 +130,8 @@ def locate(pings_xy: DataFrame, cells: DataFrame, cell: float, buffer: float) ->
 
     Adds `near_stops`: candidate stops within `buffer` as (dist, stop_id, stop_name),
     sorted by distance then id; `on_network`: some stop or road segment lies within
-    `buffer`; `near_road`: the nearest road segment within `buffer` as (dist, road_id).
+    `buffer`; `near_roads`: road segments within `buffer` as (dist, road_id, x1, y1, x2, y2),
+    nearest first; `near_road`: the first of those (ties: lowest road id).
     """
     keyed = pings_xy.withColumn("cx", cell_of(F.col("x"), cell)).withColumn("cy", cell_of(F.col("y"), cell))
     j = keyed.join(cells, ["city", "cx", "cy"], "left")
@@ -146,6 +147,7 @@ def locate(pings_xy: DataFrame, cells: DataFrame, cell: float, buffer: float) ->
         F.transform(F.col("segs"), lambda s: F.struct(
             point_segment_distance(px, py, s["x1"], s["y1"], s["x2"], s["y2"]).alias("dist"),
             s["road_id"].alias("road_id"),
+            s["x1"].alias("x1"), s["y1"].alias("y1"), s["x2"].alias("x2"), s["y2"].alias("y2"),
         )),
         lambda c: c["dist"] <= F.lit(buffer),
     ))
@@ -156,7 +158,7 @@ def locate(pings_xy: DataFrame, cells: DataFrame, cell: float, buffer: float) ->
         .withColumn("on_network", F.coalesce(F.size("near_stops") > 0, F.lit(False))
                     | F.coalesce(F.size("near_roads") > 0, F.lit(False)))
         .withColumn("near_road", F.try_element_at("near_roads", F.lit(1)))
-        .drop("stops", "segs", "near_roads")
+        .drop("stops", "segs")
     )
 
 

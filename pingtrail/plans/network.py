@@ -86,7 +86,7 @@ def build_stop_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode stop responses into the stop dimension and write it as the `stops` table."""
     t = Tables(spark, tables_dir)
     stops = build_stops(t.osm_responses, t.cities).select("id", "lat", "lon", "utm", "name", "city_id")
-    path = output_dir(spark, "stops")
+    path = output_dir(spark, "stops", tables_dir)
     stops.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -95,7 +95,7 @@ def build_road_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assemble, filter and clip road lines and write them as the `roads` table."""
     t = Tables(spark, tables_dir)
     roads = build_roads(t.osm_responses)
-    path = output_dir(spark, "roads")
+    path = output_dir(spark, "roads", tables_dir)
     roads.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -134,10 +134,14 @@ def track_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return track_details(rows)
 
 
-def write_tracks(tracks: DataFrame, path: str) -> None:
-    """Write tracks partitioned by event_date, replacing only the days present."""
+def write_tracks(tracks: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Write tracks partitioned by event_date (then city).
+
+    By default only the city-days present are replaced; `replace_all` rewrites the table.
+    """
+    mode = "static" if replace_all else "dynamic"
     (tracks.repartition("event_date", "city").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+     .option("partitionOverwriteMode", mode).partitionBy("event_date", "city").parquet(path))
 
 
 def read_tracks(spark: SparkSession, path: str) -> DataFrame:
@@ -147,8 +151,8 @@ def read_tracks(spark: SparkSession, path: str) -> DataFrame:
 def detect_stop_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The path-detection job: tracks of every city and day, written as the `tracks` table."""
     t = Tables(spark, tables_dir)
-    path = output_dir(spark, "tracks")
-    write_tracks(tracks_from(t), path)
+    path = output_dir(spark, "tracks", tables_dir)
+    write_tracks(tracks_from(t), path, replace_all=True)
     return read_tracks(spark, path)
 
 
@@ -189,3 +193,38 @@ def road_segment_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("speed").alias("speed_mean"),
         F.median("speed").cast("double").alias("speed_median"),
     )
+
+
+def stale_city_days(pings_with_city: DataFrame, since) -> DataFrame:
+    """(city, event_date) pairs holding a ping loaded after `since`."""
+    return pings_with_city.filter(F.col("upload_date") > F.lit(since).cast("timestamp_ntz")).select(
+        "city", "event_date").distinct()
+
+
+def refresh_tracks(t: Tables, path: str, since, buffer: float = BUFFER_M) -> DataFrame:
+    """Recompute the tracks of stale city-days over all their pings and replace those partitions.
+
+    The stale pairs are few (new loads), so they semi-join the pings before any
+    spatial work; only the touched (event_date, city) partitions are rewritten,
+    so a re-run with the same `since` gives the same table.
+    """
+    net = network(t, buffer)
+    resolved = attach_city(t.pings, t.routes, t.cities)
+    stale = stale_city_days(resolved, since)
+    pings = resolved.join(stale, ["city", "event_date"], "left_semi")
+    xy = spatial.project(pings, net.zones)
+    loc = spatial.locate(xy, net.cells, net.cell, net.buffer).filter("on_network")
+    best = spatial.nearest(F.col("near_stops"))
+    rows = loc.withColumn("stop_id", best["stop_id"])
+    tracks = aggregate_tracks(split_tracks(rows)).select(*TRACK_COLUMNS)
+    write_tracks(tracks, path)
+    return read_tracks(t.spark, path).join(stale, ["city", "event_date"], "left_semi")
+
+
+DEFAULT_REFRESH_SINCE = "2024-03-25 00:00:00"
+
+
+def incremental_track_refresh(spark: SparkSession, tables_dir: str, since: str = DEFAULT_REFRESH_SINCE,
+                              path: str | None = None) -> DataFrame:
+    """Refresh the tracks table for city-days with pings loaded after `since`; return their rows."""
+    return refresh_tracks(Tables(spark, tables_dir), path or output_dir(spark, "tracks", tables_dir), since)

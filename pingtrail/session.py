@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -51,9 +52,15 @@ def work_dir(spark: SparkSession) -> str:
     return made
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Location of a job's written table inside the shared work folder."""
-    return os.path.join(work_dir(spark), "tables", name)
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of a job's written table inside the shared work folder.
+
+    Tables derived from different input folders (`source`) are kept apart.
+    """
+    if source is None:
+        return os.path.join(work_dir(spark), "tables", name)
+    key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(work_dir(spark), "tables", key, name)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
