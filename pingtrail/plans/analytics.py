@@ -158,3 +158,139 @@ def stop_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_rows(t: Tables) -> DataFrame:
     """On-network pings with nearest stop and track number (shared by visit-based reports)."""
     return split_tracks(corridor_pings(t, network(t)))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+
+_ROUTE_CITY_SQL = """
+    SELECT DISTINCT r.id AS bus_id, c.name AS city
+    FROM (SELECT DISTINCT id, city_id FROM routes) r
+    JOIN (SELECT DISTINCT id, name FROM cities) c ON r.city_id = c.id
+"""
+
+_FIXES_SQL = """
+    SELECT DISTINCT uniqueid, event_date, timestamp, bus_id, lon, lat
+    FROM pings WHERE NOT (lon = 0 AND lat = 0)
+"""
+
+
+def _haversine_sql(radius: str) -> str:
+    return (f"2 * {radius} * asin(least(1, sqrt(pow(sin(radians(lat - plat) / 2), 2) "
+            "+ cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2))))")
+
+
+FLEET_ACTIVITY_BY_HOUR_SQL = f"""
+WITH rc AS ({_ROUTE_CITY_SQL})
+SELECT rc.city, p.event_date, CAST(hour(p.timestamp) AS INTEGER) AS hour,
+       count(DISTINCT p.uniqueid) AS vehicles, count(*) AS pings, count(DISTINCT p.bus_id) AS routes
+FROM pings p JOIN rc ON p.bus_id = rc.bus_id
+GROUP BY 1, 2, 3
+"""
+
+VEHICLE_DAILY_SUMMARY_SQL = f"""
+WITH f AS ({_FIXES_SQL}),
+s AS (
+    SELECT uniqueid, event_date, lon, lat, lag(lon) OVER w AS plon, lag(lat) OVER w AS plat
+    FROM f WINDOW w AS (PARTITION BY uniqueid, event_date ORDER BY timestamp, bus_id, lon, lat)),
+d AS (
+    SELECT uniqueid, event_date,
+           sum(CASE WHEN plon IS NULL THEN 0 ELSE {_haversine_sql('6371.0088')} END) AS distance_km
+    FROM s GROUP BY 1, 2),
+c AS (
+    SELECT uniqueid, event_date, count(*) AS pings, count(DISTINCT bus_id) AS routes,
+           min(timestamp) AS first_seen, max(timestamp) AS last_seen
+    FROM pings GROUP BY 1, 2)
+SELECT c.uniqueid, c.event_date, c.pings, c.routes, c.first_seen, c.last_seen,
+       coalesce(d.distance_km, 0.0) AS distance_km
+FROM c LEFT JOIN d USING (uniqueid, event_date)
+"""
+
+GPS_JUMP_DETECTION_SQL = f"""
+WITH f AS ({_FIXES_SQL}),
+s AS (
+    SELECT uniqueid, event_date, timestamp, lon, lat,
+           lag(timestamp) OVER w AS pt, lag(lon) OVER w AS plon, lag(lat) OVER w AS plat
+    FROM f WINDOW w AS (PARTITION BY uniqueid, event_date ORDER BY timestamp, bus_id, lon, lat)),
+m AS (
+    SELECT uniqueid, event_date, timestamp, pt AS prev_timestamp, lon, lat,
+           {_haversine_sql('6371008.8')} AS meters,
+           (epoch_us(timestamp) - epoch_us(pt)) / 1e6 AS secs
+    FROM s WHERE pt IS NOT NULL AND timestamp > pt)
+SELECT uniqueid, event_date, timestamp, prev_timestamp, lon, lat, meters, meters / secs * 3.6 AS implied_kmh
+FROM m WHERE meters / secs * 3.6 > 150
+"""
+
+PING_GAP_DETECTION_SQL = """
+WITH t AS (SELECT DISTINCT uniqueid, event_date, timestamp FROM pings),
+s AS (
+    SELECT uniqueid, event_date, lag(timestamp) OVER (PARTITION BY uniqueid, event_date ORDER BY timestamp) AS gap_start,
+           timestamp AS gap_end
+    FROM t)
+SELECT uniqueid, event_date, gap_start, gap_end,
+       CAST((epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS BIGINT) AS gap_seconds
+FROM s WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 600000000
+"""
+
+VEHICLE_ROUTE_CHANGES_SQL = """
+WITH f AS (SELECT DISTINCT uniqueid, event_date, timestamp, bus_id, lon, lat FROM pings),
+s AS (
+    SELECT uniqueid, event_date, timestamp, bus_id,
+           lag(bus_id) OVER (PARTITION BY uniqueid, event_date ORDER BY timestamp, bus_id, lon, lat) AS prev
+    FROM f)
+SELECT uniqueid, event_date, timestamp, prev AS from_bus_id, bus_id AS to_bus_id
+FROM s WHERE prev IS NOT NULL AND prev <> bus_id
+"""
+
+DEDUPE_PINGS_SQL = """
+SELECT uniqueid, timestamp, bus_id, heading, speed, lon, lat, direction, gosnum, bortnum, probeg,
+       max(upload_date) AS upload_date, event_date
+FROM pings
+GROUP BY uniqueid, timestamp, bus_id, heading, speed, lon, lat, direction, gosnum, bortnum, probeg, event_date
+"""
+
+HEAVY_HITTER_TRACKERS_SQL = """
+WITH n AS (SELECT count(*) AS n FROM pings)
+SELECT uniqueid, count(*) AS pings_est, count(*) / max(n.n) AS share_est
+FROM pings, n GROUP BY uniqueid HAVING count(*) > 0.01 * max(n.n)
+"""
+
+BATCH_SUMMARY_SQL = f"""
+WITH rc AS ({_ROUTE_CITY_SQL})
+SELECT p.event_date, rc.city, p.bus_id, count(*) AS rows, count(DISTINCT p.uniqueid) AS vehicles
+FROM pings p LEFT JOIN rc ON p.bus_id = rc.bus_id
+GROUP BY 1, 2, 3
+"""
+
+ORDERED_PINGS_SQL = """
+SELECT * FROM pings
+ORDER BY uniqueid NULLS FIRST, timestamp NULLS FIRST, bus_id NULLS FIRST, heading NULLS FIRST,
+         speed NULLS FIRST, lon NULLS FIRST, lat NULLS FIRST, direction NULLS FIRST, gosnum NULLS FIRST,
+         bortnum NULLS FIRST, probeg NULLS FIRST, upload_date NULLS FIRST, event_date NULLS FIRST
+LIMIT 50
+"""
+
+_RULE_ROWS = ",\n".join(
+    f"('{t}', '{c}', '{r}', (SELECT count(*) FROM {t} WHERE "
+    + (f"{c} IS NULL" if r == "not_null" else f"length({c}) > {r.split('_')[1]}")
+    + "))"
+    for t, c, r in quality.COLUMN_RULES
+)
+
+CHECK_COLUMNS_SQL = f"""
+SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations
+FROM (VALUES {_RULE_ROWS}) v(table_name, column_name, rule, violations)
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'cities' AS table_name, 'id' AS key_column, CAST(id AS VARCHAR) AS key_value, count(*) AS occurrences
+FROM cities GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'cities', 'name', name, count(*) FROM cities GROUP BY name HAVING count(*) > 1
+UNION ALL
+SELECT 'routes', 'id', CAST(id AS VARCHAR), count(*) FROM routes GROUP BY id HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT r.id, r.name, r.type, r.city_id FROM routes r
+WHERE NOT EXISTS (SELECT 1 FROM cities c WHERE c.id = r.city_id)
+"""

@@ -429,3 +429,65 @@ def create_and_scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"SELECT 'cities' AS table_name, count(*) AS rows FROM {names['cities']} "
         f"UNION ALL SELECT 'routes', count(*) FROM {names['routes']} "
         f"UNION ALL SELECT 'pings', count(*) FROM {names['pings']}")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+
+_DAY_TAG = "strftime(day, '%Y_%m_%d')"
+
+CLASSIFY_ROUTES_SQL = """
+SELECT id, name,
+       CASE WHEN contains(lower(name), 'автобус') THEN 'bus'
+            WHEN contains(lower(name), 'троллейбус') THEN 'trolley'
+            WHEN contains(lower(name), 'трамвай') THEN 'tram'
+            ELSE 'other' END AS route_type
+FROM routes
+"""
+
+CITY_ROUTES_SQL = """
+SELECT DISTINCT c.name AS city, r.id AS route_id
+FROM routes r JOIN cities c ON r.city_id = c.id
+"""
+
+RESUME_DATE_SQL = f"""
+SELECT CAST(coalesce(max(event_date), DATE '{DEFAULT_TODAY.isoformat()}' - INTERVAL 7 DAY) AS DATE) AS resume_day
+FROM pings
+"""
+
+DATE_SPINE_SQL = f"""
+WITH r AS ({RESUME_DATE_SQL})
+SELECT CAST(g.d AS DATE) AS day
+FROM r, generate_series(CAST(r.resume_day AS TIMESTAMP),
+                        CAST(DATE '{DEFAULT_TODAY.isoformat()}' - INTERVAL 1 DAY AS TIMESTAMP),
+                        INTERVAL 1 DAY) g(d)
+"""
+
+PLAN_BACKFILL_SQL = f"""
+WITH days AS ({DATE_SPINE_SQL}),
+cr AS ({CITY_ROUTES_SQL})
+SELECT day, city, route_id FROM days, cr
+WHERE 'telemetry_' || {_DAY_TAG} || '/' || city || '_' || CAST(route_id AS VARCHAR) || '_' || {_DAY_TAG} || '.csv'
+      NOT IN (SELECT path FROM staged_files)
+"""
+
+DERIVE_KEYS_SQL = f"""
+SELECT city, route_id, day,
+       upper(left(city, 1)) || substr(city, 2) AS area_name,
+       'telemetry_' || {_DAY_TAG} AS folder,
+       city || '_' || CAST(route_id AS VARCHAR) || '_' || {_DAY_TAG} || '.csv' AS file_name,
+       CAST(day AS TIMESTAMP) AS day_start,
+       CAST(day + INTERVAL 1 DAY AS TIMESTAMP) AS day_end
+FROM (SELECT DISTINCT city, route_id, day FROM ping_responses)
+"""
+
+STAGE_CSV_SQL = """
+WITH rc AS (
+    SELECT DISTINCT r.id AS bus_id, c.name AS city
+    FROM (SELECT DISTINCT id, city_id FROM routes) r
+    JOIN (SELECT DISTINCT id, name FROM cities) c ON r.city_id = c.id)
+SELECT 'telemetry_' || strftime(p.event_date, '%Y_%m_%d') || '/' || rc.city || '_' || CAST(p.bus_id AS VARCHAR)
+       || '_' || strftime(p.event_date, '%Y_%m_%d') || '.csv' AS path,
+       count(*) AS rows
+FROM pings p JOIN rc ON p.bus_id = rc.bus_id
+GROUP BY 1
+"""

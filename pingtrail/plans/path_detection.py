@@ -228,3 +228,13 @@ def incremental_track_refresh(spark: SparkSession, tables_dir: str, since: str =
                               path: str | None = None) -> DataFrame:
     """Refresh the tracks table for city-days with pings loaded after `since`; return their rows."""
     return refresh_tracks(Tables(spark, tables_dir), path or output_dir(spark, "tracks", tables_dir), since)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+
+TELEMETRY_FOR_CITY_DAY_SQL = """
+SELECT p.* FROM pings p
+WHERE p.event_date = DATE '2024-03-20'
+  AND p.bus_id IN (SELECT r.id FROM routes r JOIN cities c ON r.city_id = c.id
+                   WHERE c.name = (SELECT min(name) FROM cities))
+"""
