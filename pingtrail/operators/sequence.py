@@ -13,7 +13,9 @@ tasks, and repair the chunk borders with a small per-chunk summary:
    hash-partitioned on those columns by step 1, so only the summary moves.
 
 Chunks come from the timestamp, the leading sort column, so chunk order agrees
-with row order and rows tied on timestamp always share a chunk.
+with row order and rows tied on timestamp always share a chunk. An input that
+already carries `_chunk` (and is partitioned by it) is used as it is, so a chain
+of scans over the same keys shuffles once.
 """
 
 from __future__ import annotations
@@ -45,7 +47,8 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], carry: li
     `order`, whose first column must be `ts`.
     """
     ck = "_chunk"
-    d = df.withColumn(ck, time_chunk(F.col(ts), chunk_seconds))
+    had = ck in df.columns
+    d = df if had else df.withColumn(ck, time_chunk(F.col(ts), chunk_seconds))
     w = Window.partitionBy(*keys, ck).orderBy(*order)
     d = d.withColumn("_rn", F.row_number().over(w))
     for c in carry:
@@ -66,18 +69,21 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], carry: li
             f"prev_{c}", F.when(first_row, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}"))
         )
     out = out.withColumn("_has_prev", ~first_row | F.col("_prev_last").isNotNull())
-    return out.drop("_prev_last", "_rn", ck, *[f"_lag_{c}" for c in carry])
+    out = out.drop("_prev_last", "_rn", *[f"_lag_{c}" for c in carry])
+    return out if had else out.drop(ck)
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[Column], flag: str, out: str,
                   ts: str = "timestamp", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add `out`: running sum of the 0/1 column `flag` over the key's rows in `order`, current row included."""
     ck = "_chunk"
-    d = df.withColumn(ck, time_chunk(F.col(ts), chunk_seconds))
+    had = ck in df.columns
+    d = df if had else df.withColumn(ck, time_chunk(F.col(ts), chunk_seconds))
     w = Window.partitionBy(*keys, ck).orderBy(*order)
     d = d.withColumn("_local", F.sum(flag).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     tot = d.groupBy(*keys, ck).agg(F.sum(flag).alias("_n"))
     wk = Window.partitionBy(*keys).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
     offs = tot.select(*keys, ck, F.coalesce(F.sum("_n").over(wk), F.lit(0)).alias("_off"))
     j = d.join(offs, [*keys, ck], "left")
-    return j.withColumn(out, (F.col("_off") + F.col("_local")).cast("long")).drop("_off", "_local", ck)
+    res = j.withColumn(out, (F.col("_off") + F.col("_local")).cast("long")).drop("_off", "_local")
+    return res if had else res.drop(ck)

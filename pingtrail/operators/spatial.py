@@ -24,6 +24,9 @@ from pingtrail.functions.geo import point_segment_distance, utm_columns
 from pingtrail.session import broadcast_if_small
 
 DEFAULT_BUFFER_M = 50.0
+# Cell rows hold candidate arrays (a few hundred bytes each); up to this many are broadcast,
+# larger grids are shuffle-joined on (city, cell).
+CELL_BROADCAST_ROWS = 200_000
 
 
 def city_zones(stops: DataFrame) -> DataFrame:
@@ -125,47 +128,52 @@ def network_cells(stop_pts: DataFrame, pieces: DataFrame | None, cell: float, bu
     return sc.join(pc, ["city", "cx", "cy"], "full")
 
 
-def locate(pings_xy: DataFrame, cells: DataFrame, cell: float, buffer: float) -> DataFrame:
+def locate(pings_xy: DataFrame, cells: DataFrame, cell: float, buffer: float,
+           road_detail: bool = False) -> DataFrame:
     """Pings (with city, x, y) joined to their cell's candidates.
 
-    Adds `near_stops`: candidate stops within `buffer` as (dist, stop_id, stop_name),
-    sorted by distance then id; `on_network`: some stop or road segment lies within
-    `buffer`; `near_roads`: road segments within `buffer` as (dist, road_id, x1, y1, x2, y2),
-    nearest first; `near_road`: the first of those (ties: lowest road id).
+    Adds `near_stops`: the stops at the minimum distance if it is within
+    `buffer`, as (dist, stop_id, stop_name) sorted by id (several when
+    equidistant), else empty or null; `on_network`: some stop or road segment
+    lies within `buffer`. With `road_detail`, also `near_roads` (segments within
+    `buffer` as (dist, road_id, x1, y1, x2, y2), nearest first) and `near_road`,
+    the first of them (ties: lowest road id). The caller decides whether `cells`
+    is broadcast (see `CELL_BROADCAST_ROWS`).
+
+    The lambdas stay small on purpose: array functions are evaluated outside
+    whole-stage code generation, so per-candidate work is one distance and
+    structs are only built for the winners.
     """
     keyed = pings_xy.withColumn("cx", cell_of(F.col("x"), cell)).withColumn("cy", cell_of(F.col("y"), cell))
     j = keyed.join(cells, ["city", "cx", "cy"], "left")
     px, py = F.col("x"), F.col("y")
-    near = F.array_sort(F.filter(
-        F.transform(F.col("stops"), lambda s: F.struct(
-            F.sqrt(F.pow(px - s["sx"], 2) + F.pow(py - s["sy"], 2)).alias("dist"),
-            s["stop_id"].alias("stop_id"), s["stop_name"].alias("stop_name"),
-        )),
-        lambda c: c["dist"] <= F.lit(buffer),
-    ))
-    roads = F.array_sort(F.filter(
-        F.transform(F.col("segs"), lambda s: F.struct(
-            point_segment_distance(px, py, s["x1"], s["y1"], s["x2"], s["y2"]).alias("dist"),
-            s["road_id"].alias("road_id"),
-            s["x1"].alias("x1"), s["y1"].alias("y1"), s["x2"].alias("x2"), s["y2"].alias("y2"),
-        )),
-        lambda c: c["dist"] <= F.lit(buffer),
-    ))
-    return (
-        j.drop("cx", "cy")
-        .withColumn("near_stops", near)
-        .withColumn("near_roads", roads)
-        .withColumn("on_network", F.coalesce(F.size("near_stops") > 0, F.lit(False))
-                    | F.coalesce(F.size("near_roads") > 0, F.lit(False)))
-        .withColumn("near_road", F.try_element_at("near_roads", F.lit(1)))
-        .drop("stops", "segs")
-    )
+
+    def stop_dist(s):
+        return F.sqrt((px - s["sx"]) * (px - s["sx"]) + (py - s["sy"]) * (py - s["sy"]))
+
+    def seg_dist(s):
+        return point_segment_distance(px, py, s["x1"], s["y1"], s["x2"], s["y2"])
+
+    out = j.withColumn("_dmin", F.array_min(F.transform("stops", stop_dist)))
+    winners = F.filter("stops", lambda s: (stop_dist(s) == F.col("_dmin")) & (F.col("_dmin") <= F.lit(buffer)))
+    out = out.withColumn("near_stops", F.array_sort(F.transform(winners, lambda s: F.struct(
+        F.col("_dmin").alias("dist"), s["stop_id"].alias("stop_id"), s["stop_name"].alias("stop_name")))))
+    on = F.coalesce(F.col("_dmin") <= F.lit(buffer), F.lit(False)) | F.coalesce(
+        F.exists("segs", lambda s: seg_dist(s) <= F.lit(buffer)), F.lit(False))
+    out = out.withColumn("on_network", on)
+    if road_detail:
+        roads = F.array_sort(F.filter(
+            F.transform("segs", lambda s: F.struct(
+                seg_dist(s).alias("dist"), s["road_id"].alias("road_id"),
+                s["x1"].alias("x1"), s["y1"].alias("y1"), s["x2"].alias("x2"), s["y2"].alias("y2"))),
+            lambda c: c["dist"] <= F.lit(buffer)))
+        out = out.withColumn("near_roads", roads).withColumn("near_road", F.try_element_at("near_roads", F.lit(1)))
+    return out.drop("cx", "cy", "stops", "segs", "_dmin")
 
 
 def nearest_ties(near_stops: Column) -> Column:
     """All candidates at the minimum distance (several when equidistant)."""
-    first = F.try_element_at(near_stops, F.lit(1))
-    return F.filter(near_stops, lambda c: c["dist"] == first["dist"])
+    return near_stops
 
 
 def nearest(near_stops: Column) -> Column:

@@ -31,7 +31,8 @@ def split_tracks(df: DataFrame, keys: list[str] = TRACK_KEYS, stop: str = "stop_
                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add `track` (long, from 1 per key) to rows with keys, timestamp, bus_id, lon, lat and `stop`."""
     ck = "_chunk"
-    d = df.withColumn(ck, time_chunk(F.col("timestamp"), chunk_seconds))
+    # an input already partitioned by (keys, _chunk) keeps its partitioning: no new exchange
+    d = df if ck in df.columns else df.withColumn(ck, time_chunk(F.col("timestamp"), chunk_seconds))
     w = Window.partitionBy(*keys, ck).orderBy(*split_order(stop))
     prev = F.lag(stop).over(w)
     d = d.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", prev)

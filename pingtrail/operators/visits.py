@@ -25,7 +25,7 @@ def stop_visits(rows: DataFrame, keys: list[str] = TRACK_KEYS) -> DataFrame:
     numbered = running_count(flagged, keys, order, "_start", "_visit")
     at_stop = numbered.filter(F.col("stop_id").isNotNull())
     first = F.min(F.struct("timestamp", "bus_id", "lon", "lat"))
-    return at_stop.groupBy(*keys, "_visit").agg(
+    return at_stop.drop("_chunk").groupBy(*keys, "_visit").agg(
         F.first("stop_id").alias("stop_id"),
         first["bus_id"].alias("bus_id"),
         F.min("timestamp").alias("arrival"),

@@ -8,6 +8,7 @@ matched to their nearest stop, split into stop-to-stop tracks and aggregated.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from pingtrail.functions.geo import zone_from_mean_lon
 from pingtrail.operators import spatial
 from pingtrail.operators.dimensions import attach_city
-from pingtrail.operators.tracks import aggregate_tracks, split_tracks, track_details
+from pingtrail.operators.sequence import time_chunk
+from pingtrail.operators.tracks import TRACK_KEYS, aggregate_tracks, split_tracks, track_details
 from pingtrail.plans.network import build_roads, build_stops
 from pingtrail.schemas import PING_COLUMNS, TRACK_COLUMNS
-from pingtrail.session import output_dir
-from pingtrail.sources.tables import Tables
+from pingtrail.session import broadcast_if_small, input_fingerprint, materialize, output_dir, path_exists
+from pingtrail.sources.tables import Tables, table_path
 
 BUFFER_M = 50.0
 STOP_SPEED_LIMIT = 15
@@ -34,36 +36,70 @@ class Network:
     cells: DataFrame
     cell: float
     buffer: float
+    cells_broadcast: bool = False
 
 
-def network(t: Tables, buffer: float = BUFFER_M, with_roads: bool = True) -> Network:
-    """Stops, roads, city zones and the candidate grid of every city."""
-    stops = build_stops(t.osm_responses, t.cities)
-    zones = spatial.city_zones(stops)
-    roads = build_roads(t.osm_responses) if with_roads else None
-    cell = buffer
-    pieces = spatial.road_pieces(roads, zones, cell) if with_roads else None
-    cells = spatial.network_cells(spatial.stop_points(stops), pieces, cell, buffer)
-    return Network(stops, roads, zones, cells, cell, buffer)
-
+def network(t: Tables, buffer: float = BUFFER_M, with_roads: bool = True, reuse: bool = True) -> Network:
+    """Stops, roads, city zones and the candidate grid of every city.
 
-def located_pings(t: Tables, net: Network, keep_unzoned: bool = False) -> DataFrame:
-    """Pings with city, epsg, x, y and their grid candidates (see `spatial.locate`)."""
+    The network is sized by the map, not by the pings. It is built once and
+    written under the shared work folder, keyed by a fingerprint of the Overpass
+    and city inputs, so ping plans start from a short lineage instead of
+    re-deriving it from the responses in every branch, and later jobs reuse it
+    while those inputs are unchanged (`reuse=False` always rebuilds it).
+    """
+    spark = t.spark
+    key = input_fingerprint(spark, [table_path(t.root, "osm_responses"), table_path(t.root, "cities")])
+    base = output_dir(spark, f"network/{key}-{int(buffer * 1000)}", t.root)
+    done = os.path.join(base, "_COMPLETE")
+    if not (reuse and path_exists(spark, done)):
+        stops = materialize(build_stops(t.osm_responses, t.cities), os.path.join(base, "stops"))
+        roads = materialize(build_roads(t.osm_responses), os.path.join(base, "roads"))
+        zones = spatial.city_zones(stops)
+        pieces = spatial.road_pieces(roads, broadcast_if_small(zones), buffer)
+        materialize(spatial.network_cells(spatial.stop_points(stops), pieces, buffer, buffer),
+                    os.path.join(base, "cells"))
+        spark.createDataFrame([(key,)], "fingerprint string").write.mode("overwrite").parquet(done)
+    stops = spark.read.parquet(os.path.join(base, "stops"))
+    roads = spark.read.parquet(os.path.join(base, "roads")) if with_roads else None
+    zones = broadcast_if_small(spatial.city_zones(stops))
+    cells = spark.read.parquet(os.path.join(base, "cells"))
+    if not with_roads:
+        cells = cells.filter(F.col("stops").isNotNull()).withColumn(
+            "segs", F.lit(None).cast("array<struct<road_id:long,x1:double,y1:double,x2:double,y2:double>>"))
+    small = cells.limit(spatial.CELL_BROADCAST_ROWS + 1).count() <= spatial.CELL_BROADCAST_ROWS
+    if small:
+        cells = F.broadcast(cells)
+    return Network(stops, roads, zones, cells, buffer, buffer, small)
+
+
+def located_pings(t: Tables, net: Network, keep_unzoned: bool = False, road_detail: bool = False,
+                  spread: bool = False) -> DataFrame:
+    """Pings with city, epsg, x, y and their grid candidates (see `spatial.locate`).
+
+    With `spread`, pings are first hash-partitioned by (city, event_date,
+    uniqueid, time chunk), the partitioning the track window needs anyway, so
+    projection and lookup run in parallel and the window adds no exchange. This
+    is only done when the grid is broadcast; a shuffled grid join repartitions
+    the pings by cell instead.
+    """
     pings = attach_city(t.pings, t.routes, t.cities)
+    if spread and net.cells_broadcast:
+        pings = pings.withColumn("_chunk", time_chunk(F.col("timestamp"))).repartition(*TRACK_KEYS, "_chunk")
     xy = spatial.project(pings, net.zones, "left" if keep_unzoned else "inner")
-    return spatial.locate(xy, net.cells, net.cell, net.buffer)
+    return spatial.locate(xy, net.cells, net.cell, net.buffer, road_detail)
 
 
-def corridor_pings(t: Tables, net: Network) -> DataFrame:
+def corridor_pings(t: Tables, net: Network, road_detail: bool = False, spread: bool = True) -> DataFrame:
     """Pings within the buffer of some stop or road of their city, with the nearest stop (ties: lowest id)."""
-    loc = located_pings(t, net).filter("on_network")
+    loc = located_pings(t, net, road_detail=road_detail, spread=spread).filter("on_network")
     best = spatial.nearest(F.col("near_stops"))
     return loc.withColumn("stop_id", best["stop_id"]).withColumn("stop_name", best["stop_name"]) \
         .withColumn("dist", best["dist"])
 
 
-def tracks_from(t: Tables, buffer: float = BUFFER_M) -> DataFrame:
-    net = network(t, buffer)
+def tracks_from(t: Tables, buffer: float = BUFFER_M, rebuild_network: bool = False) -> DataFrame:
+    net = network(t, buffer, reuse=not rebuild_network)
     rows = split_tracks(corridor_pings(t, net))
     return aggregate_tracks(rows).select(*TRACK_COLUMNS)
 
@@ -185,7 +221,7 @@ def network_coverage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def road_segment_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed profile per road and hour of day from pings matched to their nearest road within 50 m."""
     t = Tables(spark, tables_dir)
-    loc = located_pings(t, network(t))
+    loc = located_pings(t, network(t), road_detail=True)
     m = loc.filter(F.col("speed").isNotNull() & (F.col("speed") <= 120) & F.col("near_road").isNotNull())
     return m.groupBy("city", F.col("near_road.road_id").alias("road_id"),
                      F.hour("timestamp").alias("hour")).agg(

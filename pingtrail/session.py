@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,46 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` once to `path` (Parquet) and return it read back.
+
+    This cuts the lineage like a checkpoint but computes the input only once, and
+    the read-back carries file-size statistics the planner can use.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def scratch_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A fresh folder under the shared work folder for one run of a job."""
+    return os.path.join(output_dir(spark, "runs", source), f"{name}-{uuid.uuid4().hex}")
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the sizes and modification times of every file under `paths`.
+
+    Jobs use it to reuse a derived table while its inputs are unchanged.
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{p}:missing")
+            continue
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
