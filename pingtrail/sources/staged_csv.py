@@ -30,7 +30,8 @@ def _fields(line: Column) -> Column:
 
 def csv_rows(files: DataFrame, keep: list[str]) -> DataFrame:
     """One row per data line: `keep` columns, the file's `header` and the line's `values` (text arrays)."""
-    lines = files.select(*keep, F.posexplode(F.split(F.col("body"), r"\r?\n")).alias("ln", "line"))
+    body = F.regexp_replace(F.col("body"), "^\ufeff", "")
+    lines = files.select(*keep, F.posexplode(F.split(body, r"\r?\n")).alias("ln", "line"))
     header = lines.filter(F.col("ln") == 0).select(*keep, _fields(F.col("line")).alias("header"))
     data = lines.filter((F.col("ln") > 0) & (F.length("line") > 0)).select(
         *keep, "ln", _fields(F.col("line")).alias("values"))

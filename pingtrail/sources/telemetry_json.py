@@ -40,14 +40,15 @@ def decode_payloads(responses: DataFrame, keep: list[str]) -> DataFrame:
     Each ping's timestamp is the request day plus its HH:MM:SS time of day, never
     rolled over to the next day.
     """
+    carried = list(dict.fromkeys([*keep, "day"]))
     arr = responses.filter(is_array_payload(F.col("payload"))).select(
-        *keep, F.explode(F.from_json("payload", RAW_ELEMENT)).alias("e"))
+        *carried, F.explode(F.from_json("payload", RAW_ELEMENT)).alias("e"))
     e = F.col("e")
     day_time = F.concat_ws(" ", F.col("day").cast("string"), F.trim(e["timestamp"]))
     ts = F.when(F.regexp_like(F.trim(e["timestamp"]), F.lit(r"^\d{1,2}:\d{2}:\d{2}(\.\d+)?$")),
                 _try(day_time, "timestamp_ntz"))
-    return arr.select(
-        *keep,
+    out = arr.select(
+        *carried,
         e["uniqueid"].alias("uniqueid"),
         ts.alias("timestamp"),
         whole_number(e["bus_id"], "long").alias("bus_id"),
@@ -60,6 +61,7 @@ def decode_payloads(responses: DataFrame, keep: list[str]) -> DataFrame:
         e["bortnum"].alias("bortnum"),
         whole_number(e["probeg"], "int").alias("probeg"),
     )
+    return out if "day" in keep else out.drop("day")
 
 
 def ping_is_valid() -> Column:
