@@ -1,36 +1,31 @@
-"""Stop visits: maximal runs of consecutive pings at the same stop, and what follows from them.
-
-A visit is found with the chunked ordered scan (`sequence`): a row starts a visit
-when it matched a stop and the previous row of the vehicle-day did not match the
-same stop. A running count of starts numbers the visits, and a visit's rows are
-then grouped by that number (a partial aggregate).
-"""
+"""Stop visits: maximal runs of consecutive pings at the same stop, and what follows from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtrail.operators.sequence import running_count, with_previous
-from pingtrail.operators.tracks import TRACK_KEYS, split_order
+from pingtrail.operators.tracks import TRACK_KEYS, split_tracks
 
 
 def stop_visits(rows: DataFrame, keys: list[str] = TRACK_KEYS) -> DataFrame:
-    """One row per visit: keys, stop_id, bus_id of its first row, arrival and departure times."""
-    order = split_order("stop_id")
-    prev = with_previous(rows, keys, order, ["stop_id"])
-    start = F.col("stop_id").isNotNull() & (
-        ~F.col("_has_prev") | F.col("prev_stop_id").isNull() | (F.col("prev_stop_id") != F.col("stop_id")))
-    flagged = prev.withColumn("_start", F.when(start, 1).otherwise(0))
-    numbered = running_count(flagged, keys, order, "_start", "_visit")
+    """One row per visit: keys, stop_id, bus_id of its first row, arrival and departure times.
+
+    A visit is a maximal run of consecutive rows at the same stop. Under the track
+    split rule every track is a run of unmatched rows followed by a run at one stop
+    (a change of stop always starts a new track, and so does leaving a stop), so
+    the visits are exactly the matched rows of each track: one chunked scan and
+    one partial aggregate. Rows that already carry `track` are used as they are.
+    """
+    numbered = rows if "track" in rows.columns else split_tracks(rows, keys)
     at_stop = numbered.filter(F.col("stop_id").isNotNull())
     first = F.min(F.struct("timestamp", "bus_id", "lon", "lat"))
-    return at_stop.drop("_chunk").groupBy(*keys, "_visit").agg(
-        F.first("stop_id").alias("stop_id"),
+    return at_stop.groupBy(*keys, "track").agg(
+        F.max("stop_id").alias("stop_id"),
         first["bus_id"].alias("bus_id"),
         F.min("timestamp").alias("arrival"),
         F.max("timestamp").alias("departure"),
-    ).drop("_visit")
+    ).drop("track")
 
 
 def stop_dwell_times(visits: DataFrame) -> DataFrame:

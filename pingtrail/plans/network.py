@@ -23,9 +23,12 @@ from pingtrail.sources.tables import Tables
 MAIN_ROAD_CLASS_PARTS = ["ary", "trunk", "residential", "living_street"]
 
 
-def build_stops(osm_responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """Stop dimension (id, lat, lon, utm, name, city_id); also carries `city`."""
-    els = osm.decode_stop_elements(osm_responses)
+def build_stops(osm_responses: DataFrame, cities: DataFrame, elements: DataFrame | None = None) -> DataFrame:
+    """Stop dimension (id, lat, lon, utm, name, city_id); also carries `city`.
+
+    `elements` may pass the newest elements already decoded (see `osm.newest_elements`).
+    """
+    els = osm.stop_elements_from(elements if elements is not None else osm.newest_elements(osm_responses))
     stops = els.filter(F.col("tags").getItem("highway") == "bus_stop")
     stops = stops.groupBy("city", "id").agg(
         F.min_by(F.struct("lat", "lon", F.col("tags").getItem("name").alias("name")), F.col("pos")).alias("s")
@@ -64,18 +67,20 @@ def resolve_way_geometry(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def city_hulls(osm_responses: DataFrame) -> DataFrame:
+def city_hulls(osm_responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Per city: number of boundary points used and their convex hull."""
-    return convex_hulls(osm.boundary_points(osm_responses), "city")
+    els = elements if elements is not None else osm.newest_elements(osm_responses)
+    return convex_hulls(osm.boundary_points_from(els), "city")
 
 
-def build_roads(osm_responses: DataFrame) -> DataFrame:
+def build_roads(osm_responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Roads (city, id, part, name, highway, geometry), clipped to each city's hull."""
-    ways = keep_main_roads(osm.decode_ways(osm_responses))
-    nodes = osm.decode_nodes(osm_responses)
+    els = elements if elements is not None else osm.newest_elements(osm_responses)
+    ways = keep_main_roads(osm.ways_from(els))
+    nodes = osm.nodes_from(els)
     lines = resolve_way_geometry(ways, nodes).filter(F.size("geometry") >= 2)
     attrs = ways.select("city", "id", F.coalesce("name", "ref", "destination_ref").alias("name"), "highway")
-    clipped = clip_lines(lines, city_hulls(osm_responses), ["city", "id"])
+    clipped = clip_lines(lines, city_hulls(osm_responses, els), ["city", "id"])
     return clipped.join(attrs, ["city", "id"]).select("city", "id", "part", "name", "highway", "geometry")
 
 

@@ -22,6 +22,7 @@ from pingtrail.operators.tracks import TRACK_KEYS, aggregate_tracks, split_track
 from pingtrail.plans.network import build_roads, build_stops
 from pingtrail.schemas import PING_COLUMNS, TRACK_COLUMNS
 from pingtrail.session import broadcast_if_small, input_fingerprint, materialize, output_dir, path_exists
+from pingtrail.sources import osm
 from pingtrail.sources.tables import Tables, table_path
 
 BUFFER_M = 50.0
@@ -53,8 +54,9 @@ def network(t: Tables, buffer: float = BUFFER_M, with_roads: bool = True, reuse:
     base = output_dir(spark, f"network/{key}-{int(buffer * 1000)}", t.root)
     done = os.path.join(base, "_COMPLETE")
     if not (reuse and path_exists(spark, done)):
-        stops = materialize(build_stops(t.osm_responses, t.cities), os.path.join(base, "stops"))
-        roads = materialize(build_roads(t.osm_responses), os.path.join(base, "roads"))
+        els = materialize(osm.newest_elements(t.osm_responses), os.path.join(base, "elements"))
+        stops = materialize(build_stops(t.osm_responses, t.cities, els), os.path.join(base, "stops"))
+        roads = materialize(build_roads(t.osm_responses, els), os.path.join(base, "roads"))
         zones = spatial.city_zones(stops)
         pieces = spatial.road_pieces(roads, broadcast_if_small(zones), buffer)
         materialize(spatial.network_cells(spatial.stop_points(stops), pieces, buffer, buffer),

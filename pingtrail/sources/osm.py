@@ -23,17 +23,16 @@ def parsed_responses(responses: DataFrame, kind: str | None = None) -> DataFrame
     )
 
 
-def newest_responses(responses: DataFrame, kind: str, require_elements: bool = False) -> DataFrame:
-    """Per city, the newest response of `kind` that parses (largest fetched_at, then response_id).
+def newest_elements(responses: DataFrame) -> DataFrame:
+    """Elements of the newest parsable response of every (city, kind), parsed in one pass.
 
-    Failed fetches (non-JSON bodies) are skipped so an earlier good fetch is used.
-    The ranking runs over response rows, one per city and kind, never over elements.
+    A `stops` response must also hold an `elements` array to count. Stops, nodes,
+    ways and the boundary are all derived from this one table.
     """
-    df = parsed_responses(responses, kind).filter("valid")
-    if require_elements:
-        df = df.filter(F.col("doc.elements").isNotNull())
-    w = Window.partitionBy("city").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
-    return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    df = parsed_responses(responses).filter("valid")
+    df = df.filter((F.col("kind") != "stops") | F.col("doc.elements").isNotNull())
+    w = Window.partitionBy("city", "kind").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
+    return elements(df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank"))
 
 
 def elements(responses: DataFrame) -> DataFrame:
@@ -45,11 +44,13 @@ def elements(responses: DataFrame) -> DataFrame:
 
 
 def decode_nodes(responses: DataFrame) -> DataFrame:
-    """Node lookup (city, id, lon, lat) from the newest `nodes` response of each city.
+    """Node lookup (city, id, lon, lat) from the newest `nodes` response of each city."""
+    return nodes_from(newest_elements(responses))
 
-    A node listed more than once keeps the position of its last listing.
-    """
-    els = elements(newest_responses(responses, "nodes"))
+
+def nodes_from(els: DataFrame) -> DataFrame:
+    """Node lookup from newest elements; a node listed more than once keeps its last listing."""
+    els = els.filter(F.col("kind") == "nodes")
     nodes = els.filter((F.col("type") == "node") & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return nodes.groupBy("city", "id").agg(
         F.max_by(F.struct("lon", "lat"), F.col("pos")).alias("p")
@@ -57,11 +58,13 @@ def decode_nodes(responses: DataFrame) -> DataFrame:
 
 
 def decode_ways(responses: DataFrame) -> DataFrame:
-    """Road ways (city, id, nodes, name, ref, highway, destination_ref) from each city's newest `ways` response.
+    """Road ways (city, id, nodes, name, ref, highway, destination_ref) from each city's newest `ways` response."""
+    return ways_from(newest_elements(responses))
 
-    Only elements of type `way` with a node list and a `highway` tag are kept.
-    """
-    els = elements(newest_responses(responses, "ways"))
+
+def ways_from(els: DataFrame) -> DataFrame:
+    """Ways from newest elements: type `way` with a node list and a `highway` tag."""
+    els = els.filter(F.col("kind") == "ways")
     ways = els.filter(
         (F.col("type") == "way") & F.col("nodes").isNotNull() & F.col("tags").getItem("highway").isNotNull()
     )
@@ -81,15 +84,21 @@ def decode_ways(responses: DataFrame) -> DataFrame:
 
 
 def decode_stop_elements(responses: DataFrame, newest_only: bool = True) -> DataFrame:
-    """Bus-stop node elements (city, id, lat, lon, type, tags, pos) of `stops` responses."""
-    src = newest_responses(responses, "stops", require_elements=True) if newest_only else \
-        parsed_responses(responses, "stops").filter("valid")
-    els = elements(src)
+    """Node elements (city, id, lat, lon, type, tags, pos) of `stops` responses."""
+    if newest_only:
+        return stop_elements_from(newest_elements(responses))
+    els = elements(parsed_responses(responses, "stops").filter("valid"))
     return els.filter(F.col("type") == "node").select(
         "response_id", "city", "pos", "id", "lat", "lon", "type", "tags",
     )
 
 
+def stop_elements_from(els: DataFrame) -> DataFrame:
+    return els.filter((F.col("kind") == "stops") & (F.col("type") == "node")).select(
+        "response_id", "city", "pos", "id", "lat", "lon", "type", "tags",
+    )
+
+
 def flatten_tags(stop_elements: DataFrame, keys: list[str],
                  base: tuple[str, ...] = ("city", "id", "lat", "lon", "type")) -> DataFrame:
     """Promote the requested tag keys to columns; a key named like a base column gets `_tag`.
@@ -104,12 +113,17 @@ def flatten_tags(stop_elements: DataFrame, keys: list[str],
 
 
 def boundary_points(responses: DataFrame) -> DataFrame:
+    """Hull input per city from the newest `boundary` response (see `boundary_points_from`)."""
+    return boundary_points_from(newest_elements(responses))
+
+
+def boundary_points_from(els: DataFrame) -> DataFrame:
     """Hull input per city: node elements of the newest `boundary` response, minus the admin centre.
 
     The admin centre is the ref of the first `admin_centre` member of the first
     relation element, in element order.
     """
-    els = elements(newest_responses(responses, "boundary"))
+    els = els.filter(F.col("kind") == "boundary")
     first_relation = (
         els.filter(F.col("type") == "relation")
         .groupBy("city").agg(F.min_by(F.col("members"), F.col("pos")).alias("members"))
