@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS84 ellipsoid and the UTM conventions.
@@ -72,6 +72,36 @@ def utm_columns(lon: Column, lat: Column, epsg: Column) -> tuple[Column, Column]
     return x, y
 
 
+def with_utm(df: DataFrame, lon: str = "lon", lat: str = "lat", epsg: str = "epsg",
+             x: str = "x", y: str = "y") -> DataFrame:
+    """Add UTM easting `x` and northing `y` to `df`, computed in staged columns.
+
+    Same values as `utm_columns`, but the conformal latitude and the two Gauss-Krüger
+    angles are materialised once as columns, so each is evaluated once per row
+    and the optimiser and code generator see small expressions (Spark does not
+    merge projections when that would repeat an expensive expression).
+    """
+    d = df.withColumns({
+        "_utm_dl": F.radians(F.col(lon) - central_meridian(F.col(epsg))),
+        "_utm_s": F.sin(F.radians(F.col(lat))),
+    })
+    d = d.withColumns({
+        "_utm_t": F.sinh(F.atanh(F.col("_utm_s")) - F.lit(_e) * F.atanh(F.lit(_e) * F.col("_utm_s"))),
+    })
+    d = d.withColumns({
+        "_utm_xi": F.atan2(F.col("_utm_t"), F.cos(F.col("_utm_dl"))),
+        "_utm_eta": F.atanh(F.sin(F.col("_utm_dl")) / F.sqrt(F.lit(1.0) + F.col("_utm_t") * F.col("_utm_t"))),
+    })
+    xi, eta = F.col("_utm_xi"), F.col("_utm_eta")
+    east, north = eta, xi
+    for j, a in enumerate(_ALPHA, start=1):
+        east = east + F.lit(a) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+        north = north + F.lit(a) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+    k = UTM_SCALE * _A
+    d = d.withColumns({x: F.lit(UTM_FALSE_EASTING) + F.lit(k) * east, y: F.lit(k) * north})
+    return d.drop("_utm_dl", "_utm_s", "_utm_t", "_utm_xi", "_utm_eta")
+
+
 def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, radius: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance on a sphere, in the unit of `radius`."""
     p1 = F.radians(lat1)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail.functions.geo import point_segment_distance, utm_columns
+from pingtrail.functions.geo import point_segment_distance, with_utm
 from pingtrail.session import broadcast_if_small
 
 DEFAULT_BUFFER_M = 50.0
@@ -37,9 +37,7 @@ def city_zones(stops: DataFrame) -> DataFrame:
 def project(df: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
     """Add `epsg`, `x`, `y` to rows with `city`, `lon`, `lat`."""
     z = broadcast_if_small(zones)
-    out = df.join(z, "city", how)
-    x, y = utm_columns(F.col("lon"), F.col("lat"), F.col("epsg"))
-    return out.withColumn("x", x).withColumn("y", y)
+    return with_utm(df.join(z, "city", how))
 
 
 def cell_of(v: Column, cell: float) -> Column:
@@ -50,8 +48,7 @@ def stop_points(stops: DataFrame) -> DataFrame:
     """(city, stop_id, stop_name, sx, sy): stops projected in their city's zone."""
     s = stops.select("city", F.col("id").alias("stop_id"), F.col("name").alias("stop_name"),
                      "lon", "lat", F.col("utm").alias("epsg"))
-    x, y = utm_columns(F.col("lon"), F.col("lat"), F.col("epsg"))
-    return s.select("city", "stop_id", "stop_name", x.alias("sx"), y.alias("sy"))
+    return with_utm(s, x="sx", y="sy").select("city", "stop_id", "stop_name", "sx", "sy")
 
 
 def road_pieces(roads: DataFrame, zones: DataFrame, max_len: float) -> DataFrame:

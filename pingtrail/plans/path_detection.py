@@ -200,7 +200,9 @@ def telemetry_for_city_day(spark: SparkSession, tables_dir: str, day: str = "202
     t = Tables(spark, tables_dir)
     cities = t.cities
     if city is None:
-        city = cities.agg(F.min("name")).first()[0]
+        # default: the first city by name that has routes
+        served = cities.join(t.routes.select(F.col("city_id").alias("id")).distinct(), "id", "left_semi")
+        city = served.agg(F.min("name")).first()[0]
     pings = t.pings.filter(F.col("event_date") == F.lit(day).cast("date"))
     rc = attach_city(pings, t.routes, cities.filter(F.col("name") == city))
     return rc.select(*PING_COLUMNS)
@@ -274,5 +276,6 @@ TELEMETRY_FOR_CITY_DAY_SQL = """
 SELECT p.* FROM pings p
 WHERE p.event_date = DATE '2024-03-20'
   AND p.bus_id IN (SELECT r.id FROM routes r JOIN cities c ON r.city_id = c.id
-                   WHERE c.name = (SELECT min(name) FROM cities))
+                   WHERE c.name = (SELECT min(c2.name) FROM cities c2
+                                   WHERE EXISTS (SELECT 1 FROM routes r2 WHERE r2.city_id = c2.id)))
 """
