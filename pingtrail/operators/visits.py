@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail.operators.sequence import with_previous
 from pingtrail.operators.tracks import TRACK_KEYS, split_tracks
 
 
@@ -41,12 +42,13 @@ def stop_dwell_times(visits: DataFrame) -> DataFrame:
 def route_headways(visits: DataFrame) -> DataFrame:
     """Per city, day, route and stop: arrivals and the median interval between consecutive arrivals.
 
-    The window spans one route's arrivals at one stop on one day, a small group.
+    The previous arrival comes from the chunked ordered scan, so a route-stop-day
+    with a very large number of arrivals is still spread over many tasks.
     """
     keys = ["city", "event_date", "bus_id", "stop_id"]
-    w = Window.partitionBy(*keys).orderBy("arrival")
-    gaps = visits.withColumn(
-        "headway", F.timestamp_diff("SECOND", F.lag("arrival").over(w), F.col("arrival")))
+    steps = with_previous(visits, keys, [F.col("arrival")], ["arrival"], ts="arrival")
+    gaps = steps.withColumn(
+        "headway", F.when(F.col("_has_prev"), F.timestamp_diff("SECOND", F.col("prev_arrival"), F.col("arrival"))))
     return gaps.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.median("headway").cast("double").alias("headway_median"),

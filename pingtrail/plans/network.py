@@ -137,3 +137,42 @@ def roads_to_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Road parts formatted as WKT LINESTRING text."""
     roads = build_roads(Tables(spark, tables_dir).osm_responses)
     return roads.select("city", "id", "part", wkt_linestring(F.col("geometry")).alias("wkt"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+
+_ELEMENT_JSON_SCHEMA = ('[{"type":"VARCHAR","id":"BIGINT","lat":"DOUBLE","lon":"DOUBLE",'
+                        '"tags":"MAP(VARCHAR, VARCHAR)"}]')
+
+# CTEs ending in `stop_dim` (id, lat, lon, utm, name, city_id, city); shared by the stop-based SQL.
+STOP_DIMENSION_CTES = f"""
+stop_resp AS (
+    SELECT city, payload,
+           row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM osm_responses
+    WHERE kind = 'stops' AND json_valid(payload)
+      AND (CASE WHEN json_valid(payload) THEN json_type(payload, '$.elements') END) = 'ARRAY'),
+stop_arr AS (
+    SELECT city, from_json(json_extract(payload, '$.elements'), '{_ELEMENT_JSON_SCHEMA}') AS arr
+    FROM stop_resp WHERE rn = 1),
+stop_els AS (SELECT city, unnest(arr) AS e, generate_subscripts(arr, 1) AS pos FROM stop_arr),
+stop_rows AS (
+    SELECT city, e.id AS id, e.lat AS lat, e.lon AS lon, map_extract_value(e.tags, 'name') AS name, pos,
+           row_number() OVER (PARTITION BY city, e.id ORDER BY pos) AS r
+    FROM stop_els
+    WHERE e.type = 'node' AND map_extract_value(e.tags, 'highway') = 'bus_stop'),
+stop_city AS (
+    SELECT s.id, s.lat, s.lon, s.name, c.city_id, c.city
+    FROM stop_rows s JOIN (SELECT DISTINCT id AS city_id, name AS city FROM cities) c ON s.city = c.city
+    WHERE s.r = 1),
+stop_zone AS (
+    SELECT city_id, CAST(least(32600 + floor((avg(lon) + 186) / 6), 32660) AS INTEGER) AS utm
+    FROM stop_city GROUP BY city_id),
+stop_dim AS (
+    SELECT s.id, s.lat, s.lon, z.utm, s.name, s.city_id, s.city FROM stop_city s JOIN stop_zone z USING (city_id))
+"""
+
+BUILD_STOP_DIMENSION_SQL = f"""
+WITH {STOP_DIMENSION_CTES}
+SELECT id, lat, lon, utm, name, city_id FROM stop_dim
+"""

@@ -19,7 +19,7 @@ from pingtrail.operators import spatial
 from pingtrail.operators.dimensions import attach_city
 from pingtrail.operators.sequence import time_chunk
 from pingtrail.operators.tracks import TRACK_KEYS, aggregate_tracks, split_tracks, track_details
-from pingtrail.plans.network import build_roads, build_stops
+from pingtrail.plans.network import STOP_DIMENSION_CTES, build_roads, build_stops
 from pingtrail.schemas import PING_COLUMNS, TRACK_COLUMNS
 from pingtrail.session import broadcast_if_small, input_fingerprint, materialize, output_dir, path_exists
 from pingtrail.sources import osm
@@ -279,3 +279,72 @@ WHERE p.event_date = DATE '2024-03-20'
                    WHERE c.name = (SELECT min(c2.name) FROM cities c2
                                    WHERE EXISTS (SELECT 1 FROM routes r2 WHERE r2.city_id = c2.id)))
 """
+
+
+def _utm_sql(source: str, name: str) -> str:
+    """CTEs projecting `source` (with lon, lat, epsg) to x, y; the last one is called `name`."""
+    from pingtrail.functions import geo
+    k = geo.UTM_SCALE * geo._A
+    east = " + ".join(f"{a!r} * cos({2 * j}.0 * xi) * sinh({2 * j}.0 * eta)" for j, a in enumerate(geo._ALPHA, 1))
+    north = " + ".join(f"{a!r} * sin({2 * j}.0 * xi) * cosh({2 * j}.0 * eta)" for j, a in enumerate(geo._ALPHA, 1))
+    return f"""
+{name}_a AS (SELECT *, radians(lon - ((epsg - 32600) * 6 - 183)) AS dl, sin(radians(lat)) AS s FROM {source}),
+{name}_b AS (SELECT *, sinh(atanh(s) - {geo._e!r} * atanh({geo._e!r} * s)) AS t FROM {name}_a),
+{name}_c AS (SELECT *, atan2(t, cos(dl)) AS xi, atanh(sin(dl) / sqrt(1 + t * t)) AS eta FROM {name}_b),
+{name} AS (
+    SELECT * EXCLUDE (dl, s, t, xi, eta),
+           {geo.UTM_FALSE_EASTING!r} + {k!r} * (eta + {east}) AS x,
+           {k!r} * (xi + {north}) AS y
+    FROM {name}_c)
+"""
+
+
+_PING_CITY_CTES = """
+ping_city AS (
+    SELECT p.*, rc.city FROM pings p
+    JOIN (SELECT DISTINCT r.id AS bus_id, c.name AS city
+          FROM (SELECT DISTINCT id, city_id FROM routes) r
+          JOIN (SELECT DISTINCT id, name FROM cities) c ON r.city_id = c.id) rc ON p.bus_id = rc.bus_id),
+city_epsg AS (SELECT DISTINCT city, utm AS epsg FROM stop_dim)
+"""
+
+PROJECT_TO_UTM_SQL = f"""
+WITH {STOP_DIMENSION_CTES}, {_PING_CITY_CTES},
+zoned AS (SELECT pc.*, z.epsg FROM ping_city pc JOIN city_epsg z USING (city)),
+{_utm_sql("zoned", "projected")}
+SELECT uniqueid, timestamp, bus_id, lon, lat, epsg, x, y FROM projected
+"""
+
+# Distances are computed against every stop of the ping's city (no grid), as an independent check.
+NEAREST_STOP_SQL = f"""
+WITH {STOP_DIMENSION_CTES}, {_PING_CITY_CTES},
+zoned AS (SELECT pc.*, z.epsg, row_number() OVER () AS pid FROM ping_city pc LEFT JOIN city_epsg z USING (city)),
+{_utm_sql("zoned", "projected")},
+stop_src AS (SELECT id AS stop_id, name AS stop_name, city, lon, lat, utm AS epsg FROM stop_dim),
+{_utm_sql("stop_src", "stop_xy")},
+pairs AS (
+    SELECT pid, stop_id, stop_name, dist FROM (
+        SELECT p.pid, s.stop_id, s.stop_name, sqrt((p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y)) AS dist
+        FROM projected p JOIN stop_xy s ON p.city = s.city) WHERE dist <= 50),
+best AS (
+    SELECT pid, stop_id, stop_name, dist FROM (
+        SELECT *, min(dist) OVER (PARTITION BY pid) AS md FROM pairs) WHERE dist = md)
+SELECT p.city, p.uniqueid, p.timestamp, p.bus_id, p.speed, p.lon, p.lat, b.stop_id, b.stop_name, b.dist
+FROM projected p LEFT JOIN best b USING (pid)
+"""
+
+FLAG_STOPS_SQL = f"""
+WITH n AS ({NEAREST_STOP_SQL})
+SELECT city, uniqueid, timestamp, bus_id, speed, stop_id, dist,
+       coalesce(stop_id IS NOT NULL AND speed <= 15, false) AS is_stop
+FROM n
+"""
+
+UTM_ZONE_SQL = f"""
+WITH {STOP_DIMENSION_CTES}, {_PING_CITY_CTES},
+s AS (SELECT city, CAST(least(32600 + floor((avg(lon) + 186) / 6), 32660) AS INTEGER) AS stop_epsg
+      FROM stop_dim GROUP BY city),
+p AS (SELECT city, CAST(least(32600 + floor((avg(lon) + 186) / 6), 32660) AS INTEGER) AS ping_epsg
+      FROM ping_city GROUP BY city)
+SELECT coalesce(s.city, p.city) AS city, s.stop_epsg, p.ping_epsg FROM s FULL OUTER JOIN p ON s.city = p.city
+"""

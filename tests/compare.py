@@ -32,9 +32,17 @@ def _key(row):
                  for v in row)
 
 
+def _raw(v):
+    return v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v
+
+
 def assert_same_rows(spark_rows, ref_rows, rel=1e-9):
-    a = sorted([tuple(_norm(v) for v in r) for r in spark_rows], key=_key)
-    b = sorted([tuple(_norm(v) for v in r) for r in ref_rows], key=_key)
+    """Equal as multisets; floats within `rel` (or 1e-6 absolute). Rows are sorted on rounded values."""
+    def order(rows):
+        raw = [tuple(_raw(v) for v in r) for r in rows]
+        return [r for _, r in sorted(((tuple(_norm(v) for v in r), r) for r in raw), key=lambda p: _key(p[0]))]
+    a = order(spark_rows)
+    b = order(ref_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
     for x, y in zip(a, b):
         assert len(x) == len(y)

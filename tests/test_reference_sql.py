@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pingtrail.plans import analytics, ingest, path_detection
+from pingtrail.plans import analytics, ingest, network, path_detection
 
 from compare import assert_same_rows, duckdb_rows
 
@@ -29,6 +29,11 @@ CASES = [
     ("derive_keys", ingest.derive_keys, ingest.DERIVE_KEYS_SQL),
     ("stage_csv", ingest.stage_csv, ingest.STAGE_CSV_SQL),
     ("telemetry_for_city_day", path_detection.telemetry_for_city_day, path_detection.TELEMETRY_FOR_CITY_DAY_SQL),
+    ("build_stop_dimension", network.build_stop_dimension, network.BUILD_STOP_DIMENSION_SQL),
+    ("project_to_utm", path_detection.project_to_utm, path_detection.PROJECT_TO_UTM_SQL),
+    ("nearest_stop", path_detection.nearest_stop, path_detection.NEAREST_STOP_SQL),
+    ("flag_stops", path_detection.flag_stops, path_detection.FLAG_STOPS_SQL),
+    ("utm_zone", path_detection.utm_zone, path_detection.UTM_ZONE_SQL),
 ]
 
 
