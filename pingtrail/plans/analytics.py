@@ -10,7 +10,7 @@ from pingtrail.operators import spatial
 from pingtrail.operators.dimensions import attach_city, route_cities
 from pingtrail.operators.tracks import split_tracks
 from pingtrail.plans.path_detection import (
-    STOP_SPEED_LIMIT, corridor_pings, located_pings, network, tracks_from,
+    NEAREST_STOP_CTES, STOP_SPEED_LIMIT, corridor_pings, located_pings, network, tracks_from,
 )
 from pingtrail.session import broadcast_if_small
 from pingtrail.sources.tables import Tables
@@ -294,3 +294,11 @@ CHECK_FOREIGN_KEYS_SQL = """
 SELECT r.id, r.name, r.type, r.city_id FROM routes r
 WHERE NOT EXISTS (SELECT 1 FROM cities c WHERE c.id = r.city_id)
 """
+
+STOP_VISIT_COUNTS_SQL = f"""
+WITH {NEAREST_STOP_CTES}
+SELECT city, stop_id, event_date, count(DISTINCT uniqueid) AS vehicles, count(*) AS standing_pings,
+       count(DISTINCT bus_id) AS routes
+FROM nearest WHERE stop_id IS NOT NULL AND speed <= 15
+GROUP BY city, stop_id, event_date
+"""

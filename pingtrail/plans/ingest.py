@@ -491,3 +491,50 @@ SELECT 'telemetry_' || strftime(p.event_date, '%Y_%m_%d') || '/' || rc.city || '
 FROM pings p JOIN rc ON p.bus_id = rc.bus_id
 GROUP BY 1
 """
+
+_RAW_ELEMENT_JSON = ('[{"uniqueid":"VARCHAR","timestamp":"VARCHAR","bus_id":"VARCHAR","heading":"VARCHAR",'
+                     '"speed":"VARCHAR","lon":"VARCHAR","lat":"VARCHAR","direction":"VARCHAR","gosnum":"VARCHAR",'
+                     '"bortnum":"VARCHAR","probeg":"VARCHAR"}]')
+
+
+def _whole_sql(v: str, target: str) -> str:
+    d = f"try_cast({v} AS DOUBLE)"
+    return (f"CASE WHEN {d} IS NOT NULL AND {d} = floor({d}) AND abs({d}) < 4.611686018427388e18 "
+            f"THEN try_cast(CAST({d} AS BIGINT) AS {target}) END")
+
+
+_DECODED_SQL = f"""
+    SELECT response_id, city, route_id, day, requested_at,
+           e.uniqueid AS uniqueid,
+           CASE WHEN regexp_full_match(trim(e.timestamp), '\\d{{1,2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?')
+                THEN try_cast(CAST(day AS VARCHAR) || ' ' || trim(e.timestamp) AS TIMESTAMP) END AS timestamp,
+           {_whole_sql("e.bus_id", "BIGINT")} AS bus_id,
+           {_whole_sql("e.heading", "INTEGER")} AS heading,
+           {_whole_sql("e.speed", "INTEGER")} AS speed,
+           try_cast(e.lon AS DOUBLE) AS lon, try_cast(e.lat AS DOUBLE) AS lat,
+           {_whole_sql("e.direction", "INTEGER")} AS direction,
+           e.gosnum AS gosnum, e.bortnum AS bortnum,
+           {_whole_sql("e.probeg", "INTEGER")} AS probeg
+    FROM (SELECT *, unnest(from_json(payload, '{_RAW_ELEMENT_JSON}')) AS e
+          FROM ping_responses
+          WHERE json_valid(payload) AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'ARRAY')
+"""
+
+DECODE_TELEMETRY_SQL = f"""
+SELECT response_id, day, uniqueid, timestamp, bus_id, heading, speed, lon, lat, direction, gosnum, bortnum, probeg
+FROM ({_DECODED_SQL})
+"""
+
+INGEST_PING_RESPONSES_SQL = f"""
+WITH newest AS (
+    SELECT response_id FROM (
+        SELECT response_id, row_number() OVER (PARTITION BY city, route_id, day
+                                               ORDER BY requested_at DESC, response_id DESC) AS rn
+        FROM ping_responses) WHERE rn = 1)
+SELECT uniqueid, timestamp, bus_id, heading, speed, lon, lat, direction, gosnum, bortnum, probeg,
+       TIMESTAMP '{DEFAULT_LOAD_TIME.isoformat(sep=" ")}' AS upload_date, CAST(timestamp AS DATE) AS event_date
+FROM ({_DECODED_SQL}) d
+WHERE response_id IN (SELECT response_id FROM newest)
+  AND uniqueid IS NOT NULL AND timestamp IS NOT NULL AND bus_id IS NOT NULL AND lon IS NOT NULL
+  AND lat IS NOT NULL AND length(uniqueid) <= 8
+"""

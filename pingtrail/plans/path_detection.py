@@ -316,8 +316,8 @@ SELECT uniqueid, timestamp, bus_id, lon, lat, epsg, x, y FROM projected
 """
 
 # Distances are computed against every stop of the ping's city (no grid), as an independent check.
-NEAREST_STOP_SQL = f"""
-WITH {STOP_DIMENSION_CTES}, {_PING_CITY_CTES},
+NEAREST_STOP_CTES = f"""
+{STOP_DIMENSION_CTES}, {_PING_CITY_CTES},
 zoned AS (SELECT pc.*, z.epsg, row_number() OVER () AS pid FROM ping_city pc LEFT JOIN city_epsg z USING (city)),
 {_utm_sql("zoned", "projected")},
 stop_src AS (SELECT id AS stop_id, name AS stop_name, city, lon, lat, utm AS epsg FROM stop_dim),
@@ -328,9 +328,16 @@ pairs AS (
         FROM projected p JOIN stop_xy s ON p.city = s.city) WHERE dist <= 50),
 best AS (
     SELECT pid, stop_id, stop_name, dist FROM (
-        SELECT *, min(dist) OVER (PARTITION BY pid) AS md FROM pairs) WHERE dist = md)
-SELECT p.city, p.uniqueid, p.timestamp, p.bus_id, p.speed, p.lon, p.lat, b.stop_id, b.stop_name, b.dist
-FROM projected p LEFT JOIN best b USING (pid)
+        SELECT *, min(dist) OVER (PARTITION BY pid) AS md FROM pairs) WHERE dist = md),
+nearest AS (
+    SELECT p.city, p.uniqueid, p.timestamp, p.bus_id, p.speed, p.lon, p.lat, p.event_date,
+           b.stop_id, b.stop_name, b.dist
+    FROM projected p LEFT JOIN best b USING (pid))
+"""
+
+NEAREST_STOP_SQL = f"""
+WITH {NEAREST_STOP_CTES}
+SELECT city, uniqueid, timestamp, bus_id, speed, lon, lat, stop_id, stop_name, dist FROM nearest
 """
 
 FLAG_STOPS_SQL = f"""

@@ -34,6 +34,9 @@ CASES = [
     ("nearest_stop", path_detection.nearest_stop, path_detection.NEAREST_STOP_SQL),
     ("flag_stops", path_detection.flag_stops, path_detection.FLAG_STOPS_SQL),
     ("utm_zone", path_detection.utm_zone, path_detection.UTM_ZONE_SQL),
+    ("stop_visit_counts", analytics.stop_visit_counts, analytics.STOP_VISIT_COUNTS_SQL),
+    ("decode_telemetry", ingest.decode_telemetry, ingest.DECODE_TELEMETRY_SQL),
+    ("ingest_ping_responses", ingest.ingest_ping_responses, ingest.INGEST_PING_RESPONSES_SQL),
 ]
 
 
