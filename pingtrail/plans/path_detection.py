@@ -92,12 +92,22 @@ def located_pings(t: Tables, net: Network, keep_unzoned: bool = False, road_deta
     return spatial.locate(xy, net.cells, net.cell, net.buffer, road_detail)
 
 
-def corridor_pings(t: Tables, net: Network, road_detail: bool = False, spread: bool = True) -> DataFrame:
-    """Pings within the buffer of some stop or road of their city, with the nearest stop (ties: lowest id)."""
-    loc = located_pings(t, net, road_detail=road_detail, spread=spread).filter("on_network")
+def corridor_pings(t: Tables, net: Network, road_detail: bool = False, spread: str | None = "after") -> DataFrame:
+    """Pings within the buffer of some stop or road of their city, with the nearest stop (ties: lowest id).
+
+    `spread="after"` hash-partitions the matched pings by (city, event_date,
+    uniqueid, time chunk) once the per-ping lookup is done: the track and visit
+    scans read these rows more than once (rows and per-chunk summaries), and a
+    shared exchange is computed once and reused, so the lookup runs once, in the
+    scan tasks. `"before"` partitions ahead of the lookup instead.
+    """
+    loc = located_pings(t, net, road_detail=road_detail, spread=(spread == "before")).filter("on_network")
     best = spatial.nearest(F.col("near_stops"))
-    return loc.withColumn("stop_id", best["stop_id"]).withColumn("stop_name", best["stop_name"]) \
+    out = loc.withColumn("stop_id", best["stop_id"]).withColumn("stop_name", best["stop_name"]) \
         .withColumn("dist", best["dist"])
+    if spread == "after":
+        out = out.withColumn("_chunk", time_chunk(F.col("timestamp"))).repartition(*TRACK_KEYS, "_chunk")
+    return out
 
 
 def tracks_from(t: Tables, buffer: float = BUFFER_M, rebuild_network: bool = False) -> DataFrame:
