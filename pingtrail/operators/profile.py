@@ -85,3 +85,18 @@ def route_stop_transitions(tracks: DataFrame) -> DataFrame:
         F.countDistinct("uniqueid").alias("vehicles"),
         F.countDistinct("event_date").alias("days"),
     )
+
+
+def stop_pair_reliability(tracks: DataFrame) -> DataFrame:
+    """Per city, stop pair and departure hour: exact median and 90th percentile duration and their spread.
+
+    A wide spread between the typical and the slow trip marks links where a
+    schedule needs more slack. Exact percentiles aggregate value counts, so
+    they combine map-side like the other statistics.
+    """
+    pairs = tracks.filter(F.col("id_from").isNotNull() & F.col("id_to").isNotNull() & (F.col("id_from") != F.col("id_to")))
+    q = F.percentile(F.col("time_travelled").cast("double"), [0.5, 0.9])
+    out = pairs.groupBy("city", "id_from", "id_to", F.hour("timestamp_min").alias("hour")).agg(
+        F.count(F.lit(1)).alias("tracks"), q.alias("q"))
+    return out.select("city", "id_from", "id_to", "hour", "tracks", F.col("q")[0].alias("p50_seconds"),
+                      F.col("q")[1].alias("p90_seconds"), (F.col("q")[1] - F.col("q")[0]).alias("spread_seconds"))

@@ -127,6 +127,28 @@ def route_stop_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.route_stop_transitions(tracks_from(Tables(spark, tables_dir)))
 
 
+def stop_pair_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th percentile and spread of travel time per stop pair and departure hour."""
+    return profile.stop_pair_reliability(tracks_from(Tables(spark, tables_dir)))
+
+
+def route_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, route and day: vehicles and pings seen, tracks run and their median duration.
+
+    Ping counts come from all resolved pings; track counts from the stop-to-stop
+    tracks, so a route whose pings never reach the network shows pings but no
+    tracks.
+    """
+    t = Tables(spark, tables_dir)
+    pings = _pings_with_city(t, ["uniqueid", "bus_id", "event_date"]).groupBy("city", "bus_id", "event_date").agg(
+        F.countDistinct("uniqueid").alias("vehicles"), F.count(F.lit(1)).alias("pings"))
+    tracks = tracks_from(t).groupBy("city", "bus_id", "event_date").agg(
+        F.count(F.lit(1)).alias("tracks"), F.median("time_travelled").cast("double").alias("median_track_seconds"))
+    return pings.join(tracks, ["city", "bus_id", "event_date"], "left").select(
+        "city", "bus_id", "event_date", "vehicles", "pings",
+        F.coalesce(F.col("tracks"), F.lit(0)).cast("long").alias("tracks"), "median_track_seconds")
+
+
 def _visits(t: Tables) -> DataFrame:
     return visits.stop_visits(corridor_pings(t, network(t)))
 

@@ -158,3 +158,14 @@ def test_split_tracks_keeps_repeats(spark):
     rows = spark.createDataFrame([("c", day, "a", T0, 1, 0, 50.0, 55.0, 3)] * 3, ROW_SCHEMA)
     out = split_tracks(rows).collect()
     assert [r.track for r in out] == [1, 1, 1]
+
+
+def test_stop_pair_reliability(spark):
+    base = dt.datetime(2024, 3, 5, 8, 0)
+    rows = [("c", 1, 2, base, v) for v in (10, 20, 30, 40, 100)] + [("c", 2, 2, base, 5), ("c", None, 2, base, 7)]
+    df = spark.createDataFrame(rows, "city string, id_from long, id_to long, timestamp_min timestamp_ntz, "
+                                     "time_travelled long")
+    r = profile.stop_pair_reliability(df).collect()
+    assert len(r) == 1
+    assert (r[0].tracks, r[0].p50_seconds, r[0].p90_seconds) == (5, 30.0, pytest.approx(76.0))
+    assert r[0].spread_seconds == pytest.approx(46.0)
