@@ -421,10 +421,10 @@ def create_and_scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     names = create_tables(spark, output_dir(spark, "catalog", tables_dir))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     t.cities.write.insertInto(names["cities"], overwrite=True)
     t.routes.write.insertInto(names["routes"], overwrite=True)
-    t.pings.select(*PING_COLUMNS).write.insertInto(names["pings"], overwrite=True)
+    (t.pings.select(*PING_COLUMNS).write.option("partitionOverwriteMode", "dynamic")
+     .insertInto(names["pings"], overwrite=True))
     return spark.sql(
         f"SELECT 'cities' AS table_name, count(*) AS rows FROM {names['cities']} "
         f"UNION ALL SELECT 'routes', count(*) FROM {names['routes']} "

@@ -125,3 +125,26 @@ def test_track_details_points_in_split_order(spark):
     assert [p.timestamp for p in r.points] == [T0, T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=20)]
     assert r.name_to == "Б"
     assert r.dist_min == 5.0
+
+
+def test_partitioning_and_row_order_do_not_matter(spark):
+    import random
+    rnd = random.Random(9)
+    spec = []
+    for v in ["A", "B", "C", "00000001"]:
+        t = 0
+        for _ in range(120):
+            t += rnd.choice([0, 2, 15, 40])
+            spec.append((v, t, rnd.choice([1, 2]), rnd.randint(0, 40), rnd.choice([None, None, 3, 4])))
+    base = spark.createDataFrame(rows(spec), SCHEMA)
+    want = sorted(aggregate_tracks(split_tracks(base.coalesce(1))).collect())
+    for n in (3, 11):
+        shuffled = base.withColumn("_r", F.rand(n)).repartition(n).orderBy("_r").drop("_r")
+        assert sorted(aggregate_tracks(split_tracks(shuffled)).collect()) == want
+    split = split_tracks(base).collect()
+    assert len(split) == len(spec) and all(r.track is not None for r in split)
+    per_vehicle = {}
+    for r in split:
+        per_vehicle.setdefault(r.uniqueid, set()).add(r.track)
+    for tracks in per_vehicle.values():
+        assert tracks == set(range(1, max(tracks) + 1))
