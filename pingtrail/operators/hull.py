@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtrail.schemas import POINT
 
 # Clip parameters this close to a segment end snap to it (degree-plane units).
 _T_EPS = 1e-12
@@ -156,5 +155,3 @@ def clip_lines(lines: DataFrame, hulls: DataFrame, keys: list[str], city: str =
             "array<struct<lon:double,lat:double>>").alias("geometry"),
     )
 
-
-__all__ = ["convex_hulls", "clip_lines", "monotone_chain", "hull_edges", "POINT"]

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pingtrail.functions.geo import point_segment_distance, with_utm
 from pingtrail.session import broadcast_if_small
 
-DEFAULT_BUFFER_M = 50.0
 # Cell rows hold candidate arrays (a few hundred bytes each); up to this many are broadcast,
 # larger grids are shuffle-joined on (city, cell).
 CELL_BROADCAST_ROWS = 200_000

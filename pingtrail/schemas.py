@@ -104,7 +104,6 @@ OSM_ELEMENT = T.StructType([
 OSM_PAYLOAD = T.StructType([T.StructField("elements", T.ArrayType(OSM_ELEMENT))])
 
 POINT = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
-LINE = T.ArrayType(POINT)
 
 TRACK_COLUMNS = [
     "city", "event_date", "uniqueid", "track", "bus_id", "speed_mean", "speed_median",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,11 +84,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def scratch_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """A fresh folder under the shared work folder for one run of a job."""
-    return os.path.join(output_dir(spark, "runs", source), f"{name}-{uuid.uuid4().hex}")
-
-
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the sizes and modification times of every file under `paths`.
 
