@@ -103,10 +103,13 @@ def _fail_if_any(df: DataFrame, what: str) -> None:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` to a fresh version folder and return it read back (a cut in the lineage)."""
-    version = os.path.join(path, f"v-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(version)
-    return df.sparkSession.read.parquet(version)
+    """Replace the table at `path` with `df` as a whole and return it read back.
+
+    Callers validate first; `df` never reads `path` itself, so the overwrite does
+    not consume its own input.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def ingest_city_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
