@@ -1,9 +1,9 @@
 """Convex hulls per group and clipping of polylines to a convex polygon.
 
-The hull is computed in two steps so no group ships all its points to one task:
-each input partition reduces its points to partial hulls per city
-(`mapInPandas`), then the few partial-hull vertices of a city are combined by
-`applyInPandas`. The hull of partial hulls equals the hull of all points.
+The hull is Andrew's monotone chain written as array folds, computed in two
+steps so no group holds all its points: partial hulls per (key, hash bucket),
+then the hull of the few partial-hull vertices of each key. The hull of partial
+hulls equals the hull of all points.
 
 Clipping is Cyrus-Beck per road segment as Spark expressions (`aggregate` over
 the polygon's edges), so roads are cut without leaving the JVM.
@@ -11,10 +11,6 @@ the polygon's edges), so roads are cut without leaving the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,56 +20,53 @@ _T_EPS = 1e-12
 _SIDE_EPS = 1e-15
 
 
-def monotone_chain(xs: np.ndarray, ys: np.ndarray) -> list[tuple[float, float]]:
-    """Convex hull, counter-clockwise from the smallest (x, y), without collinear or repeated vertices."""
-    pts = sorted(set(zip(xs.tolist(), ys.tolist())))
-    if len(pts) <= 2:
-        return pts
-
-    def cross(o, a, b):
-        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
-
-    lower: list[tuple[float, float]] = []
-    for p in pts:
-        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
-            lower.pop()
-        lower.append(p)
-    upper: list[tuple[float, float]] = []
-    for p in reversed(pts):
-        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
-            upper.pop()
-        upper.append(p)
-    return lower[:-1] + upper[:-1]
-
-
-def _partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for key, g in pdf.groupby("key", sort=False):
-            hull = monotone_chain(g["x"].to_numpy(), g["y"].to_numpy())
-            rows.extend((key, x, y, 0) for x, y in hull)
-            rows.append((key, float("nan"), float("nan"), len(g)))
-        yield pd.DataFrame(rows, columns=["key", "x", "y", "n"])
-
-
-def _final_hull(pdf: pd.DataFrame) -> pd.DataFrame:
-    pts = pdf[pdf["n"] == 0]
-    hull = monotone_chain(pts["x"].to_numpy(), pts["y"].to_numpy())
-    return pd.DataFrame({
-        "key": [pdf["key"].iloc[0]],
-        "n_points": [int(pdf["n"].sum())],
-        "hull": [[{"lon": x, "lat": y} for x, y in hull]],
-    })
-
-
-def convex_hulls(points: DataFrame, key: str, x: str = "lon", y: str = "lat") -> DataFrame:
-    """One row per `key`: `n_points` and the `hull` as array<struct<lon, lat>>."""
-    pts = points.select(F.col(key).cast("string").alias("key"), F.col(x).alias("x"), F.col(y).alias("y"))
-    partial = pts.mapInPandas(_partial_hulls, "key string, x double, y double, n long")
-    out = partial.groupBy("key").applyInPandas(
-        _final_hull, "key string, n_points long, hull array<struct<lon:double,lat:double>>"
-    )
-    return out.withColumnRenamed("key", key)
+HULL_BUCKETS = 16
+_PT = "array<struct<lon:double,lat:double>>"
+
+
+def _cross(o: Column, a: Column, b: Column) -> Column:
+    return (a["lon"] - o["lon"]) * (b["lat"] - o["lat"]) - (a["lat"] - o["lat"]) * (b["lon"] - o["lon"])
+
+
+def _half_hull(points: Column) -> Column:
+    """One monotone chain over sorted points, as an array fold.
+
+    Popping the stack while the last two points and the new one do not turn left
+    keeps exactly the stack up to the last position where they do, so each step
+    is a filter over the stack's indices, no loop.
+    """
+    def step(stack, p):
+        n = F.size(stack)
+        left = F.filter(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+                        lambda i: (i <= n - 1) & (_cross(stack[i - 1], stack[i], p) > 0))
+        keep = F.coalesce(F.array_max(left), F.lit(0))
+        return F.concat(F.slice(stack, 1, keep + 1), F.array(p))
+    return F.aggregate(points, F.array().cast(_PT), step)
+
+
+def hull_of(points: Column) -> Column:
+    """Convex hull of an array of (lon, lat): counter-clockwise from the smallest (lon, lat),
+    without collinear or repeated vertices, not closed."""
+    pts = F.array_sort(F.array_distinct(points))
+    lower = _half_hull(pts)
+    upper = _half_hull(F.reverse(pts))
+    ring = F.concat(F.slice(lower, 1, F.size(lower) - 1), F.slice(upper, 1, F.size(upper) - 1))
+    return F.when(F.size(pts) <= 2, pts).otherwise(ring)
+
+
+def convex_hulls(points: DataFrame, key: str, x: str = "lon", y: str = "lat", buckets: int = HULL_BUCKETS) -> DataFrame:
+    """One row per `key`: `n_points` and the `hull` as array<struct<lon, lat>>.
+
+    Points are first reduced to partial hulls per (key, hash bucket), so no group
+    holds all of a key's points; the hull of the partial hulls is the hull.
+    """
+    pts = points.select(F.col(key).alias("_key"), F.struct(F.col(x).alias("lon"), F.col(y).alias("lat")).alias("p"))
+    bucket = F.pmod(F.xxhash64("p"), F.lit(buckets))
+    partial = pts.groupBy("_key", bucket.alias("_b")).agg(
+        hull_of(F.collect_list("p")).alias("h"), F.count(F.lit(1)).alias("n"))
+    final = partial.groupBy("_key").agg(
+        hull_of(F.flatten(F.collect_list("h"))).alias("hull"), F.sum("n").alias("n_points"))
+    return final.select(F.col("_key").alias(key), "n_points", "hull")
 
 
 def hull_edges(hull: Column) -> Column:

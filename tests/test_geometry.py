@@ -8,7 +8,27 @@ from pyspark.sql import functions as F
 
 from pingtrail.functions.geo import haversine_m, utm_columns, zone_from_mean_lon
 from pingtrail.functions.text import plain_number, route_type, sha256_mod, wkt_linestring
-from pingtrail.operators.hull import clip_lines, convex_hulls, monotone_chain
+from pingtrail.operators.hull import clip_lines, convex_hulls
+
+
+def monotone_chain(xs, ys):
+    """Andrew's monotone chain in plain Python (for comparison)."""
+    pts = sorted(set(zip(list(xs), list(ys))))
+    if len(pts) <= 2:
+        return pts
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+    lower, upper = [], []
+    for p in pts:
+        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
+            lower.pop()
+        lower.append(p)
+    for p in reversed(pts):
+        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
+            upper.pop()
+        upper.append(p)
+    return lower[:-1] + upper[:-1]
 
 
 @pytest.mark.parametrize("lon,lat,epsg,x,y", [
@@ -61,11 +81,13 @@ def _cross(o, a, b):
     return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
 
 
-def test_monotone_chain_properties():
+def test_hull_properties(spark):
     rnd = np.random.default_rng(1)
     pts = rnd.uniform(0, 1, size=(200, 2))
     pts = np.vstack([pts, [[0, 0], [1, 0], [0.5, 0], [0, 0]]])  # collinear and repeated points
-    hull = monotone_chain(pts[:, 0], pts[:, 1])
+    df = spark.createDataFrame([("a", float(x), float(y)) for x, y in pts], "city string, lon double, lat double")
+    hull = [(p.lon, p.lat) for p in convex_hulls(df, "city").first().hull]
+    assert hull == monotone_chain(pts[:, 0], pts[:, 1])
     assert hull[0] == min(hull)
     n = len(hull)
     for i in range(n):
