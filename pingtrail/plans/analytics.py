@@ -10,7 +10,7 @@ from pingtrail.operators import spatial
 from pingtrail.operators.dimensions import attach_city, route_cities
 from pingtrail.operators.tracks import split_tracks
 from pingtrail.plans.path_detection import (
-    NEAREST_STOP_CTES, STOP_SPEED_LIMIT, corridor_pings, located_pings, network, tracks_from,
+    NEAREST_STOP_CTES, STOP_SPEED_LIMIT, corridor_pings, located_pings, network, track_snapshot,
 )
 from pingtrail.session import broadcast_if_small
 from pingtrail.sources.tables import Tables
@@ -99,37 +99,37 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def travel_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-bin histogram of track durations under 400 s."""
-    return profile.travel_time_histogram(tracks_from(Tables(spark, tables_dir)))
+    return profile.travel_time_histogram(track_snapshot(Tables(spark, tables_dir)))
 
 
 def travel_time_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of tracks per distinct duration."""
-    return profile.travel_time_distribution(tracks_from(Tables(spark, tables_dir)))
+    return profile.travel_time_distribution(track_snapshot(Tables(spark, tables_dir)))
 
 
 def travel_time_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 0.98 quantile of track duration."""
-    return profile.travel_time_quantile(tracks_from(Tables(spark, tables_dir)))
+    return profile.travel_time_quantile(track_snapshot(Tables(spark, tables_dir)))
 
 
 def approx_travel_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 98th percentile of track duration per city."""
-    return profile.approx_travel_time_quantiles(tracks_from(Tables(spark, tables_dir)))
+    return profile.approx_travel_time_quantiles(track_snapshot(Tables(spark, tables_dir)))
 
 
 def stop_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean and median duration per stop pair and departure hour."""
-    return profile.stop_pair_travel_times(tracks_from(Tables(spark, tables_dir)))
+    return profile.stop_pair_travel_times(track_snapshot(Tables(spark, tables_dir)))
 
 
 def route_stop_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each route goes from one stop to the next, with vehicles and days."""
-    return profile.route_stop_transitions(tracks_from(Tables(spark, tables_dir)))
+    return profile.route_stop_transitions(track_snapshot(Tables(spark, tables_dir)))
 
 
 def stop_pair_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th percentile and spread of travel time per stop pair and departure hour."""
-    return profile.stop_pair_reliability(tracks_from(Tables(spark, tables_dir)))
+    return profile.stop_pair_reliability(track_snapshot(Tables(spark, tables_dir)))
 
 
 def route_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def route_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     pings = _pings_with_city(t, ["uniqueid", "bus_id", "event_date"]).groupBy("city", "bus_id", "event_date").agg(
         F.countDistinct("uniqueid").alias("vehicles"), F.count(F.lit(1)).alias("pings"))
-    tracks = tracks_from(t).groupBy("city", "bus_id", "event_date").agg(
+    tracks = track_snapshot(t).groupBy("city", "bus_id", "event_date").agg(
         F.count(F.lit(1)).alias("tracks"), F.median("time_travelled").cast("double").alias("median_track_seconds"))
     return pings.join(tracks, ["city", "bus_id", "event_date"], "left").select(
         "city", "bus_id", "event_date", "vehicles", "pings",

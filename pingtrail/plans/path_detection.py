@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pingtrail.functions.geo import zone_from_mean_lon
 from pingtrail.operators import spatial
 from pingtrail.operators.dimensions import attach_city
-from pingtrail.operators.sequence import time_chunk
-from pingtrail.operators.tracks import TRACK_KEYS, aggregate_tracks, split_tracks, track_details
+from pingtrail.operators.tracks import aggregate_tracks, split_tracks, track_details
 from pingtrail.plans.network import STOP_DIMENSION_CTES, build_roads, build_stops
 from pingtrail.schemas import PING_COLUMNS, TRACK_COLUMNS
-from pingtrail.session import broadcast_if_small, input_fingerprint, materialize, output_dir, path_exists
+from pingtrail.session import (
+    balanced, broadcast_if_small, derived_table, input_fingerprint, materialize, output_dir, path_exists,
+)
 from pingtrail.sources import osm
 from pingtrail.sources.tables import Tables, table_path
 
@@ -75,47 +76,53 @@ def network(t: Tables, buffer: float = BUFFER_M, with_roads: bool = True, reuse:
     return Network(stops, roads, zones, cells, buffer, buffer, small)
 
 
-def located_pings(t: Tables, net: Network, keep_unzoned: bool = False, road_detail: bool = False,
-                  spread: bool = False) -> DataFrame:
+def located_pings(t: Tables, net: Network, keep_unzoned: bool = False, road_detail: bool = False) -> DataFrame:
     """Pings with city, epsg, x, y and their grid candidates (see `spatial.locate`).
 
-    With `spread`, pings are first hash-partitioned by (city, event_date,
-    uniqueid, time chunk), the partitioning the track window needs anyway, so
-    projection and lookup run in parallel and the window adds no exchange. This
-    is only done when the grid is broadcast; a shuffled grid join repartitions
-    the pings by cell instead.
+    The projection and lookup are the CPU-heavy per-ping steps; when the ping
+    scan yields fewer partitions than there are cores, rows are spread first.
     """
-    pings = attach_city(t.pings, t.routes, t.cities)
-    if spread and net.cells_broadcast:
-        pings = pings.withColumn("_chunk", time_chunk(F.col("timestamp"))).repartition(*TRACK_KEYS, "_chunk")
+    pings = balanced(attach_city(t.pings, t.routes, t.cities), t.pings)
     xy = spatial.project(pings, net.zones, "left" if keep_unzoned else "inner")
     return spatial.locate(xy, net.cells, net.cell, net.buffer, road_detail)
 
 
-def corridor_pings(t: Tables, net: Network, road_detail: bool = False, spread: str | None = "after") -> DataFrame:
+MATCHED_COLUMNS = PING_COLUMNS + ["city", "epsg", "x", "y", "stop_id", "stop_name", "dist"]
+TRACK_INPUTS = ["pings", "routes", "cities", "osm_responses"]
+
+
+def corridor_pings(t: Tables, net: Network, road_detail: bool = False) -> DataFrame:
     """Pings within the buffer of some stop or road of their city, with the nearest stop (ties: lowest id).
 
-    `spread="after"` hash-partitions the matched pings by (city, event_date,
-    uniqueid, time chunk) once the per-ping lookup is done: the track and visit
-    scans read these rows more than once (rows and per-chunk summaries), and a
-    shared exchange is computed once and reused, so the lookup runs once, in the
-    scan tasks. `"before"` partitions ahead of the lookup instead.
+    The matched pings are written once per input fingerprint and read back: the
+    track and visit scans read them more than once (rows and per-chunk
+    summaries), and a written table is computed once where a shared lazy plan
+    would repeat the lookup in every branch.
     """
-    loc = located_pings(t, net, road_detail=road_detail, spread=(spread == "before")).filter("on_network")
-    best = spatial.nearest(F.col("near_stops"))
-    out = loc.withColumn("stop_id", best["stop_id"]).withColumn("stop_name", best["stop_name"]) \
-        .withColumn("dist", best["dist"])
-    if spread == "after":
-        out = out.withColumn("_chunk", time_chunk(F.col("timestamp"))).repartition(*TRACK_KEYS, "_chunk")
-    return out
+    def build():
+        loc = located_pings(t, net, road_detail=road_detail).filter("on_network")
+        best = spatial.nearest(F.col("near_stops"))
+        out = loc.withColumn("stop_id", best["stop_id"]).withColumn("stop_name", best["stop_name"]) \
+            .withColumn("dist", best["dist"])
+        return out.select(*MATCHED_COLUMNS, *(["near_road"] if road_detail else []))
 
+    name = f"matched_{int(net.buffer * 1000)}" + ("_roads" if road_detail else "")
+    return derived_table(t.spark, name, t.root, [table_path(t.root, n) for n in TRACK_INPUTS], build)
 
-def tracks_from(t: Tables, buffer: float = BUFFER_M, rebuild_network: bool = False) -> DataFrame:
-    net = network(t, buffer, reuse=not rebuild_network)
-    rows = split_tracks(corridor_pings(t, net))
+
+def tracks_from(t: Tables, buffer: float = BUFFER_M) -> DataFrame:
+    """Per-track statistics of every city, day and vehicle (lazy, over the written matched pings)."""
+    rows = split_tracks(corridor_pings(t, network(t, buffer)))
     return aggregate_tracks(rows).select(*TRACK_COLUMNS)
 
 
+def track_snapshot(t: Tables, buffer: float = BUFFER_M) -> DataFrame:
+    """The tracks of the current inputs, written once per input fingerprint; reports read this."""
+    return derived_table(t.spark, f"track_snapshot_{int(buffer * 1000)}", t.root,
+                         [table_path(t.root, n) for n in TRACK_INPUTS], lambda: tracks_from(t, buffer),
+                         partition_by=["event_date"]).select(*TRACK_COLUMNS)
+
+
 # Jobs over a data set folder ---------------------------------------------------------
 
 
@@ -172,7 +179,7 @@ def split_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aggregate_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-track statistics of every city, day and vehicle."""
-    return tracks_from(Tables(spark, tables_dir))
+    return track_snapshot(Tables(spark, tables_dir))
 
 
 def track_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +207,7 @@ def detect_stop_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The path-detection job: tracks of every city and day, written as the `tracks` table."""
     t = Tables(spark, tables_dir)
     path = output_dir(spark, "tracks", tables_dir)
-    write_tracks(tracks_from(t), path, replace_all=True)
+    write_tracks(track_snapshot(t), path, replace_all=True)
     return read_tracks(spark, path)
 
 

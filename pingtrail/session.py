@@ -110,3 +110,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
+
+
+def derived_table(spark: SparkSession, name: str, source: str, inputs: list[str], build, *,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """A table derived from input files, written once per input fingerprint and read back.
+
+    `build()` returns the DataFrame to write. Later calls with unchanged inputs
+    read the written table instead of recomputing it; any change to the input
+    files (size or modification time) gives a new fingerprint and a rebuild.
+    The written table also cuts the lineage, so a lost executor recomputes
+    nothing upstream of it.
+    """
+    key = input_fingerprint(spark, inputs)
+    base = os.path.join(output_dir(spark, name, source), key)
+    done = os.path.join(base, "_COMPLETE")
+    data = os.path.join(base, "data")
+    if not path_exists(spark, done):
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(data)
+        spark.createDataFrame([(key,)], "fingerprint string").write.mode("overwrite").parquet(done)
+    return spark.read.parquet(data)
+
+
+def balanced(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Spread `df` round-robin when its `source` scan has fewer partitions than the session's cores.
+
+    Large tables are split by file and row group into far more partitions than
+    cores, and pass through unchanged; a table stored as a few large row groups
+    would otherwise run CPU-heavy per-row work in a few tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
