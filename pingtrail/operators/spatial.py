@@ -167,11 +167,6 @@ def locate(pings_xy: DataFrame, cells: DataFrame, cell: float, buffer: float,
     return out.drop("cx", "cy", "stops", "segs", "_dmin")
 
 
-def nearest_ties(near_stops: Column) -> Column:
-    """All candidates at the minimum distance (several when equidistant)."""
-    return near_stops
-
-
 def nearest(near_stops: Column) -> Column:
     """The nearest candidate, the lowest stop id among equidistant ones; null when none."""
     return F.try_element_at(near_stops, F.lit(1))

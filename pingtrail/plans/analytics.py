@@ -168,7 +168,7 @@ def stop_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     loc = located_pings(t, network(t, with_roads=False), keep_unzoned=True)
     ties = loc.select("city", "uniqueid", "bus_id", "speed", "event_date",
-                      F.explode(spatial.nearest_ties(F.col("near_stops"))).alias("m"))
+                      F.explode(F.col("near_stops")).alias("m"))
     standing = ties.filter(F.col("speed") <= STOP_SPEED_LIMIT)
     return standing.groupBy("city", F.col("m.stop_id").alias("stop_id"), "event_date").agg(
         F.countDistinct("uniqueid").alias("vehicles"),

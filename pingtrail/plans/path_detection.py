@@ -38,7 +38,6 @@ class Network:
     cells: DataFrame
     cell: float
     buffer: float
-    cells_broadcast: bool = False
 
 
 def network(t: Tables, buffer: float = BUFFER_M, with_roads: bool = True, reuse: bool = True) -> Network:
@@ -70,10 +69,9 @@ def network(t: Tables, buffer: float = BUFFER_M, with_roads: bool = True, reuse:
     if not with_roads:
         cells = cells.filter(F.col("stops").isNotNull()).withColumn(
             "segs", F.lit(None).cast("array<struct<road_id:long,x1:double,y1:double,x2:double,y2:double>>"))
-    small = cells.limit(spatial.CELL_BROADCAST_ROWS + 1).count() <= spatial.CELL_BROADCAST_ROWS
-    if small:
+    if cells.limit(spatial.CELL_BROADCAST_ROWS + 1).count() <= spatial.CELL_BROADCAST_ROWS:
         cells = F.broadcast(cells)
-    return Network(stops, roads, zones, cells, buffer, buffer, small)
+    return Network(stops, roads, zones, cells, buffer, buffer)
 
 
 def located_pings(t: Tables, net: Network, keep_unzoned: bool = False, road_detail: bool = False) -> DataFrame:
@@ -149,7 +147,7 @@ def nearest_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     net = network(t, with_roads=False)
     loc = located_pings(t, net, keep_unzoned=True)
-    ties = loc.select("*", F.explode_outer(spatial.nearest_ties(F.col("near_stops"))).alias("m"))
+    ties = loc.select("*", F.explode_outer(F.col("near_stops")).alias("m"))
     return ties.select(
         "city", "uniqueid", "timestamp", "bus_id", "speed", "lon", "lat",
         F.col("m.stop_id").alias("stop_id"), F.col("m.stop_name").alias("stop_name"), F.col("m.dist").alias("dist"),
