@@ -10,7 +10,8 @@ from pingtrail.operators.tracks import TRACK_KEYS, split_tracks
 
 
 def stop_visits(rows: DataFrame, keys: list[str] = TRACK_KEYS) -> DataFrame:
-    """One row per visit: keys, stop_id, bus_id of its first row, arrival and departure times.
+    """One row per visit: keys, stop_id, bus_id of its first row, arrival and departure times,
+    and the lowest reported speed during the visit.
 
     A visit is a maximal run of consecutive rows at the same stop. Under the track
     split rule every track is a run of unmatched rows followed by a run at one stop
@@ -26,6 +27,7 @@ def stop_visits(rows: DataFrame, keys: list[str] = TRACK_KEYS) -> DataFrame:
         first["bus_id"].alias("bus_id"),
         F.min("timestamp").alias("arrival"),
         F.max("timestamp").alias("departure"),
+        F.min("speed").alias("min_speed"),
     ).drop("track")
 
 
@@ -53,3 +55,19 @@ def route_headways(visits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("arrivals"),
         F.median("headway").cast("double").alias("headway_median"),
     )
+
+
+STANDING_SPEED = 15
+
+
+def stop_pass_bys(visits: DataFrame, standing_speed: int = STANDING_SPEED) -> DataFrame:
+    """Per city, route and stop: visits, visits without a standing ping (pass-bys) and their share.
+
+    A visit stands when some ping in it reports a speed of at most `standing_speed`;
+    a visit whose pings all report more, or no speed, passed the stop by.
+    """
+    stood = F.coalesce(F.col("min_speed") <= standing_speed, F.lit(False))
+    return visits.groupBy("city", "bus_id", "stop_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(~stood).alias("pass_bys"),
+    ).withColumn("pass_by_share", F.col("pass_bys") / F.col("visits"))

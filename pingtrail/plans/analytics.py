@@ -163,6 +163,11 @@ def route_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.route_headways(_visits(Tables(spark, tables_dir)))
 
 
+def stop_pass_bys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route and stop: how many visits passed the stop without standing."""
+    return visits.stop_pass_bys(_visits(Tables(spark, tables_dir)))
+
+
 def stop_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stop and day: vehicles that stood there, standing pings and routes."""
     t = Tables(spark, tables_dir)

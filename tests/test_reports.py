@@ -71,6 +71,11 @@ def test_visits_dwell_and_headways(spark):
     vdf = visits.stop_visits(rows)
     dwell = {r.stop_id: (r.visits, r.dwell_median, r.dwell_max) for r in visits.stop_dwell_times(vdf).collect()}
     assert dwell == {5: (4, 15.0, 65), 6: (1, 0.0, 0)}
+    passes = {r.stop_id: (r.visits, r.pass_bys) for r in visits.stop_pass_bys(vdf).collect()}
+    assert passes == {5: (4, 0), 6: (1, 0)}
+    fast = rows.withColumn("speed", F.when(F.col("uniqueid") == "B", 40).otherwise(F.col("speed")))
+    passes = {r.stop_id: (r.visits, r.pass_bys) for r in visits.stop_pass_bys(visits.stop_visits(fast)).collect()}
+    assert passes == {5: (4, 1), 6: (1, 0)}
     heads = {r.stop_id: (r.arrivals, r.headway_median) for r in visits.route_headways(vdf).collect()}
     # arrivals at stop 5: 10, 30, 60, 200 -> gaps 20, 30, 140 -> median 30
     assert heads == {5: (4, 30.0), 6: (1, None)}
