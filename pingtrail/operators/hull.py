@@ -44,14 +44,21 @@ def _half_hull(points: Column) -> Column:
     return F.aggregate(points, F.array().cast(_PT), step)
 
 
-def hull_of(points: Column) -> Column:
-    """Convex hull of an array of (lon, lat): counter-clockwise from the smallest (lon, lat),
-    without collinear or repeated vertices, not closed."""
-    pts = F.array_sort(F.array_distinct(points))
-    lower = _half_hull(pts)
-    upper = _half_hull(F.reverse(pts))
-    ring = F.concat(F.slice(lower, 1, F.size(lower) - 1), F.slice(upper, 1, F.size(upper) - 1))
-    return F.when(F.size(pts) <= 2, pts).otherwise(ring)
+def with_hull(df: DataFrame, points: str, out: str) -> DataFrame:
+    """Add `out`: the convex hull of the array of (lon, lat) in column `points`,
+    counter-clockwise from the smallest (lon, lat), without collinear or repeated
+    vertices, not closed.
+
+    Each fold is computed once in its own column; Spark keeps these projections
+    apart because merging them would repeat the folds.
+    """
+    d = df.withColumn("_hull_pts", F.array_sort(F.array_distinct(F.col(points))))
+    d = d.withColumns({"_hull_lo": _half_hull(F.col("_hull_pts")),
+                       "_hull_up": _half_hull(F.reverse(F.col("_hull_pts")))})
+    lo, up = F.col("_hull_lo"), F.col("_hull_up")
+    ring = F.concat(F.slice(lo, 1, F.size(lo) - 1), F.slice(up, 1, F.size(up) - 1))
+    d = d.withColumn(out, F.when(F.size("_hull_pts") <= 2, F.col("_hull_pts")).otherwise(ring))
+    return d.drop("_hull_pts", "_hull_lo", "_hull_up")
 
 
 def convex_hulls(points: DataFrame, key: str, x: str = "lon", y: str = "lat", buckets: int = HULL_BUCKETS) -> DataFrame:
@@ -62,10 +69,10 @@ def convex_hulls(points: DataFrame, key: str, x: str = "lon", y: str = "lat", bu
     """
     pts = points.select(F.col(key).alias("_key"), F.struct(F.col(x).alias("lon"), F.col(y).alias("lat")).alias("p"))
     bucket = F.pmod(F.xxhash64("p"), F.lit(buckets))
-    partial = pts.groupBy("_key", bucket.alias("_b")).agg(
-        hull_of(F.collect_list("p")).alias("h"), F.count(F.lit(1)).alias("n"))
-    final = partial.groupBy("_key").agg(
-        hull_of(F.flatten(F.collect_list("h"))).alias("hull"), F.sum("n").alias("n_points"))
+    partial = pts.groupBy("_key", bucket.alias("_b")).agg(F.collect_list("p").alias("ps"), F.count(F.lit(1)).alias("n"))
+    partial = with_hull(partial, "ps", "h")
+    final = partial.groupBy("_key").agg(F.flatten(F.collect_list("h")).alias("ps"), F.sum("n").alias("n_points"))
+    final = with_hull(final, "ps", "hull")
     return final.select(F.col("_key").alias(key), "n_points", "hull")
 
 
