@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder of its own in the work folder and return it read back.
+
+    Cuts the lineage with files that every executor can read, and unlike
+    `checkpoint()` computes the input a single time.
+    """
+    return materialize(df, f"{work_dir(df.sparkSession)}/written/{name}-{uuid.uuid4().hex}")
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the sizes and modification times of every file under `paths`.
 
