@@ -164,7 +164,7 @@ def pick_landmarks(texts: list[set[str]], share: dict[str, float], each: int = 3
         if not counts:
             break
         best = max(counts, key=lambda w: (counts[w] * share[w], w))
-        new = not landmarks or WordMachine(landmarks)._similar(letters([best])).max() < 0.6
+        new = not landmarks or bool(WordMachine(landmarks)._similar(letters([best])).max() < 0.6)
         landmarks += [best] * new
         for text in left:
             text[1] += new and best in text[0]
