@@ -32,34 +32,39 @@ def terms(text: str) -> set[str]:
     return set(text.lower().split())
 
 
+def term_hash(term: str) -> int:
+    """The number that stands for a term, as Spark's xxhash64 gives it: its upper 40 bits."""
+    return xxhash.xxh64_intdigest(term.encode("utf-8", "replace"), 42) >> 24
+
+
 def build_lexicon(docs: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE,
-                  max_share: float = MAX_SHARE) -> list[str]:
-    """The terms that between `min_share` and `max_share` of all documents have, at least one document in any case."""
-    found = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"\s+"))).alias("term"))
+                  max_share: float = MAX_SHARE) -> list[int]:
+    """Hashes of the terms that between `min_share` and `max_share` of all documents have, in order."""
+    terms = F.array_distinct(F.split(F.lower(F.col(text_col)), r"\s+"))
+    found = docs.select(F.explode(F.array_remove(terms, "")).alias("term"))
     total = docs.count()
-    # Hashes keep the shuffle small; the few terms in the band are then looked up by theirs.
-    shares = found.groupBy(F.xxhash64("term").alias("hash")).agg(F.count("*").alias("n"), F.min("term").alias("term"))
-    return [r.term for r in shares.filter(F.col("n").between(min_share * total, max_share * total))
-            .select("term").collect() if r.term]
+    shares = found.groupBy(F.shiftrightunsigned(F.xxhash64("term"), 24).alias("term")).count()
+    return sorted(r.term for r in shares.filter(
+        F.col("count").between(min_share * total, max_share * total)).select("term").collect())
 
 
 class Fingerprinter:
     """Fingerprints texts with a lexicon; the same terms always give the same fingerprint."""
 
-    def __init__(self, lexicon: list[str]):
-        hashes = np.array([xxhash.xxh64_intdigest(term) for term in lexicon], np.uint64)
-        self.hashes = np.sort(hashes)
-        self.places = {lexicon[i]: place for place, i in enumerate(np.argsort(hashes))}
+    def __init__(self, lexicon: list[int]):
+        self.hashes = np.array(lexicon, np.uint64)
+        self.places = {term: place for place, term in enumerate(lexicon)}
         draws = [np.array([xxhash.xxh64_intdigest(h.tobytes(), part) for h in self.hashes], np.uint64)
                  for part in range(1, PARTS + 1)]
-        self.within = np.array([draw >> np.uint64(64 - LARGEST_PART - part % PART_SIZES) == 0 for part, draw in enumerate(draws)])
+        self.within = np.array([draw >> np.uint64(64 - LARGEST_PART - part % PART_SIZES) == 0
+                                for part, draw in enumerate(draws)])
 
     def parts(self, text: str) -> list[str]:
         """The hash of each part in 4 hex digits, `----` for a part that the text has no term of.
 
         A text without any term of the lexicon is known by a hash of all its characters instead.
         """
-        known = sorted(self.places[term] for term in terms(text) & self.places.keys())
+        known = sorted(map(self.places.__getitem__, self.places.keys() & set(map(term_hash, terms(text)))))
         if not known:
             return [f"{xxhash.xxh32_intdigest(text.encode('utf-8', 'replace'), part) & 0xFFFF:04x}"
                     for part in range(PARTS)]
@@ -90,9 +95,10 @@ def with_following(docs: DataFrame, use, schema: str, id_col: str = "doc_id", te
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(rows.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], 10_000)).first()[0] or []))
-    place = sum((F.coalesce(F.col("doc_id") > c, F.lit(False)).cast("int") for c in cuts), F.lit(0)) if len(cuts) < 2 \
-        else F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("doc_id"))), F.lit(0))
+    ranges = 8 * n  # several for each task, so that tasks get about the same
+    cuts = sorted(set(rows.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10_000))
+                      .first()[0] or []))
+    place = F.coalesce(F.size(F.filter(F.lit(cuts), lambda c: c < F.col("doc_id"))), F.lit(0)) if cuts else F.lit(0)
     placed = rows.withColumn("range", place)
     firsts = sorted((r["range"], r.first) for r in placed.groupBy("range").agg(
         F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id"))["doc_id"].alias("first")).collect())
