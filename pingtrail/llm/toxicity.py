@@ -190,8 +190,8 @@ def train_judge(labelled: DataFrame) -> Judge | None:
     words = [{w[:WORD_LETTERS] for c in text.lower().split() if len(w := NOT_LETTERS.sub("", c)) >= LENGTH}
              for text in texts]
     bad, good = (Counter(chain.from_iterable(w for w, t in zip(words, toxic) if t == label)) for label in (True, False))
-    # A word speaks for toxicity if texts with it are far more often toxic than not.
-    share = {w: (n / toxic.sum()) / (n / toxic.sum() + (good[w] + 0.5) / (~toxic).sum()) for w, n in bad.items() if n > 1}
+    # A word speaks for toxicity if texts with it are far more often toxic than not; rare words need more proof.
+    share = {w: (n / toxic.sum()) / (n / toxic.sum() + (good[w] + 2) / (~toxic).sum()) for w, n in bad.items() if n > 1}
     signs = sorted((w for w in share if share[w] > 0.8), key=lambda w: (-bad[w] * share[w], w))[:3000]
     plain = [w for w, _ in sorted(good.items(), key=lambda x: (x[0] not in share, -x[1], x[0]))
              if share.get(w, 0) < 0.6]
