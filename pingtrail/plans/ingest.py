@@ -206,8 +206,11 @@ def split_responses(responses: DataFrame, load_time) -> tuple[DataFrame, DataFra
 
 
 def overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace the event_date partitions present in `df` at `path`, leaving other days."""
-    (df.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the event_date partitions present in `df` at `path`, leaving other days.
+
+    Small days are gathered into one file each, large ones are split over several tasks.
+    """
+    (df.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 
 
@@ -416,6 +419,17 @@ def create_tables(spark: SparkSession, location: str, prefix: str = "transit") -
     return names
 
 
+def load_days(pings: DataFrame, table: str) -> None:
+    """Replace the days present in `pings` in a catalog table, leaving its other days."""
+    conf, setting = pings.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(setting)  # inserts into a table heed the session's setting, not the writer's option
+    conf.set(setting, "dynamic")
+    try:
+        pings.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(setting, before)
+
+
 def create_and_scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the catalog tables, load the data set's dimensions and pings into them, and scan them back.
 
@@ -426,8 +440,7 @@ def create_and_scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = create_tables(spark, output_dir(spark, "catalog", tables_dir))
     t.cities.write.insertInto(names["cities"], overwrite=True)
     t.routes.write.insertInto(names["routes"], overwrite=True)
-    (t.pings.select(*PING_COLUMNS).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(names["pings"], overwrite=True))
+    load_days(t.pings.select(*PING_COLUMNS), names["pings"])
     return spark.sql(
         f"SELECT 'cities' AS table_name, count(*) AS rows FROM {names['cities']} "
         f"UNION ALL SELECT 'routes', count(*) FROM {names['routes']} "

@@ -193,20 +193,22 @@ def write_tracks(tracks: DataFrame, path: str, replace_all: bool = False) -> Non
     By default only the city-days present are replaced; `replace_all` rewrites the table.
     """
     mode = "static" if replace_all else "dynamic"
-    (tracks.repartition("event_date", "city").write.mode("overwrite")
+    (tracks.hint("rebalance", "event_date", "city").write.mode("overwrite")
      .option("partitionOverwriteMode", mode).partitionBy("event_date", "city").parquet(path))
 
 
-def read_tracks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TRACK_COLUMNS)
+def read_tracks(tracks: DataFrame, path: str) -> DataFrame:
+    """The table at `path`, which has the columns of `tracks` even while it is empty."""
+    return tracks.sparkSession.read.schema(tracks.schema).parquet(path).select(*TRACK_COLUMNS)
 
 
 def detect_stop_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The path-detection job: tracks of every city and day, written as the `tracks` table."""
     t = Tables(spark, tables_dir)
     path = output_dir(spark, "tracks", tables_dir)
-    write_tracks(track_snapshot(t), path, replace_all=True)
-    return read_tracks(spark, path)
+    tracks = track_snapshot(t)
+    write_tracks(tracks, path, replace_all=True)
+    return read_tracks(tracks, path)
 
 
 def telemetry_for_city_day(spark: SparkSession, tables_dir: str, day: str = "2024-03-20",
@@ -273,7 +275,7 @@ def refresh_tracks(t: Tables, path: str, since, buffer: float = BUFFER_M) -> Dat
     rows = loc.withColumn("stop_id", best["stop_id"])
     tracks = aggregate_tracks(split_tracks(rows)).select(*TRACK_COLUMNS)
     write_tracks(tracks, path)
-    return read_tracks(t.spark, path).join(stale, ["city", "event_date"], "left_semi")
+    return read_tracks(tracks, path).join(stale, ["city", "event_date"], "left_semi")
 
 
 DEFAULT_REFRESH_SINCE = "2024-03-25 00:00:00"

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Dimension-like inputs are broadcast only when a count proves them this small.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -35,17 +38,19 @@ def build_session(master: str = "local[*]", app: str = "pingtrail", shuffle_part
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and stream state.
 
-    Read from `spark.checkpoint.dir` (or the context's checkpoint directory). Only a
-    local-mode session without one gets a fresh folder of its own, since a local
-    folder is visible to every task there; on a cluster the setting is required.
+    This is `spark.checkpoint.dir` itself, so that a later session with the same
+    setting finds the state of an earlier one; Spark's own checkpoints go to a new
+    folder below it in every session. Only a local-mode session without the setting
+    gets a fresh folder of its own, since a local folder is visible to every task
+    there; on a cluster the setting is required.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if found:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
         return found.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     made = tempfile.mkdtemp(prefix="pingtrail-")
     spark.conf.set("spark.checkpoint.dir", made)
@@ -60,7 +65,9 @@ def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str
     """
     if source is None:
         return os.path.join(work_dir(spark), "tables", name)
-    key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = hashlib.sha1(file_system.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
     return os.path.join(work_dir(spark), "tables", key, name)
 
 
@@ -137,12 +144,16 @@ def derived_table(spark: SparkSession, name: str, source: str, inputs: list[str]
     done = os.path.join(base, "_COMPLETE")
     data = os.path.join(base, "data")
     if not path_exists(spark, done):
-        writer = build().write.mode("overwrite")
+        built = build()
+        writer = built.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data)
-        spark.createDataFrame([(key,)], "fingerprint string").write.mode("overwrite").parquet(done)
-    return spark.read.parquet(data)
+        spark.createDataFrame([(key, built.schema.json())], "fingerprint string, schema string") \
+            .write.mode("overwrite").parquet(done)
+    # An empty partitioned table has no file that could tell its columns.
+    schema = StructType.fromJson(json.loads(spark.read.parquet(done).first()["schema"]))
+    return spark.read.schema(schema).parquet(data)
 
 
 def balanced(df: DataFrame, source: DataFrame) -> DataFrame:

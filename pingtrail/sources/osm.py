@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.schemas import OSM_PAYLOAD
+from pingtrail.sources.telemetry_json import is_json
 
 
 def parsed_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
@@ -19,7 +20,7 @@ def parsed_responses(responses: DataFrame, kind: str | None = None) -> DataFrame
     return df.select(
         "response_id", "city", "kind", "fetched_at",
         F.from_json("payload", OSM_PAYLOAD).alias("doc"),
-        F.try_parse_json("payload").isNotNull().alias("valid"),
+        is_json(F.col("payload")).alias("valid"),
     )
 
 

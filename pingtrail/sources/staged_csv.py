@@ -1,8 +1,8 @@
 """Staged CSV files: reading landed bodies by header, and writing pings as staged files.
 
-Landed files are rows (path, body). Each body is split into lines; the first line
-is the file's header and `from_csv` parses every line into positional text
-fields. A column is then bound by looking its name up in the file's own header,
+Landed files are rows (path, body). Each body is split into records, the first of
+which is the file's header, and every record into text fields; quoted fields may
+hold commas, doubled quotes and line breaks. A column is then bound by looking its name up in the file's own header,
 so files whose columns come in different orders bind correctly without being
 grouped or re-read.
 """
@@ -15,27 +15,29 @@ from pyspark.sql import functions as F
 from pingtrail.functions.text import day_tag
 from pingtrail.sources.telemetry_json import whole_number
 
-# Widest header a staged file may have; later fields are ignored.
-MAX_CSV_FIELDS = 40
-_FIELDS_DDL = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
+# A record ends at a line break outside quotes. The patterns never give characters back, so they take linear time.
+RECORD = r'((?:[^"\n]++|"[^"]*+"|")++)'
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 TELEMETRY_PATH = r"^telemetry_(\d{4}_\d{2}_\d{2})/[^/]+\.csv$"
 SNAPSHOT_PATH = r"^(cities|routes)_(\d{4}_\d{2}_\d{2})\.csv$"
 
 
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELDS_DDL)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_FIELDS)])
+def _fields(record: Column) -> Column:
+    """The record's fields as text: quotes removed, empty fields null."""
+    def plain(value: Column) -> Column:
+        inner = F.replace(F.substring(value, F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
+        return F.when(value.startswith('"') & value.endswith('"') & (F.length(value) > 1), inner).when(value != "", value)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1), plain)
 
 
 def csv_rows(files: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per data line: `keep` columns, the file's `header` and the line's `values` (text arrays)."""
-    body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    lines = files.select(*keep, F.posexplode(F.split(body, r"\r?\n")).alias("ln", "line"))
-    header = lines.filter(F.col("ln") == 0).select(*keep, _fields(F.col("line")).alias("header"))
-    data = lines.filter((F.col("ln") > 0) & (F.length("line") > 0)).select(
-        *keep, "ln", _fields(F.col("line")).alias("values"))
-    return data.join(header, keep)
+    """One row per data record: `keep` columns, the file's `header` and the record's `values` (text arrays)."""
+    body = F.regexp_replace(F.regexp_replace("body", "^\ufeff", ""), "\r\n", "\n")
+    records = files.select(*keep, F.regexp_extract_all(body, F.lit(RECORD), 1).alias("records"))
+    return records.select(*keep, _fields(F.get("records", F.lit(0))).alias("header"), F.posexplode("records").alias("ln", "line")) \
+        .filter(F.col("ln") > 0).select(*keep, "ln", _fields(F.col("line")).alias("values"), "header")
 
 
 def field(name: str) -> Column:

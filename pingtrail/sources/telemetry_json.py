@@ -19,9 +19,10 @@ MAX_UNIQUEID_LENGTH = 8
 
 def whole_number(text: Column, target: str) -> Column:
     """Integer value of a numeric text with zero fraction (`12` or `12.0`); null otherwise or out of range."""
-    d = text.try_cast("double")
-    ok = d.isNotNull() & (d == F.floor(d)) & (F.abs(d) < F.lit(2.0 ** 62))
-    return F.when(ok, d.cast("long").cast("string").try_cast(target))
+    plain = F.regexp_extract(text, r"^\s*([+-]?\d+)(?:\.0*)?\s*$", 1)
+    d = text.try_cast("double")  # for other notations such as 1.2e3, exact up to 2^53
+    ok = d.isNotNull() & (d == F.floor(d)) & (F.abs(d) <= F.lit(2.0 ** 53))
+    return F.when(plain != "", plain.try_cast(target)).when(ok, d.cast("long").cast("string").try_cast(target))
 
 
 def _try(text: Column, target: str) -> Column:
@@ -29,9 +30,14 @@ def _try(text: Column, target: str) -> Column:
 
 
 def is_array_payload(payload: Column) -> Column:
-    """True when the body is a JSON array (an object is not wrapped into one)."""
-    return F.coalesce(F.regexp_like(payload, F.lit(r"^\s*\[")) & F.from_json(payload, RAW_ELEMENT).isNotNull(),
-                      F.lit(False))
+    """True when the whole body is one JSON array (an object is not wrapped into one)."""
+    return F.coalesce(F.regexp_like(payload, F.lit(r"^\s*\[")) & is_json(payload)
+                      & F.from_json(payload, RAW_ELEMENT).isNotNull(), F.lit(False))
+
+
+def is_json(payload: Column) -> Column:
+    """True when the whole body is JSON. Within brackets, text after a valid value is an error instead of ignored."""
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
 
 
 def decode_payloads(responses: DataFrame, keep: list[str]) -> DataFrame:
