@@ -16,8 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail.session import written_once
-
 LEVEL_BITS = 8
 # Node pairs that are expanded at once, and links kept before they are merged; both only bound memory.
 EXPANDED_PAIRS = 2_000_000

@@ -1,7 +1,6 @@
 """Each text operator against a plain computation or held-out labels, on rows made up for the tests."""
 
 import base64
-import hashlib
 import json
 import os
 import random
@@ -11,7 +10,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pingtrail.llm import (bpe, decontamination, fingerprint, hamming, language, personal_data, repeats, secret_scan,
                            sharding, simhash, toxicity)
