@@ -59,3 +59,19 @@ def wkt_linestring(geometry: Column) -> Column:
     """`LINESTRING (lon lat,lon lat,...)` from array<struct<lon, lat>>."""
     verts = F.transform(geometry, lambda p: F.concat_ws(" ", plain_number(p["lon"]), plain_number(p["lat"])))
     return F.concat(F.lit("LINESTRING ("), F.array_join(verts, ","), F.lit(")"))
+
+
+def wkt_points(text: Column) -> Column:
+    """The vertices of a WKT line as array<struct<lon, lat>>; null for text that is no line.
+
+    A vertex may have further numbers after the first two, such as its height.
+    """
+    shape = r"(?is)^\s*linestring\s*(?:zm?|m)?\s*"
+    inner = F.regexp_extract(text, shape + r"\(([^()]*)\)\s*$", 1)
+    numbers = F.transform(F.split(inner, ","), lambda v: F.split(F.regexp_replace(v, r"^\s+|\s+$", ""), r"\s+"))
+    number = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+    whole = F.forall(numbers, lambda v: F.size(v).between(2, 4) & F.forall(v, lambda x: x.rlike(number)))
+    points = F.transform(numbers, lambda v: F.struct(F.get(v, F.lit(0)).try_cast("double").alias("lon"),
+                                                     F.get(v, F.lit(1)).try_cast("double").alias("lat")))
+    none = F.array().cast("array<struct<lon:double,lat:double>>")
+    return F.when(text.rlike(shape + r"empty\s*$"), none).when(whole, points)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtrail.functions.geo import zone_from_mean_lon
-from pingtrail.functions.text import wkt_linestring
+from pingtrail.functions.text import wkt_linestring, wkt_points
 from pingtrail.operators.dimensions import city_ids
 from pingtrail.operators.hull import clip_lines, convex_hulls
 from pingtrail.session import output_dir
@@ -139,6 +139,11 @@ def roads_to_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roads.select("city", "id", "part", wkt_linestring(F.col("geometry")).alias("wkt"))
 
 
+def roads_from_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road parts read back from their WKT text as lists of coordinates."""
+    return roads_to_wkt(spark, tables_dir).select("city", "id", "part", wkt_points(F.col("wkt")).alias("geometry"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) ---------------------
 
 _ELEMENT_JSON_SCHEMA = ('[{"type":"VARCHAR","id":"BIGINT","lat":"DOUBLE","lon":"DOUBLE",'
