@@ -61,14 +61,20 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     no class its name.
     """
     prints = written_once(fingerprints(docs, width, id_col, text_col), "fingerprints")
-    codes = prints.groupBy("code").agg(F.min("doc_id").alias("first"))
+    codes = prints.groupBy("code").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows"))
     links = written_once(near_links(codes.select("code"), max_bits), "links")
     linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
-    classes = connected_components(linked, links, []).withColumnRenamed("id", "code").join(codes, "code")
+    classes = connected_components(linked, links, []).withColumnRenamed("id", "code").join(
+        codes.select("code", "first"), "code")
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     named = classes.join(names, "component").select("code", "component_id")
-    named = codes.join(named, "code", "left").select("code", F.coalesce("component_id", "first").alias("component_id"))
-    return prints.join(named, "code").select("doc_id", "code", "component_id")
+    named = written_once(codes.join(named, "code", "left").select(
+        "code", F.coalesce("component_id", "first").alias("component_id"), "rows"), "classes")
+    # Fewer than a thousand codes can each hold over a thousandth of all rows. Their rows stay where they are.
+    common = F.col("rows") * 1000 > prints.count()
+    copies = F.broadcast(named.filter(common))
+    others = prints.join(copies, "code", "left_anti").join(named.filter(~common), "code")
+    return prints.join(copies, "code").unionByName(others).select("doc_id", "code", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
