@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows handed to a Python function at once. Texts differ in length by orders of
@@ -48,6 +48,23 @@ def id_type(df: DataFrame) -> str:
     return df.schema["doc_id"].dataType.simpleString()
 
 
+def thinned(rows: DataFrame, label_col: str, n: int, id_col: str = "doc_id") -> DataFrame:
+    """The rows of each label with the lowest `id_hash`: at least `n` as good as surely, and hardly over twice as many.
+
+    Labels are counted first. Ranking what is left thus takes a task the same
+    time and memory however many rows there are. Rows without a label are left out.
+    """
+    counts = rows.groupBy(F.col(label_col).alias("counted_label")).agg(F.count(F.lit(1)).alias("label_rows"))
+    share = id_hash(id_col) / 2.0 ** 64 + 0.5
+    return rows.join(F.broadcast(counts), (F.col(label_col) == F.col("counted_label"))
+                     & (share * F.col("label_rows") <= 2 * n + 100)).drop("counted_label", "label_rows")
+
+
+def id_hash(id_col: str = "doc_id") -> Column:
+    """Even over all 64-bit numbers, whatever the ids."""
+    return F.xxhash64(F.col(id_col))
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write one small file through Hadoop's file system, so that `path` may be on any shared store."""
     sc = spark.sparkContext

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingtrail.llm.common import Numbered, id_type, map_slices, read_documents
+from pingtrail.llm.common import Numbered, id_hash, id_type, map_slices, read_documents, thinned
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -136,9 +136,10 @@ def train_network(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars:
     id first, and `chars` characters from a hashed place of each. Without any
     labelled row there is no network: None.
     """
-    key = F.xxhash64("doc_id", "text")
+    key = id_hash()
     place = F.pmod(key, F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1
-    sample = (labelled.filter("text is not null and lang is not null")
+    rows = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
+    sample = (thinned(rows, "lang", documents)
               .select("lang", key.alias("key"), F.substring("text", place, F.lit(chars)).alias("text"))
               .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
               .filter(F.col("n") <= documents).orderBy("lang", "n").collect())
