@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingtrail.llm.common import Numbered, id_and_text, id_type, map_slices, read_documents
+from pingtrail.llm.common import Numbered, id_and_text, id_hash, id_type, map_slices, read_documents, thinned
 from pingtrail.llm.language import held_out, sigmoid
 
 LENGTH, DECAY = 3, np.float32(0.6)
@@ -30,6 +30,8 @@ WORST_WORDS = 5
 # The sample that is learned from: documents of each label, and characters of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 10_000
 REMEMBERED_WORDS = 800_000
+# Stands for the padding of one word, so that it never equals that of another.
+NO_LETTER = np.uint32(0xFFFF_FFFF)
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -45,19 +47,20 @@ def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     `b` holds (1, words, letters) for all pairs, or (words of a, 1, letters) for pairs side by side.
     """
     n = b.shape[2]
-    reach = np.triu(DECAY ** np.maximum(np.arange(n)[None, :] - np.arange(n)[:, None], 0).astype(np.float32))
+    gap = np.arange(n)[None, :] - np.arange(n)[:, None] - 1
+    further = np.where(gap < 0, 0, DECAY ** np.maximum(gap, 0)).astype(np.float32)
     shape = (len(a), b.shape[1], n)
-    # prefix[i] holds the weight of subsequences of i letters so far, by where they end in b at the latest.
+    b = np.where(b > 0, b, NO_LETTER)
+    # prefix[i] holds the weight of subsequences of i letters so far, by the place in b that follows them.
     prefix = [np.ones(shape, np.float32)] + [np.zeros(shape, np.float32) for _ in range(LENGTH - 1)]
-    total = np.zeros(shape[:2], np.float32)
+    total = np.zeros(shape, np.float32)
     for x in a.T:
-        same = ((b == x[:, None, None]) & (x[:, None, None] > 0)) * (DECAY * DECAY)
-        total += (same * prefix[-1]).sum(axis=2)
+        same = (b == x[:, None, None]) * (DECAY * DECAY)
+        total += same * prefix[-1]
         for i in range(LENGTH - 1, 0, -1):
-            ended = (same * prefix[i - 1]) @ reach
             prefix[i] *= DECAY
-            prefix[i][:, :, 1:] += ended[:, :, :-1]
-    return total
+            prefix[i] += ((same * prefix[i - 1]).reshape(-1, n) @ further).reshape(shape)
+    return total.sum(axis=2)
 
 
 class WordMachine:
@@ -81,7 +84,7 @@ class WordMachine:
     def features(self, words: list[str]) -> np.ndarray:
         order = np.argsort([*map(len, words)], kind="stable")
         out = np.zeros((len(words), self.map.shape[1]), np.float32)
-        for part in np.array_split(order, len(words) // 1024 + 1):
+        for part in np.array_split(order, len(words) // 128 + 1):
             if len(part):
                 out[part] = self._similar(letters([words[i] for i in part])) @ self.map
         return out
@@ -172,16 +175,18 @@ def pick_landmarks(texts: list[set[str]], share: dict[str, float], each: int = 3
     return landmarks
 
 
-def train_judge(labelled: DataFrame) -> Judge | None:
-    """Learn from (text, toxic) rows; those without text or label are left out.
+def train_judge(docs: DataFrame, labels: DataFrame) -> Judge | None:
+    """Learn from the texts of `docs` that `labels`, rows (doc_id, toxic), mark; null texts and labels are left out.
 
-    The sample is at most `SAMPLE_DOCUMENTS` rows of each label, lowest hash
-    first, and the first `SAMPLE_CHARS` characters of each. If a label is missing
+    The sample is at most `SAMPLE_DOCUMENTS` rows of each label, lowest hash of
+    the id first, and the first `SAMPLE_CHARS` characters of each. It is drawn from
+    the labels, so that texts outside it are never moved. If a label is missing
     altogether there is nothing to learn: None.
     """
-    rows = labelled.filter("text is not null and toxic is not null").select(
-        F.substring("text", 1, SAMPLE_CHARS).alias("text"), (F.col("toxic") == 1).alias("toxic"),
-        F.xxhash64("text").alias("key"))
+    marked = thinned(labels.filter("toxic is not null").select("doc_id", F.expr("toxic = 1 AS toxic")), "toxic",
+                     SAMPLE_DOCUMENTS)
+    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(marked), "doc_id").select(
+        F.substring("text", 1, SAMPLE_CHARS).alias("text"), "toxic", id_hash().alias("key"))
     sample = rows.withColumn("n", F.row_number().over(Window.partitionBy("toxic").orderBy("key", "text"))) \
         .filter(F.col("n") <= SAMPLE_DOCUMENTS).orderBy("toxic", "n").collect()
     texts, toxic = [row.text for row in sample], np.array([row.toxic for row in sample], bool)
@@ -220,7 +225,12 @@ def score_toxicity(docs: DataFrame, judge: Judge | None, id_col: str = "doc_id",
     if judge is None:
         return texts.select("doc_id", F.lit(0.0).alias("score"))
 
+    # A worker keeps what is broadcast, and with it the words it has seen, from one task to the next.
+    shared = docs.sparkSession.sparkContext.broadcast(judge)
+
     def start():
+        judge = shared.value
+
         def score(batch: pa.RecordBatch) -> dict:
             texts = [(text or b"").decode("utf-8", "replace") for text in batch["text"].to_pylist()]
             return {"doc_id": batch["doc_id"], "score": judge.score(texts)}
@@ -235,6 +245,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     held = held_out("doc_id", folds=5, fold=0)
-    judge = train_judge(docs.filter(~held).join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic"))
+    judge = train_judge(docs, labels.filter(~held))
     return score_toxicity(docs, judge).select("doc_id", held.alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -228,9 +228,9 @@ def test_toxic_words_with_gaps_and_inserted_letters(spark, docs, texts):
         text, toxic = words(rng, 30), i % 3 == 0
         rows.append((i, text + (f" {rng.choice(['grobnik', 'GROBNIK!', 'gro.bnik'])} " if toxic else " ") + words(rng, 9), int(toxic)))
     made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    judge = toxicity.train_judge(made.filter("doc_id < 200"))
+    judge = toxicity.train_judge(made, made.filter("doc_id < 200"))
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(made.filter("doc_id >= 200"), judge).collect()}
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[200:])
     assert judge.score(["you groxbnik"])[0] > judge.score(["you table"])[0]
     assert toxicity.score_toxicity(docs, judge).count() == len(texts)
-    assert toxicity.train_judge(made.limit(0)) is None
+    assert toxicity.train_judge(made, made.limit(0)) is None
