@@ -1,11 +1,11 @@
 """Personal data in texts: identifiers with a known form, and others found by the contexts they stand in.
 
 E-mail and IP addresses, card and phone numbers have patterns. They are also
-the seeds of a bootstrap: the words around them become lexical patterns, a
-pattern counts as much as the share of known identifiers among the strings it
-surrounds, and strings that stand in trusted patterns become known in turn. The
-scores are joins and sums over the graph of patterns and strings, repeated a
-few rounds. Everything is DataFrame expressions.
+the seeds of a bootstrap: the words around them become lexical patterns, and a
+pattern is trusted if it surrounds many known identifiers and hardly any
+ordinary words. Whatever else stands in trusted patterns becomes known in turn,
+until nothing new is found. Words are ordinary if they mostly stand elsewhere.
+Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtrail.llm.common import read_documents
-from pingtrail.session import written_once
+from pingtrail.session import broadcast_if_small, written_once
 
 # Stands for a match's borders while a text is cut up; no pattern below matches it.
 MARK, OTHER_MARK = "\u0001", "\u0002"
@@ -27,8 +27,10 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# A string that may be an identifier: a run without white space and with five digits or more.
-IDENTIFIER = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){5})\S++"
+# A space within an identifier that is written in groups.
+GROUP_SPACE = r"(?<=[0-9)-]) (?=[0-9(-])"
+# What does not belong to a word at its ends.
+AROUND = " \t\n\u000b\f\r.,;:!?()[]{}<>\"'`*"
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
@@ -47,9 +49,11 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 }
 CONTEXT = "context"  # the kind of identifiers that only their contexts give away
 
-ROUNDS = 3
+# Known strings among the known and the ordinary ones that a trusted pattern surrounds: their share and number.
 MIN_SCORE = 0.9
 MIN_KNOWN = 3
+# A word is ordinary if a smaller share of its places than this is within one of the patterns in question.
+MIN_INSIDE = 0.25
 
 
 def matches(text: Column, needs: str, pattern: str) -> Column:
@@ -74,34 +78,92 @@ def _of_kind(text: Column, place: int, kind: str) -> Column:
         m.value.alias("value")))
 
 
-def _contexts(text: Column, span: Column) -> Column:
-    """The lexical patterns a span stands in: the two words before it, and the words on both sides."""
-    reach = 60
-    before = F.lower(F.substring(text, F.greatest(span.start - reach, F.lit(0)) + 1, F.least(span.start, F.lit(reach))))
-    after = F.lower(F.substring(text, span.end + 1, F.lit(reach)))
-    last, first = F.regexp_extract(before, r"(\S+)\s*$", 1), F.regexp_extract(after, r"^\s*(\S+)", 1)
-    two = F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)
-    return F.filter(F.array(F.when(two != "", F.concat(two, F.lit(" _"))),
-                            F.when((last != "") & (first != ""), F.concat(last, F.lit(" _ "), first))),
-                    lambda pattern: pattern.isNotNull())
+def _has_known_form(word: Column) -> Column:
+    """Whether an identifier of a known form is in a word."""
+    value = F.translate(word, OTHER_MARK, " ")
+    return value.rlike("[@0-9]") & (F.size(F.concat(*(_of_kind(value, 0, kind) for kind in KINDS))) > 0)
 
 
-def _trusted(stands: DataFrame) -> DataFrame:
-    """(value): strings outside the known forms that trusted patterns surround, after a few rounds of scoring.
+def _words(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, at, word, value, patterns): every word of every text in lower case, and its patterns.
 
-    `stands` has a row (pattern, value, seed) for each pattern a string stands in. A
-    pattern's score is the mean score of its strings, a string's that of its best pattern.
+    An identifier in groups of digits is one word. `value` and `patterns` are
+    hashes; the patterns are the two words before, and the words on both sides.
     """
-    graph = written_once(stands.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "patterns")
-    found = graph.select("value").limit(0).withColumn("score", F.lit(0.0))
-    for _ in range(ROUNDS):
-        score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))
-        patterns = graph.join(found, "value", "left").groupBy("pattern") \
-            .agg(F.avg(score).alias("score"), F.count_if(score > 0).alias("known")) \
-            .filter((F.col("score") >= MIN_SCORE) & (F.col("known") >= MIN_KNOWN))
-        found = written_once(graph.filter("not seed").join(patterns, "pattern").groupBy("value")
-                             .agg(F.max("score").alias("score")), "found")
-    return found.select("value")
+    none = F.array(F.lit(""))
+
+    def pattern(kind: int, a: str, b: str) -> Column:
+        return F.when((F.col(a) != "") & (F.col(b) != ""), F.xxhash64(F.lit(kind), a, b))
+
+    # Each word takes its neighbours along, so that no row holds the whole text.
+    words = texts.select("doc_id", "text_hash", F.split(F.regexp_replace(
+        F.lower("text"), GROUP_SPACE, OTHER_MARK), r"\s+").alias("words")) \
+        .select("doc_id", "text_hash", "words", F.concat(none, "words").alias("before"),
+                F.concat(none, none, "words").alias("second"), F.slice("words", 2, F.size("words")).alias("after")) \
+        .select("doc_id", "text_hash", F.posexplode(F.arrays_zip("words", "before", "second", "after")).alias("at", "w"))
+    trimmed = (F.btrim(F.col("w")[name], F.lit(AROUND)).alias(alias) for name, alias in
+               (("words", "word"), ("before", "before"), ("second", "second"), ("after", "after")))
+    return words.select("doc_id", "text_hash", "at", *trimmed).filter("word != ''").select(
+        "doc_id", "text_hash", "at", "word", F.xxhash64("word").alias("value"),
+        F.array(pattern(0, "second", "before"), pattern(1, "before", "after")).alias("patterns"))
+
+
+def _spans_at(text: Column, places: Column) -> Column:
+    """The spans of the words of a text at the given places, counted as `_words` does."""
+    parts = F.split(F.regexp_replace(text, GROUP_SPACE, OTHER_MARK), r"(?<=\s)(?=\S)")
+
+    def span(parts: Column, at: Column) -> Column:
+        part = F.get(parts, at)
+        start = F.length(F.array_join(F.slice(parts, 1, at), "")) + F.length(part) - F.length(F.ltrim(part, F.lit(AROUND)))
+        return F.struct(start.alias("start"), F.lit(len(KINDS)).alias("place"),
+                        (start + F.length(F.btrim(part, F.lit(AROUND)))).alias("end"), F.lit(CONTEXT).alias("kind"))
+
+    # The array of one binds the parts, which are thus cut once and not for each place.
+    return F.transform(F.array(parts), lambda cut: F.transform(places, lambda at: span(cut, at)))[0]
+
+
+def _bootstrap(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, at): all places of strings without a known form that trusted patterns surround."""
+    words = _words(texts)
+    seeds = words.filter(F.col("word").rlike("[@0-9]")).filter(_has_known_form(F.col("word")))
+    stands = written_once(seeds.select(F.explode("patterns").alias("pattern"), "value").filter("pattern is not null")
+                          .distinct(), "stands")
+    tried, found, places = stands.select("pattern").limit(0), stands.select("value").limit(0), None
+    while True:
+        # Patterns in question are those around enough known strings.
+        patterns = written_once(stands.groupBy("pattern").agg(F.count_distinct("value").alias("n"))
+                                .filter(F.col("n") >= MIN_KNOWN).select("pattern").join(tried, "pattern", "left_anti"),
+                                "patterns")
+        if patterns.isEmpty():
+            break
+        tried = tried.unionByName(patterns)
+        inside = written_once(
+            words.select("value", "word", F.explode("patterns").alias("pattern"))
+            .join(broadcast_if_small(patterns), "pattern").groupBy("pattern", "value")
+            .agg(F.count(F.lit(1)).alias("inside"), F.min("word").alias("word"))
+            .join(found.withColumn("found", F.lit(True)), "value", "left")
+            .select("pattern", "value", "inside", (F.col("found").isNotNull() | _has_known_form(F.col("word"))).alias("known")),
+            "inside")
+        unseen = inside.filter("not known").groupBy("value").agg(F.max("inside").alias("inside"))
+        everywhere = words.select("value").join(broadcast_if_small(unseen.select("value")), "value").groupBy("value").count()
+        ordinary = written_once(unseen.join(everywhere, "value").select(
+            "value", (F.col("inside") < MIN_INSIDE * F.col("count")).alias("ordinary")), "ordinary")
+        judged = inside.join(ordinary, "value", "left")
+        known, others = F.count_if("known"), F.count_if("ordinary")
+        trusted = judged.groupBy("pattern").agg(known.alias("known"), others.alias("others")) \
+            .filter(F.col("known") >= MIN_SCORE * (F.col("known") + F.col("others"))).select("pattern")
+        new = written_once(judged.filter("not ordinary").join(trusted, "pattern", "left_semi").select("value").distinct(),
+                           "new")
+        if new.isEmpty():
+            break
+        found = found.unionByName(new)
+        here = written_once(words.join(broadcast_if_small(new), "value").select(
+            "doc_id", "text_hash", "at", "value", "patterns"), "places")
+        places = here if places is None else places.unionByName(here)
+        stands = stands.unionByName(here.select(F.explode("patterns").alias("pattern"), "value")
+                                    .filter("pattern is not null").distinct())
+    places = words.select("doc_id", "text_hash", "at").limit(0) if places is None else places
+    return places.select("doc_id", "text_hash", "at")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,31 +176,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), MARK, OTHER_MARK)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), text.alias("text"))
-    spans = texts.withColumn("spans", F.array_sort(F.concat(
-        *(_of_kind(F.col("text"), place, kind) for place, kind in enumerate(KINDS))))) \
-        .withColumn("others", matches(F.col("text"), "[0-9]", IDENTIFIER))
-    free = F.filter("others", lambda m: ~F.exists("spans", lambda s: (s.start < m.end) & (m.start < s.end)))
-    seeds = F.transform("spans", lambda s: F.struct(s.value.alias("value"), _contexts(F.col("text"), s).alias("patterns")))
-    others = F.transform("others", lambda m: F.struct(
-        m.start.alias("start"), m.end.alias("end"), m.value.alias("value"),
-        _contexts(F.col("text"), m).alias("patterns")))
-    spans = written_once(spans.withColumn("others", free).select(
-        "doc_id", "text_hash", "spans", seeds.alias("seeds"), others.alias("others")), "spans")
-
-    def stands(column: str, seed: bool) -> DataFrame:
-        return spans.select(F.explode(column).alias("s")).select(
-            F.explode("s.patterns").alias("pattern"), "s.value", F.lit(seed).alias("seed"))
-
-    trusted = _trusted(stands("seeds", True).unionByName(stands("others", False)))
-    added = spans.select("doc_id", "text_hash", F.explode("others").alias("s")) \
-        .select("doc_id", "text_hash", "s.start", "s.end", "s.value").distinct().join(trusted, "value", "left_semi") \
-        .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
-            "start", F.lit(len(KINDS)).alias("place"), "end", F.lit(CONTEXT).alias("kind"))).alias("added"))
-    known = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.place.alias("place"), s.end.alias("end"),
-                                                    s.kind.alias("kind")))
+    spans = written_once(texts.select("doc_id", "text_hash", F.transform(F.array_sort(F.concat(
+        *(_of_kind(F.col("text"), place, kind) for place, kind in enumerate(KINDS)))), lambda s: F.struct(
+            s.start.alias("start"), s.place.alias("place"), s.end.alias("end"), s.kind.alias("kind"))).alias("spans")),
+        "spans")
+    places = written_once(_bootstrap(texts).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("places")), "places")
+    added = texts.alias("t").join(places.alias("p"), F.expr("t.doc_id <=> p.doc_id and t.text_hash = p.text_hash")) \
+        .groupBy("t.doc_id", "t.text_hash").agg(F.first(_spans_at(F.col("text"), F.col("places"))).alias("added"))
+    free = F.filter("added", lambda m: ~F.exists("spans", lambda s: (s.start < m.end) & (m.start < s.end)))
     return spans.alias("s").join(added.alias("a"), F.expr("s.doc_id <=> a.doc_id and s.text_hash = a.text_hash"), "left") \
-        .select("s.doc_id", "s.text_hash", F.when(F.col("added").isNull(), known).otherwise(
-            F.array_sort(F.concat(known, "added"))).alias("spans"))
+        .select("s.doc_id", "s.text_hash", F.when(F.col("added").isNull(), F.col("spans")).otherwise(
+            F.array_sort(F.concat("spans", free))).alias("spans"))
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

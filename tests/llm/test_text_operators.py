@@ -162,7 +162,7 @@ def test_personal_data_forms_and_contexts(spark, docs, nothing, texts):
         expected = sorted((m.start(), k, m.end()) for k, (kind, p) in enumerate(patterns) for m in re.finditer(p, text)
                           if valid(kind, m[0]))
         assert [(s.start, s.place, s.end) for s in rows[i] if s.kind != "context"] == expected, text
-    assert [s.kind for s in rows[912]] == []  # 3 of 4 strings known: below the trusted share
+    assert [(s.start, s.end, s.kind) for s in rows[912]] == [(15, 23, "context")]
     clean = personal_data.redact(spark.createDataFrame([(1, "mail a@b.cc or 1.2.3.4!", "x"), (2, None, "y")],
                                                        "doc_id long, text string, spans string"))
     assert {tuple(r) for r in clean.collect()} == {(1, "mail [EMAIL] or [IP]!", "x"), (2, None, "y")}
@@ -170,6 +170,19 @@ def test_personal_data_forms_and_contexts(spark, docs, nothing, texts):
     assert personal_data.redact(nothing).count() == 0
 
 
+def test_unseen_identifiers_are_found_by_context(spark):
+    # Made-up identifiers: in groups, without any digit, and one that only a context learned from others gives away.
+    mails = ["a@b.cc", "d@e.ff", "g@h.ii"]
+    unseen = ["7712 3345 9081", "QX-55512", "qzorvex", "K-1", "K-2"]
+    made = [f"write to agent {x} today" for x in mails + unseen]
+    made += [f"the badge reads {x}, they said" for x in ["QX-55512", "K-1", "K-2", "zz9"]]
+    made += [f"we saw that {x} again" for x in mails + ["them", "rain", "snow"]]
+    made += [f"{x} came and {x} went, and {x} stayed; so {x} did" for x in ["them", "rain", "snow"]]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    found = [made[r.doc_id][s.start:s.end] for r in rows.collect() for s in r.spans if s.kind == "context"]
+    assert Counter(found) == Counter(unseen + ["QX-55512", "K-1", "K-2", "zz9"])
+
+
 def test_repeated_passages(docs, nothing, texts):
     seen, expected = {}, Counter()
     for i, text in sorted(texts, key=lambda row: (row[0] is None, row[0])):
