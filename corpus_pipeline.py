@@ -21,9 +21,13 @@ MIN_LANGUAGE_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that look like none of the languages of the corpus."""
-    found = language.identify_languages(docs, language.train_network(docs.filter(~language.held_out())))
-    rejected = found.filter((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    # Ids can be missing or repeated, so a document is known by its id and its text.
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+    found = language.identify_languages(keyed, language.train_network(docs.filter(~language.held_out())), id_col="key")
+    rejected = found.filter((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)) \
+        .select("doc_id.*")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"])
+                     & (F.xxhash64(docs["text"]) == rejected["text_hash"]), "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

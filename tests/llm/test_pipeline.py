@@ -15,3 +15,12 @@ def test_stages_keep_clean_documents(spark, sf0001):
         docs = after
     tokens = corpus_pipeline.tokens(spark, docs, sf0001).collect()
     assert {r.doc_id: r.decoded for r in tokens} == {r.doc_id: r.text for r in docs.collect()}
+
+
+def test_clean_documents_stay_beside_rejected_ones_with_the_same_id(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    clean = docs.filter("length(text) > 500").orderBy("doc_id").first().asDict()
+    # Made-up rows: a clean text and one without letters, both without an id, and both with the same one.
+    made = [{**clean, "doc_id": i, "text": text} for i in (None, -1) for text in (clean["text"], "12 34")]
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(spark.createDataFrame(made, docs.schema)), sf0001)
+    assert [r.text for r in kept.filter("doc_id is null or doc_id = -1").collect()] == [clean["text"]] * 2
