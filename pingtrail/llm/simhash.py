@@ -40,25 +40,26 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """(doc_id, code): the SimHash of every whole text as a signed 64-bit number; a null text counts as empty."""
-    texts = id_and_text(docs, id_col, text_col)
+    """(doc_id, text_hash, code): the SimHash of every whole text as a signed 64-bit number; null texts count as empty."""
+    texts = id_and_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
 
     def hashed(batch: pa.RecordBatch) -> dict:
         codes = np.array([fingerprint(text or b"", width) for text in batch["text"].to_pylist()], np.uint64)
-        return {"doc_id": batch["doc_id"], "code": codes.view(np.int64)}
+        return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "code": codes.view(np.int64)}
 
-    return map_slices(texts, lambda: hashed, f"doc_id {id_type(texts)}, code long")
+    return map_slices(texts, lambda: hashed, f"doc_id {id_type(texts)}, text_hash long, code long")
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """(doc_id, code, component_id) for every row of `docs`.
+    """(doc_id, text_hash, code, component, component_id) for every row of `docs`.
 
     Documents are linked if their fingerprints differ in at most `max_bits`
     bits; `component_id` is the smallest doc_id that links reach, itself
     included. Copies share a fingerprint, so a group of copies of any size is
     one entry of the index. Rows without an id are linked like others, but give
-    no class its name.
+    no class its name. `component` is one of the class's codes, and tells classes
+    apart even if ids are missing or repeated.
     """
     prints = written_once(fingerprints(docs, width, id_col, text_col), "fingerprints")
     codes = prints.groupBy("code").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows"))
@@ -67,28 +68,33 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     classes = connected_components(linked, links, []).withColumnRenamed("id", "code").join(
         codes.select("code", "first"), "code")
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = classes.join(names, "component").select("code", "component_id")
+    named = classes.join(names, "component").select("code", "component", "component_id")
     named = written_once(codes.join(named, "code", "left").select(
-        "code", F.coalesce("component_id", "first").alias("component_id"), "rows"), "classes")
+        "code", F.coalesce("component", "code").alias("component"), F.coalesce("component_id", "first").alias("component_id"),
+        "rows"), "classes")
     # Fewer than a thousand codes can each hold over a thousandth of all rows. Their rows stay where they are.
     common = F.col("rows") * 1000 > prints.count()
     copies = F.broadcast(named.filter(common))
     others = prints.join(copies, "code", "left_anti").join(named.filter(~common), "code")
-    return prints.join(copies, "code").unionByName(others).select("doc_id", "code", "component_id")
+    return prints.join(copies, "code").unionByName(others).select("doc_id", "text_hash", "code", "component", "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of `docs` that give their class its name; of rows that repeat such an id, one stays.
+def keep_one_of_each(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of `docs` for each class: that with the smallest id, and among equal ids with the smallest text hash.
 
-    A class whose rows all lack an id has no name, and all its rows stay.
+    Rows without an id come last. Of rows that repeat both id and text, one stays.
     """
-    named = classes.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count()
-    once, repeated = named.filter("count = 1 or doc_id is null"), named.filter("count > 1 and doc_id is not null")
-    kept = docs.join(once, docs[id_col].eqNullSafe(once["doc_id"]), "left_semi")
-    if repeated.isEmpty():
-        return kept
-    again = docs.join(repeated, docs[id_col] == repeated["doc_id"], "left_semi")
-    return kept.unionByName(again.dropDuplicates([id_col]))
+    rows = classes.groupBy("component", "doc_id", "text_hash").count()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "count")).alias("first")
+    chosen = written_once(rows.groupBy("component").agg(first).select("first.*"), "chosen")
+
+    def among(keys: DataFrame) -> DataFrame:
+        return docs.join(keys, docs[id_col].eqNullSafe(keys["doc_id"])
+                         & (F.xxhash64(docs[text_col]) == keys["text_hash"]), "left_semi")
+
+    repeated = chosen.filter("count > 1")
+    kept = among(chosen.filter("count = 1"))
+    return kept if repeated.isEmpty() else kept.unionByName(among(repeated).dropDuplicates([id_col, text_col]))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,6 +127,15 @@ def test_near_duplicate_classes(docs, nothing, texts):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_of_each_class_stays_whatever_the_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d = (words(rng, 300) for _ in range(4))
+    rows = [(1, a), (1, b), (2, b), (None, c), (None, c), (None, c + "  "), (3, d), (None, d), (3, d)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(made, simhash.near_duplicates(made)).collect()]
+    assert Counter((i, text.strip()) for i, text in kept) == {(1, a): 1, (1, b): 1, (None, c): 1, (3, d): 1}
+
+
 def test_benchmark_items_are_found(spark, docs, nothing, texts):
     item = " ".join(texts[0][1].split()[40:80])
     edited = " ".join(["new", *item.split()[1:]]).upper()
