@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,13 @@ ASSIGN = re.compile(rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 
-# Encoded keys, possibly wrapped into lines. A DER sequence starts with the byte 0x30: "M" in base64.
-DER_BASE64 = re.compile(rb"(?<![A-Za-z0-9+/])M[A-P][A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Encoded keys, possibly wrapped into lines, whose breaks may be written out as in JSON. A DER sequence starts with the
+# byte 0x30: "M" in base64.
+BREAK = re.compile(rb"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
+BASE64_LINES = re.compile(rb"[A-Za-z0-9+/]++(?:(?:\r?\n|(?:\\+r)?\\+n)[ \t]*+[A-Za-z0-9+/]++)*+")
+DER_BASE64 = re.compile(rb"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\[nr]M))[A-P][A-Za-z0-9+/]{30}")
 DER_HEX = re.compile(rb"(?<![0-9A-Fa-f])30[0-8][0-9A-Fa-f](?:[0-9A-Fa-f]{2}){15,}")
-OPENSSH = re.compile(rb"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+OPENSSH = re.compile(rb"b3BlbnNzaC1rZXktdjE")
 JWT = re.compile(rb"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
@@ -74,29 +78,69 @@ def is_der_key(data: bytes) -> bool:
     if tags[0] == 0x02 and len(tags) >= 2 and set(tags) <= {0x02, 0x04, 0x30, 0xA0, 0xA1}:
         inner = [_der_items(content) for tag, content in items if tag in (0x30, 0xA0, 0xA1)]
         return all(inner) and (0x04 in tags or tags.count(0x02) >= 2)
-    if tags == [0x30, 0x03]:
+    if tags in ([0x30, 0x03], [0x30, 0x04]):
         algorithm = _der_items(items[0][1])
-        return bool(algorithm) and algorithm[0][0] == 0x06
+        # An encrypted key's algorithm has parameters in a sequence; that of a mere digest has none.
+        return bool(algorithm) and algorithm[0][0] == 0x06 and (
+            tags[1] == 0x03 or [tag for tag, _ in algorithm] == [0x06, 0x30])
     return False
 
 
-def is_openssh_key(data: bytes) -> bool:
-    """The magic, three length-prefixed strings, a count of keys, and that many public keys and a private part."""
+def is_der_start(data: bytes) -> bool:
+    """Whether the first item within the outer sequence is a number or a sequence, as in all keys."""
+    width = data[1] & 0x7F if data[1] >= 0x80 else 0
+    return width <= 4 and data[2 + width] in (0x02, 0x30)
+
+
+def der_key_size(data: bytes) -> int:
+    """How many of the first bytes are a key, by the length that the outer sequence states; 0 if they are none."""
+    width = data[1] & 0x7F if data[1] >= 0x80 else 0
+    size = 2 + width + (int.from_bytes(data[2:2 + width]) if width else data[1])
+    return size if size <= len(data) and is_der_key(data[:size]) else 0
+
+
+def openssh_key_size(data: bytes) -> int:
+    """How many of the first bytes are a key: the magic, three strings, a count, so many public keys and a private part."""
     if not data.startswith(OPENSSH_MAGIC):
-        return False
+        return 0
     at, left = len(OPENSSH_MAGIC), 3
     while left:
         if at + 4 > len(data):
-            return False
+            return 0
         at += 4 + int.from_bytes(data[at:at + 4])
         left -= 1
     keys = int.from_bytes(data[at:at + 4])
     at += 4
     for _ in range(min(keys, 1000) + 1):
         if at + 4 > len(data):
-            return False
+            return 0
         at += 4 + int.from_bytes(data[at:at + 4])
-    return keys >= 1 and at == len(data)
+    return at if keys >= 1 and at <= len(data) else 0
+
+
+def encoded_keys(text: bytes, begin: re.Pattern, key_size: Callable[[bytes], int]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the base64 keys that begin as given; each ends where its own structure does."""
+    last = 0
+    for found in begin.finditer(text):
+        start = found.start()
+        # Most data is ruled out by its first bytes, before long lines are decoded.
+        if start < last or begin is DER_BASE64 and not is_der_start(_base64(found[0])):
+            continue
+        lines = BASE64_LINES.match(text, start)[0]
+        chars = BREAK.sub(b"", lines)
+        size = key_size(_base64(chars[:len(chars) - (len(chars) % 4 == 1)]))
+        if not size:
+            continue
+        left, at = -(-size * 4 // 3), 0
+        padding = -left % 4
+        for line_break in BREAK.finditer(lines):
+            if left <= line_break.start() - at:
+                break
+            left, at = left - (line_break.start() - at), line_break.end()
+        last = start + at + left
+        while padding and text[last:last + 1] == b"=":
+            last, padding = last + 1, padding - 1
+        yield start, last
 
 
 def is_signed_token(data: bytes) -> bool:
@@ -109,9 +153,7 @@ def is_signed_token(data: bytes) -> bool:
 
 
 STRUCTURES = (
-    ("der", DER_BASE64, lambda data: is_der_key(_base64(data))),
     ("der", DER_HEX, lambda data: is_der_key(bytes.fromhex(data.decode()))),
-    ("openssh", OPENSSH, lambda data: is_openssh_key(_base64(data))),
     ("jwt", JWT, is_signed_token),
 )
 
@@ -123,6 +165,8 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     for kind, pattern, confirmed in STRUCTURES:
         spans += [(kind, *m.span()) for m in pattern.finditer(text) if confirmed(m[0])]
+    for kind, begin, key_size in (("der", DER_BASE64, der_key_size), ("openssh", OPENSSH, openssh_key_size)):
+        spans += [(kind, *span) for span in encoded_keys(text, begin, key_size)]
     if spans and not text.isascii():
         chars, last, count = {}, 0, 0
         for at in sorted({x for _, *span in spans for x in span}):

@@ -229,6 +229,20 @@ def test_secrets_are_confirmed_by_structure(docs, texts):
     token = ".".join(encode(json.dumps(x).encode()).rstrip("=") for x in ({"alg": "none"}, {"sub": "me"})) + ".c2ln"
     found = lambda text: [kind for kind, *_ in secret_scan.find_secrets(text.encode())]
     assert found(f"é {encode(key)} ") == ["der"] and found(encode(key[:-1] + b"")) == []
+    lines = re.findall(".{1,40}", encode(key))
+    for line_break in ("\n", "\r\n", "\\n", "\\r\\n", "\n  "):  # wrapped, with a written-out break, indented
+        wrapped = line_break.join(lines)
+        text = f'"KEY-----{line_break}{wrapped}{line_break}-----END'
+        start = text.index(wrapped)
+        assert secret_scan.find_secrets(text.encode()) == [("der", start, start + len(wrapped))]
+    bare = encode(key).rstrip("=")
+    assert len(bare) < len(encode(key))
+    assert secret_scan.find_secrets(f"{bare}\nwords follow\n{bare}\n{bare}".encode()) == [
+        ("der", a, a + len(bare)) for a in (0, len(bare) + 14, 2 * len(bare) + 15)]
+    scheme = item(6, b"\x2a\x86\x48\x86\xf7\x0d\x01\x05\x0d")
+    locked = item(0x30, item(0x30, scheme + item(0x30, item(4, b"saltsalt") + item(2, b"\x08"))) + item(4, b"\x99" * 48))
+    digest = item(0x30, item(0x30, scheme + item(5, b"")) + item(4, b"\x99" * 32))
+    assert found(encode(locked)) == ["der"] and found(encode(digest)) == []
     assert found(f"so {token}") == ["jwt"] and found(f"so {token[3:]}") == []
     assert secret_scan.find_secrets("éé Api_Key: 'abc123' token=ab".encode()) == [("assign", 3, 19)]
     assert secret_scan.scan_secrets(docs).count() == len(texts)
