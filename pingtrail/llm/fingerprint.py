@@ -5,6 +5,8 @@ common ones say nothing, too rare ones are noise. Every part of the lexicon
 gives one hash of the sorted distinct terms that a text has in it. Small edits
 change the hashes of some parts only, so the share of equal hashes tells how
 alike two texts are. Parts of different sizes serve texts of different lengths.
+Where a text has no term of a part, one of its own terms stands in, drawn by
+hash, so that texts in rare languages are told apart and edits change little.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ MIN_SHARE, MAX_SHARE = 0.01, 0.2
 PARTS = 48
 # The parts hold 1/8, 1/16, ... 1/256 of the lexicon, and then start again.
 LARGEST_PART, PART_SIZES = 3, 6
+# Longer terms are also drawn from by pieces, for scripts without spaces.
+TERM_LETTERS, PIECE_LETTERS = 20, 5
 
 
 def terms(text: str) -> set[str]:
@@ -37,6 +41,13 @@ def term_hash(term: str) -> int:
     return xxhash.xxh64_intdigest(term.encode("utf-8", "replace"), 42) >> 24
 
 
+def own_hashes(found: set[str], hashes: set[int]) -> np.ndarray:
+    """Hashes of a text's terms, of which long ones are cut into overlapping pieces."""
+    long = [term for term in found if len(term) > TERM_LETTERS]
+    pieces = {term[i:i + PIECE_LETTERS] for term in long for i in range(len(term) - PIECE_LETTERS + 1)}
+    return np.array([*(hashes - set(map(term_hash, long))), *map(term_hash, pieces)], np.uint64)
+
+
 def build_lexicon(docs: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE,
                   max_share: float = MAX_SHARE) -> list[int]:
     """Hashes of the terms that between `min_share` and `max_share` of all documents have, in order."""
@@ -58,19 +69,28 @@ class Fingerprinter:
                  for part in range(1, PARTS + 1)]
         self.within = np.array([draw >> np.uint64(64 - LARGEST_PART - part % PART_SIZES) == 0
                                 for part, draw in enumerate(draws)])
+        self.orders = np.array([xxhash.xxh64_intdigest(b"order", part) | 1 for part in range(PARTS)], np.uint64)
 
     def parts(self, text: str) -> list[str]:
-        """The hash of each part in 4 hex digits, `----` for a part that the text has no term of.
+        """The hash of each part in 4 hex digits, `----` for all parts if the text is blank.
 
-        A text without any term of the lexicon is known by a hash of all its characters instead.
+        A part that the text has no term of gets the hash of the text's own term that comes first in the part's order.
         """
-        known = sorted(map(self.places.__getitem__, self.places.keys() & set(map(term_hash, terms(text)))))
-        if not known:
-            return [f"{xxhash.xxh32_intdigest(text.encode('utf-8', 'replace'), part) & 0xFFFF:04x}"
-                    for part in range(PARTS)]
-        hashes = self.hashes[known]
-        found = [hashes[inside] for inside in self.within[:, known]]
-        return [f"{xxhash.xxh32_intdigest(x.tobytes()) & 0xFFFF:04x}" if len(x) else "----" for x in found]
+        found = terms(text)
+        if not found:
+            return ["----"] * PARTS
+        hashes = set(map(term_hash, found))
+        known = sorted(map(self.places.__getitem__, self.places.keys() & hashes))
+        inside = self.within[:, known] if known else np.zeros((PARTS, 0), bool)
+        empty = np.flatnonzero(~inside.any(axis=1))
+        own = own_hashes(found, hashes) if len(empty) else np.zeros(0, np.uint64)
+        first = np.full(len(empty), 2**64 - 1, np.uint64)
+        for at in range(0, len(own), 10_000):
+            np.minimum(first, (own[at:at + 10_000] * self.orders[empty, None]).min(axis=1), out=first)
+        own_parts = dict(zip(empty.tolist(), first))
+        values = self.hashes[known]
+        return [f"{xxhash.xxh32_intdigest((own_parts[k] if k in own_parts else values[row]).tobytes()) & 0xFFFF:04x}"
+                for k, row in enumerate(inside)]
 
 
 def likeness(a: list[str], b: list[str]) -> float:
@@ -132,15 +152,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     lexicon = spark.sparkContext.broadcast(build_lexicon(docs))
     made: dict[str, Fingerprinter] = {}
+    following_parts: dict[str, list[str]] = {}  # those of the following text, whose turn is next
 
     def compare(doc_id: int, text: str, following: str) -> tuple:
         if not made:
             made[""] = Fingerprinter(lexicon.value)
         parts = made[""].parts
         changed = edited(text, following)
-        own, other = parts(text), parts(changed)
+        own, other = following_parts.pop(text, None) or parts(text), parts(changed)
+        following_parts.clear()
+        following_parts[following] = parts(following)
         return (doc_id, len(text), hashlib.sha256(changed.encode("utf-8", "replace")).hexdigest(), "".join(own),
-                "".join(other), likeness(own, other), likeness(own, parts(following)))
+                "".join(other), likeness(own, other), likeness(own, following_parts[following]))
 
     return with_following(docs, compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                          "edited_fingerprint string, near_edited double, near_next double")

@@ -217,6 +217,10 @@ def test_fingerprints_of_edited_texts(docs, nothing, texts):
     first, near, other = (printer.parts(texts[i][1]) for i in (0, 2, 4))
     assert fingerprint.likeness(first, first) == 1 > fingerprint.likeness(first, other)
     assert fingerprint.likeness(first, near) > 0.9
+    rare, unlike = words(random.Random(7), 200, "vwxyz"), words(random.Random(8), 200, "klmno")
+    for text, other in ((rare, unlike), ("".join(rare.split()), "".join(unlike.split()))):  # no term of the lexicon
+        assert fingerprint.likeness(printer.parts(text), printer.parts(text[:50] + "q" + text[51:])) > 0.8
+        assert fingerprint.likeness(printer.parts(text), printer.parts(other)) < 0.2
 
 
 def test_secrets_are_confirmed_by_structure(docs, texts):
