@@ -41,6 +41,13 @@ def letters(words: list[str]) -> np.ndarray:
     return np.array([word.ljust(width, "\0") for word in words], f"<U{width}").view(np.uint32).reshape(len(words), -1)
 
 
+def spelled_out(chunks: list[str], short: np.ndarray) -> list[str]:
+    """The words that runs of neighbouring `short` chunks make together, such as one with spaces between its letters."""
+    runs = np.flatnonzero(np.diff(short, prepend=False, append=False)).reshape(-1, 2).tolist()
+    joined = (NOT_LETTERS.sub("", "".join(chunks[a:b])) for a, b in runs if b - a > 1)
+    return [word for word in joined if len(word) >= LENGTH]
+
+
 def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Common subsequences of `LENGTH` letters of each word of `a` with each of `b`, weighted by the room they take.
 
@@ -124,6 +131,7 @@ class Judge:
     def _forget(self) -> None:
         self.chunks, self.words = Numbered(), Numbered()
         self.word_of, self.margin = np.empty(0, np.int64), np.empty(0, np.float32)
+        self.short = np.empty(0, bool)
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """The highest margins of each text's distinct words, in falling order."""
@@ -132,15 +140,19 @@ class Judge:
         cut = [text.lower().split() for text in texts]
         sizes = np.array([*map(len, cut)])
         number = np.fromiter(map(self.chunks.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
-        new = [self.words[NOT_LETTERS.sub("", chunk)] for chunk in self.chunks.new]
-        self.word_of = np.append(self.word_of, np.array(new, np.int64))
+        new = [NOT_LETTERS.sub("", chunk) for chunk in self.chunks.new]
+        self.word_of = np.append(self.word_of, np.array([self.words[word] for word in new], np.int64))
+        self.short = np.append(self.short, np.array([len(word) < LENGTH for word in new], bool))
+        ends = np.cumsum([0, *sizes])
+        short = self.short[number]
+        joined = [[self.words[word] for word in spelled_out(chunks, short[a:b])] for chunks, a, b in zip(cut, ends, ends[1:])]
         self.margin = np.append(self.margin, self.machine.margins(self.words.new))
         self.chunks.new, self.words.new = [], []
         out = np.full((len(texts), WORST_WORDS), -2, np.float32)
-        ends = np.cumsum([0, *sizes])
         words = self.word_of[number]
         for i, (a, b) in enumerate(zip(ends, ends[1:])):
-            likely = words[a:b][self.margin[words[a:b]] > -1]
+            own = np.append(words[a:b], np.array(joined[i], np.int64))
+            likely = own[self.margin[own] > -1]
             found = np.sort(self.margin[np.unique(likely)])[::-1][:WORST_WORDS]
             out[i, :len(found)] = found
         return out
@@ -192,8 +204,12 @@ def train_judge(docs: DataFrame, labels: DataFrame) -> Judge | None:
     texts, toxic = [row.text for row in sample], np.array([row.toxic for row in sample], bool)
     if not toxic.any() or toxic.all():
         return None
-    words = [{w[:WORD_LETTERS] for c in text.lower().split() if len(w := NOT_LETTERS.sub("", c)) >= LENGTH}
-             for text in texts]
+    words = []
+    for text in texts:
+        chunks = text.lower().split()
+        own = [NOT_LETTERS.sub("", chunk) for chunk in chunks]
+        short = np.array([len(word) < LENGTH for word in own], bool)
+        words.append({w[:WORD_LETTERS] for w in own + spelled_out(chunks, short) if len(w) >= LENGTH})
     bad, good = (Counter(chain.from_iterable(w for w, t in zip(words, toxic) if t == label)) for label in (True, False))
     # A word speaks for toxicity if texts with it are far more often toxic than not; rare words need more proof.
     share = {w: (n / toxic.sum()) / (n / toxic.sum() + (good[w] + 2) / (~toxic).sum()) for w, n in bad.items() if n > 1}

@@ -272,5 +272,7 @@ def test_toxic_words_with_gaps_and_inserted_letters(spark, docs, texts):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(made.filter("doc_id >= 200"), judge).collect()}
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[200:])
     assert judge.score(["you groxbnik"])[0] > judge.score(["you table"])[0]
+    spaced, pieces, plain = judge.score(["you g r o b n i k there", "you gr ob ni k there", "you t a b l e there"])
+    assert spaced >= 0.5 and pieces >= 0.5 and plain < 0.5
     assert toxicity.score_toxicity(docs, judge).count() == len(texts)
     assert toxicity.train_judge(made, made.limit(0)) is None
