@@ -9,7 +9,6 @@ worker computes each of them once.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import os
@@ -23,9 +22,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingtrail.llm.common import Numbered, id_and_text, id_type, map_slices, read_documents, write_bytes
+from pingtrail.llm.common import Numbered, id_and_text, id_type, map_slices, read_documents, share_file
 from pingtrail.llm.lexicon import Lexicon, compile_lexicon
-from pingtrail.session import work_dir
 
 # White space as Unicode defines it; Python's own \s also has four control characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -41,16 +39,23 @@ REMEMBERED_CHUNKS = 800_000
 SHORT_PIECE = 200
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves, the characters from 256 on for the other bytes.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Vocabulary:
     """Merge ranks and token bytes of a byte-level tokenizer file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        # Printable Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in set(plain)]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        byte_of = byte_alphabet()
         ids = spec["model"]["vocab"]
         self.tokens = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()
                        if all(c in byte_of for c in token)}
@@ -226,15 +231,6 @@ def frequent_words(texts: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     return [row.word for row in top.collect()]
 
 
-def _share(spark: SparkSession, name: str, data: bytes) -> str:
-    """Give every executor a copy of a small file; returns its name there."""
-    name = f"{name}-{hashlib.sha1(data).hexdigest()[:16]}"
-    path = f"{work_dir(spark)}/files/{name}"
-    write_bytes(spark, path, data)
-    spark.sparkContext.addFile(path)
-    return name
-
-
 def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                       lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """(doc_id, token_ids, decoded): every text's ids as little-endian unsigned 32-bit integers, and their text.
@@ -247,9 +243,9 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     spark, texts = docs.sparkSession, id_and_text(docs, id_col, text_col)
     vocabulary = Vocabulary(tokenizer)
     entries = {f"{lead}{word}".encode(): None for word in frequent_words(texts, lexicon_words) for lead in ("", " ")}
-    lexicon = _share(spark, "lexicon", compile_lexicon({w: vocabulary.merge(w) for w in entries}))
+    lexicon = share_file(spark, "lexicon", compile_lexicon({w: vocabulary.merge(w) for w in entries}))
     with open(tokenizer, "rb") as file:
-        vocabulary_file = _share(spark, "tokenizer", file.read())
+        vocabulary_file = share_file(spark, "tokenizer", file.read())
 
     def start():
         encoder = _encoder(vocabulary_file, lexicon)

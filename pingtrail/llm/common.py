@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingtrail.session import work_dir
+
 # Rows handed to a Python function at once. Texts differ in length by orders of
 # magnitude, so small slices keep a worker's memory near that of its longest texts.
 SLICE_ROWS = 256
@@ -74,6 +77,15 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     out.close()
 
 
+def share_file(spark: SparkSession, name: str, data: bytes) -> str:
+    """Give every executor a copy of a small file; returns its name there."""
+    name = f"{name}-{hashlib.sha1(data).hexdigest()[:16]}"
+    path = f"{work_dir(spark)}/files/{name}"
+    write_bytes(spark, path, data)
+    spark.sparkContext.addFile(path)
+    return name
+
+
 class Numbered(dict):
     """Numbers its keys in the order in which they are first asked for, and lists those that are new."""
 
