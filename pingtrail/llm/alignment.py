@@ -32,14 +32,19 @@ REMEMBERED_STRETCHES = 400_000
 
 def group_tokens(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
     """Cut two token lists over the same bytes wherever a token of each ends, given each id's number of bytes."""
-    a_ends = {end: i for i, end in enumerate(accumulate(map(a_sizes.__getitem__, a)), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(map(b_sizes.__getitem__, b)), 1)}
-    cuts = [(0, 0), *((a_ends[end], b_ends[end]) for end in sorted(a_ends.keys() & b_ends.keys()))]
-    return [(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise(cuts)]
+    a_ends = dict(zip(accumulate(map(a_sizes.__getitem__, a)), range(1, len(a) + 1)))
+    b_ends = dict(zip(accumulate(map(b_sizes.__getitem__, b)), range(1, len(b) + 1)))
+    groups, i, j = [], 0, 0
+    for end in sorted(a_ends.keys() & b_ends.keys()):
+        k, m = a_ends[end], b_ends[end]
+        groups.append((a[i:k], b[j:m]))
+        i, j = k, m
+    return groups
 
 
 def group_text(groups: list[tuple[list[int], list[int]]]) -> str:
-    return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+    # The text of a list has its commas already.
+    return ";".join([f"{a}|{b}" for a, b in groups]).replace(" ", "").replace("[", "").replace("]", "")
 
 
 class TokenizerPair:
@@ -62,12 +67,15 @@ class TokenizerPair:
                          for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = [*map(len, self.a_tokens)], [*map(len, self.b_tokens)]
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
         """Both token lists of each text, which starts with a space; None where their bytes are not the text's."""
-        a = [found.ids for found in self.a.encode_batch(texts, add_special_tokens=False)]
+        a = self.a.encode_batch_fast(texts, add_special_tokens=False)
         b = self.b.encode([text[1:] for text in texts], num_threads=1)  # it adds the space itself
-        return [(x, y) if b"".join(map(self.a_tokens.__getitem__, x)) == b"".join(map(self.b_tokens.__getitem__, y))
-                == text.encode() else None for text, x, y in zip(texts, a, b)]
+        a_token, b_token = self.a_tokens.__getitem__, self.b_tokens.__getitem__
+        for text, found, y in zip(texts, a, b):
+            x = found.ids
+            same = b"".join(map(a_token, x)) == b"".join(map(b_token, y)) == text.encode()
+            yield (x, y) if same else None
 
     def links(self) -> np.ndarray:
         """All pairs of ids that a text can link, sorted, as A's id times the size of B's vocabulary plus B's id.
@@ -103,13 +111,15 @@ class Aligner:
 
     def _learn(self, stretches: list[str]) -> None:
         """Append the groups of new stretches, and their links as places in `pairs`."""
-        pair = self.tokenizers
-        found = [ids and group_tokens(*ids, pair.a_sizes, pair.b_sizes) for ids in pair.encode(stretches)]
-        self.groups += [groups and group_text(groups) for groups in found]
-        sizes = np.array([(sum(len(a) for a, _ in g), sum(len(b) for _, b in g), len(g)) if g else (0, 0, 0)
-                          for g in found])
-        # Tokens have at least one byte, so only the last two of a group end together.
-        links = np.array([a[-1] * len(pair.b_tokens) + b[-1] for g in found if g for a, b in g], np.int64)
+        pair, n_b = self.tokenizers, len(self.tokenizers.b_tokens)
+        sizes, links = [], []
+        for ids in pair.encode(stretches):
+            groups = group_tokens(*ids, pair.a_sizes, pair.b_sizes) if ids else []
+            self.groups.append(group_text(groups) if ids else None)
+            sizes += (len(ids[0]), len(ids[1]), len(groups)) if ids else (0, 0, 0)
+            # Tokens have at least one byte, so only the last two of a group end together.
+            links += [a[-1] * n_b + b[-1] for a, b in groups]
+        sizes, links = np.array(sizes).reshape(-1, 3), np.array(links, np.int64)
         self.starts = np.concatenate([self.starts, len(self.links) + np.cumsum(sizes[:, 2]) - sizes[:, 2]])
         self.links = np.concatenate([self.links, np.searchsorted(self.pairs, links).astype("<u4")])
         self.sizes = np.concatenate([self.sizes, sizes])

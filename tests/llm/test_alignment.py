@@ -28,7 +28,7 @@ def tokenizers(paths):
 
 def plainly(tokenizers, text):
     """Groups of one text, tokenized in one piece and compared end by end."""
-    if not text or not (found := tokenizers.encode([" " + text])[0]):
+    if not text or not (found := next(tokenizers.encode([" " + text]))):
         return []
     a, b = found
     ends = [[sum(len(tokens[i]) for i in ids[:k + 1]) for k in range(len(ids))]
