@@ -1,7 +1,9 @@
-"""Trips as they were driven: calls at stops, the order of a route's stops, and waits between routes."""
+"""Trips as they were driven: calls at stops, the order of a route's stops, waits between routes, and journeys."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,34 @@ def transfer_waits(visits: DataFrame, stations: DataFrame) -> DataFrame:
     return reached.filter("from_route is not null and next is not null") \
         .groupBy("city", "station_id", "from_route", "to_route") \
         .agg(F.count(F.lit(1)).alias("transfers"), F.median(wait).cast("double").alias("wait_median"))
+
+
+def earliest_arrivals(calls: DataFrame, stations: DataFrame, start: dt.timedelta = dt.timedelta(hours=8)) -> DataFrame:
+    """(city, event_date, origin_id, stop_id, earliest_arrival, travel_seconds) of every stop within reach.
+
+    Passengers leave each city's busiest stop at `start` on each day. They may change
+    trips any number of times, and walk between the stops of a station in no time.
+    Each round rides one trip further from the stations that the round before
+    reached earlier, until none is; there are as many rounds as the longest
+    journey has trips.
+    """
+    day, trip = ["city", "event_date"], ["city", "event_date", "uniqueid", "trip"]
+    begin = F.col("event_date").cast("timestamp_ntz") + F.lit(start)
+    rides = written_once(calls.filter(F.col("departure") >= begin).join(stations, ["city", "stop_id"]).select(
+        *trip, "stop_sequence", "station_id", "arrival", "departure"), "rides")
+    origins = written_once(
+        calls.groupBy(*day, "stop_id").agg(F.count(F.lit(1)).alias("calls")).groupBy(*day)
+        .agg(F.min_by("stop_id", F.struct(-F.col("calls"), "stop_id")).alias("origin_id")), "origins")
+    reached = written_once(origins.withColumnRenamed("origin_id", "stop_id").join(stations, ["city", "stop_id"]).select(
+        *day, "station_id", begin.alias("at"), F.lit(True).alias("sooner")), "reached")
+    while not (sooner := reached.filter("sooner").drop("sooner")).isEmpty():
+        boarded = rides.join(sooner, [*day, "station_id"]).filter("departure >= at") \
+            .groupBy(*trip).agg(F.min("stop_sequence").alias("boarded"))
+        arrived = rides.join(boarded, trip).filter("stop_sequence > boarded") \
+            .groupBy(*day, "station_id").agg(F.min("arrival").alias("arrived"))
+        reached = written_once(reached.drop("sooner").join(arrived, [*day, "station_id"], "full").select(
+            *day, "station_id", F.least("at", "arrived").alias("at"),
+            F.coalesce(F.col("arrived") < F.col("at"), F.col("at").isNull()).alias("sooner")), "reached")
+    return reached.join(stations, ["city", "station_id"]).join(origins, day).select(
+        *day, "origin_id", "stop_id", F.col("at").alias("earliest_arrival"),
+        F.timestamp_diff("SECOND", begin, F.col("at")).alias("travel_seconds"))

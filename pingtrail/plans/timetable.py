@@ -1,4 +1,4 @@
-"""Timetables as driven: observed trips, the stop order of routes, and waits when changing routes."""
+"""Timetables as driven: observed trips, the stop order of routes, waits when changing routes, and how far one gets."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pingtrail.operators import timetable
 from pingtrail.operators.visits import stop_visits
 from pingtrail.plans.components import stop_stations
 from pingtrail.plans.path_detection import corridor_pings, network
+from pingtrail.session import written_once
 from pingtrail.sources.tables import Tables
 
 
@@ -27,10 +28,20 @@ def route_stop_order(spark: SparkSession, tables_dir: str) -> DataFrame:
         "city", "bus_id", "direction", "stop_id", "stop_name", "position", "trips")
 
 
+def station_of_stops(stops: DataFrame) -> DataFrame:
+    """(city, stop_id, station_id) of all stops."""
+    return stop_stations(stops).join(stops.select("city", "city_id").distinct(), "city_id").select(
+        "city", "stop_id", "station_id")
+
+
 def transfer_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long passengers wait at each station when they change from one route to another."""
     t = Tables(spark, tables_dir)
     net = network(t)
-    cities = net.stops.select("city", "city_id").distinct()
-    stations = stop_stations(net.stops).join(cities, "city_id").select("city", "stop_id", "station_id")
-    return timetable.transfer_waits(stop_visits(corridor_pings(t, net)), stations)
+    return timetable.transfer_waits(stop_visits(corridor_pings(t, net)), station_of_stops(net.stops))
+
+
+def reachable_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon passengers get from each city's busiest stop to every other one, on each day from eight in the morning."""
+    stations = written_once(station_of_stops(network(Tables(spark, tables_dir)).stops), "stations")
+    return timetable.earliest_arrivals(build_observed_timetable(spark, tables_dir), stations)
