@@ -5,6 +5,7 @@ the seeds of a bootstrap: the words around them become lexical patterns, and a
 pattern is trusted if it surrounds many known identifiers and hardly any
 ordinary words. Whatever else stands in trusted patterns becomes known in turn,
 until nothing new is found. Words are ordinary if they mostly stand elsewhere.
+Patterns of words so common that they meet by chance are never in question.
 Everything is DataFrame expressions.
 """
 
@@ -54,6 +55,8 @@ MIN_SCORE = 0.9
 MIN_KNOWN = 3
 # A word is ordinary if a smaller share of its places than this is within one of the patterns in question.
 MIN_INSIDE = 0.25
+# A pattern is in question if its two words would by chance surround at most so many places for each known string.
+MAX_CHANCE = 10
 
 
 def matches(text: Column, needs: str, pattern: str) -> Column:
@@ -84,20 +87,26 @@ def _has_known_form(word: Column) -> Column:
     return value.rlike("[@0-9]") & (F.size(F.concat(*(_of_kind(value, 0, kind) for kind in KINDS))) > 0)
 
 
+def _split(text: Column) -> Column:
+    """The words of a text in lower case. An identifier in groups of digits is one word."""
+    return F.split(F.regexp_replace(F.lower(text), GROUP_SPACE, OTHER_MARK), r"\s+")
+
+
 def _words(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, at, word, value, patterns): every word of every text in lower case, and its patterns.
+    """(doc_id, text_hash, at, word, value, patterns): every word of every text, and its patterns.
 
-    An identifier in groups of digits is one word. `value` and `patterns` are
-    hashes; the patterns are the two words before, and the words on both sides.
+    `value` is the word's hash. The patterns are the two words before, and the
+    words on both sides, each as (pattern, left, right) hashes.
     """
     none = F.array(F.lit(""))
 
-    def pattern(kind: int, a: str, b: str) -> Column:
-        return F.when((F.col(a) != "") & (F.col(b) != ""), F.xxhash64(F.lit(kind), a, b))
+    def pattern(kind: int, left: str, right: str) -> Column:
+        a, b = F.xxhash64(left), F.xxhash64(right)
+        return F.when((F.col(left) != "") & (F.col(right) != ""), F.struct(
+            F.xxhash64(F.lit(kind), a, b).alias("pattern"), a.alias("left"), b.alias("right")))
 
     # Each word takes its neighbours along, so that no row holds the whole text.
-    words = texts.select("doc_id", "text_hash", F.split(F.regexp_replace(
-        F.lower("text"), GROUP_SPACE, OTHER_MARK), r"\s+").alias("words")) \
+    words = texts.select("doc_id", "text_hash", _split(F.col("text")).alias("words")) \
         .select("doc_id", "text_hash", "words", F.concat(none, "words").alias("before"),
                 F.concat(none, none, "words").alias("second"), F.slice("words", 2, F.size("words")).alias("after")) \
         .select("doc_id", "text_hash", F.posexplode(F.arrays_zip("words", "before", "second", "after")).alias("at", "w"))
@@ -108,6 +117,22 @@ def _words(texts: DataFrame) -> DataFrame:
         F.array(pattern(0, "second", "before"), pattern(1, "before", "after")).alias("patterns"))
 
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """(value, count): how often each word, by its hash, stands anywhere."""
+    words = texts.select(F.explode(_split(F.col("text"))).alias("word")).select(F.btrim("word", F.lit(AROUND)).alias("word"))
+    return words.filter("word != ''").groupBy(F.xxhash64("word").alias("value")).count()
+
+
+def _in_question(stands: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """The patterns around enough known strings whose words do not meet that often by chance."""
+    patterns = stands.groupBy("pattern", "left", "right").agg(F.count_distinct("value").alias("known")) \
+        .filter(F.col("known") >= MIN_KNOWN)
+    for side in ("left", "right"):
+        patterns = patterns.join(counts.select(F.col("value").alias(side), F.col("count").alias(f"{side}_count")), side)
+    by_chance = F.col("left_count") / total * F.col("right_count")
+    return patterns.filter(by_chance <= MAX_CHANCE * F.col("known")).select("pattern")
+
+
 def _spans_at(text: Column, places: Column) -> Column:
     """The spans of the words of a text at the given places, counted as `_words` does."""
     parts = F.split(F.regexp_replace(text, GROUP_SPACE, OTHER_MARK), r"(?<=\s)(?=\S)")
@@ -125,28 +150,26 @@ def _spans_at(text: Column, places: Column) -> Column:
 def _bootstrap(texts: DataFrame) -> DataFrame:
     """(doc_id, text_hash, at): all places of strings without a known form that trusted patterns surround."""
     words = _words(texts)
+    counts = written_once(_word_counts(texts), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0]
     seeds = words.filter(F.col("word").rlike("[@0-9]")).filter(_has_known_form(F.col("word")))
-    stands = written_once(seeds.select(F.explode("patterns").alias("pattern"), "value").filter("pattern is not null")
-                          .distinct(), "stands")
+    stands = written_once(seeds.select(F.explode("patterns").alias("p"), "value").filter("p is not null")
+                          .select("p.*", "value").distinct(), "stands")
     tried, found, places = stands.select("pattern").limit(0), stands.select("value").limit(0), None
     while True:
-        # Patterns in question are those around enough known strings.
-        patterns = written_once(stands.groupBy("pattern").agg(F.count_distinct("value").alias("n"))
-                                .filter(F.col("n") >= MIN_KNOWN).select("pattern").join(tried, "pattern", "left_anti"),
-                                "patterns")
+        patterns = written_once(_in_question(stands, counts, total).join(tried, "pattern", "left_anti"), "patterns")
         if patterns.isEmpty():
             break
         tried = tried.unionByName(patterns)
         inside = written_once(
-            words.select("value", "word", F.explode("patterns").alias("pattern"))
+            words.select("value", "word", F.explode("patterns.pattern").alias("pattern"))
             .join(broadcast_if_small(patterns), "pattern").groupBy("pattern", "value")
             .agg(F.count(F.lit(1)).alias("inside"), F.min("word").alias("word"))
             .join(found.withColumn("found", F.lit(True)), "value", "left")
             .select("pattern", "value", "inside", (F.col("found").isNotNull() | _has_known_form(F.col("word"))).alias("known")),
             "inside")
         unseen = inside.filter("not known").groupBy("value").agg(F.max("inside").alias("inside"))
-        everywhere = words.select("value").join(broadcast_if_small(unseen.select("value")), "value").groupBy("value").count()
-        ordinary = written_once(unseen.join(everywhere, "value").select(
+        ordinary = written_once(counts.join(broadcast_if_small(unseen), "value").select(
             "value", (F.col("inside") < MIN_INSIDE * F.col("count")).alias("ordinary")), "ordinary")
         judged = inside.join(ordinary, "value", "left")
         known, others = F.count_if("known"), F.count_if("ordinary")
@@ -160,8 +183,8 @@ def _bootstrap(texts: DataFrame) -> DataFrame:
         here = written_once(words.join(broadcast_if_small(new), "value").select(
             "doc_id", "text_hash", "at", "value", "patterns"), "places")
         places = here if places is None else places.unionByName(here)
-        stands = stands.unionByName(here.select(F.explode("patterns").alias("pattern"), "value")
-                                    .filter("pattern is not null").distinct())
+        stands = stands.unionByName(here.select(F.explode("patterns").alias("p"), "value").filter("p is not null")
+                                    .select("p.*", "value").distinct())
     places = words.select("doc_id", "text_hash", "at").limit(0) if places is None else places
     return places.select("doc_id", "text_hash", "at")
 
