@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pingtrail.operators import activity, profile, quality, visits
 from pingtrail.operators import spatial
+from pingtrail.operators.devices import separate_devices
 from pingtrail.operators.dimensions import attach_city, route_cities
 from pingtrail.operators.tracks import split_tracks
 from pingtrail.plans.path_detection import (
@@ -36,6 +37,11 @@ def gps_jump_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.gps_jumps(Tables(spark, tables_dir).pings)
 
 
+def separate_shared_trackers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pings with the vehicle that sent each, told apart by movement where several devices share a tracker id."""
+    return separate_devices(Tables(spark, tables_dir).pings)
+
+
 def ping_gap_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting silences over ten minutes per vehicle and day."""
     return activity.ping_gaps(Tables(spark, tables_dir).pings)
