@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pingtrail.plans.ingest import (DEFAULT_LOAD_TIME, DEFAULT_TODAY, newest_responses, overwrite_days,
                                     pending_route_days, split_responses)
 from pingtrail.schemas import PING_COLUMNS, PINGS
-from pingtrail.session import output_dir, path_exists
+from pingtrail.session import folder_names, output_dir, path_exists
 from pingtrail.sources.tables import Tables
 
 ROUTE_DAY = ["day", "city", "route_id"]
@@ -38,15 +38,13 @@ def _written(spark: SparkSession, path: str) -> bool:
 class Run:
     """What the runs with one set of parameters have loaded, in numbered batches.
 
-    A batch keeps its pings, the earlier rows of the days it is the first to touch,
-    and its route-days, written in this order. From these a day can be put together
-    any number of times with the same result, so a batch that was stopped on its
-    way into the ping table is put there again.
+    A batch keeps its pings and its route-days, written in this order, and then the
+    days that it changes as they will be. These are put together before the ping
+    table is touched, so a batch that was stopped on its way there is put there again.
     """
 
-    def __init__(self, spark: SparkSession, state: str, parameters: list):
-        self.spark, self.state = spark, state
-        self.path = f"{state}/runs/{hashlib.sha256(json.dumps(parameters).encode()).hexdigest()[:16]}"
+    def __init__(self, spark: SparkSession, state: str, name: str):
+        self.spark, self.state, self.path = spark, state, f"{state}/runs/{name}"
         self.size = 0
         while _written(spark, f"{self.path}/{self.size}/loaded"):
             self.size += 1
@@ -56,32 +54,33 @@ class Run:
         paths = [f"{self.path}/{n}/{part}" for n in range(self.size)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def add(self, responses: DataFrame, pings: DataFrame, load_time) -> None:
-        """Decode `responses` into a new batch; `pings` is the table before it."""
+    def add(self, responses: DataFrame, load_time) -> None:
+        """Decode `responses` into a new batch."""
         path = f"{self.path}/{self.size}"
         split_responses(responses, load_time)[0].select(*ROUTE_DAY, *PING_COLUMNS).write.mode("overwrite") \
             .parquet(f"{path}/pings")
-        new = self.spark.read.parquet(f"{path}/pings")
-        first = set(_days(new)) - set(_days(self.read("pings", PINGS)))
-        pings.filter(F.col("event_date").isin(list(first))).write.mode("overwrite").parquet(f"{path}/before")
-        rows = new.groupBy(*ROUTE_DAY).agg(F.count(F.lit(1)).alias("rows"))
+        rows = self.spark.read.parquet(f"{path}/pings").groupBy(*ROUTE_DAY).agg(F.count(F.lit(1)).alias("rows"))
         newest_responses(responses).select(*ROUTE_DAY).join(rows, ROUTE_DAY, "left") \
             .select(*ROUTE_DAY, F.coalesce("rows", F.lit(0)).cast("long").alias("rows")) \
             .write.mode("overwrite").parquet(f"{path}/loaded")
         self.size += 1
 
-    def finish(self) -> None:
-        """Put the last batch into the ping table, unless it is there."""
+    def finish(self, given: str) -> None:
+        """Put the last batch into the ping table, unless it is there. `given` is the folder of the given tables."""
         last = f"{self.path}/{self.size - 1}"
         if not self.size or _written(self.spark, f"{last}/finished"):
             return
-        days = _days(self.spark.read.schema(PINGS).parquet(f"{last}/pings"))
-        if days:
-            replaced = self.read("loaded", LOADED_DDL).filter("rows > 0").select(
-                F.col("day").alias("event_date"), F.col("route_id").alias("bus_id")).distinct()
-            kept = self.read("before", PINGS).join(replaced, ["event_date", "bus_id"], "left_anti")
-            table = kept.select(*PING_COLUMNS).unionByName(self.read("pings", PINGS).select(*PING_COLUMNS))
-            overwrite_days(table.filter(F.col("event_date").isin(days)), f"{self.state}/pings")
+        new = self.spark.read.schema(PINGS).parquet(f"{last}/pings")
+        if not new.isEmpty():
+            if not _written(self.spark, f"{last}/days"):
+                # Routes of two cities can share an id, so earlier loads of these runs are taken along.
+                route = ["event_date", "bus_id"]
+                replaced = new.select(*route).distinct()
+                kept = current_pings(self.spark, given, self.state).filter(F.col("event_date").isin(_days(new))) \
+                    .join(replaced, route, "left_anti").select(*PING_COLUMNS)
+                loaded = self.read("pings", PINGS).join(replaced, route, "left_semi").select(*PING_COLUMNS)
+                kept.unionByName(loaded).write.mode("overwrite").parquet(f"{last}/days")
+            overwrite_days(self.spark.read.schema(PINGS).parquet(f"{last}/days"), f"{self.state}/pings")
         self.spark.range(1).write.mode("overwrite").parquet(f"{last}/finished")
 
 
@@ -89,26 +88,28 @@ def daily_ingest_run(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY,
                      load_time=DEFAULT_LOAD_TIME, state: str | None = None) -> DataFrame:
     """Load the landed responses of all pending route-days; (day, city, route_id, rows) of those loaded so far.
 
-    A loaded route-day takes the place of the rows that the ping table held for
-    its day and route before the first run with these parameters; an empty or
-    quarantined response removes nothing. Route-days without a response stay
+    A loaded route-day takes the place of the rows that the ping table holds for
+    its day and route, and all other rows stay, those that runs with other
+    parameters loaded included; an empty or quarantined response removes nothing. Route-days without a response stay
     pending, and a later run loads them once they have one. The day to resume from
     is fixed by the first run. `state` (default: in the work folder) holds the
     rewritten days, which `current_pings` reads together with the given table, and
-    what each run has done. Runs over one `state` must follow each other.
+    what each run has done. Runs over one `state` must follow each other; each
+    first finishes those that were stopped, whatever their parameters.
     """
     t = Tables(spark, tables_dir)
     state = state or output_dir(spark, "daily", tables_dir)
-    run = Run(spark, state, [str(today), names and sorted(names), str(load_time)])
-    run.finish()
-    pings = current_pings(spark, tables_dir, state)
+    for name in folder_names(spark, f"{state}/runs"):
+        Run(spark, state, name).finish(tables_dir)
+    parameters = json.dumps([str(today), names and sorted(names), str(load_time)])
+    run = Run(spark, state, hashlib.sha256(parameters.encode()).hexdigest()[:16])
     latest = f"{run.path}/latest"
     if not _written(spark, latest):
-        pings.agg(F.max("event_date").alias("event_date")).write.mode("overwrite").parquet(latest)
+        current_pings(spark, tables_dir, state).agg(F.max("event_date").alias("event_date")).write.mode("overwrite").parquet(latest)
     pending = pending_route_days(spark.read.parquet(latest), t.cities, t.routes, t.staged_files, today, names) \
         .join(run.read("loaded", LOADED_DDL), ROUTE_DAY, "left_anti")
     responses = t.ping_responses.join(pending, ROUTE_DAY, "left_semi")
     if not responses.isEmpty():
-        run.add(responses, pings, load_time)
-        run.finish()
+        run.add(responses, load_time)
+        run.finish(tables_dir)
     return run.read("loaded", LOADED_DDL)

@@ -129,6 +129,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below `path`, in order; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+
 def derived_table(spark: SparkSession, name: str, source: str, inputs: list[str], build, *,
                   partition_by: list[str] | None = None) -> DataFrame:
     """A table derived from input files, written once per input fingerprint and read back.

@@ -48,8 +48,8 @@ def vehicles(spark, folder):
     return sorted(r.uniqueid for r in daily.current_pings(spark, folder, f"{folder}/state").select(*PING_COLUMNS).collect())
 
 
-def run(spark, folder):
-    done = daily.daily_ingest_run(spark, folder, state=f"{folder}/state").collect()
+def run(spark, folder, **parameters):
+    done = daily.daily_ingest_run(spark, folder, state=f"{folder}/state", **parameters).collect()
     return sorted((r.day, r.route_id, r.rows) for r in done)
 
 
@@ -77,6 +77,36 @@ def test_a_stopped_run_goes_on(spark, folder, monkeypatch):
     assert vehicles(spark, folder) == ["new1", "old2", "old3", "past"]
 
 
+def test_runs_with_other_parameters_keep_each_others_pings(spark, folder):
+    spark.createDataFrame([(2, "b")], "id long, name string").write.mode("append").parquet(f"{folder}/cities.parquet")
+    spark.createDataFrame([(7, "r7", "bus", 2)], "id long, name string, type string, city_id long") \
+        .write.mode("append").parquet(f"{folder}/routes.parquet")
+    spark.createDataFrame([(9, "b", 7, DAY, dt.datetime(2024, 4, 1), payload("other", 7))],
+                          "response_id long, city string, route_id long, day date, requested_at timestamp_ntz, "
+                          "payload string").write.mode("append").parquet(f"{folder}/ping_responses.parquet")
+    assert run(spark, folder, names=["a"]) == [(DAY, 1, 1), (DAY, 2, 0)]
+    assert run(spark, folder, names=["b"]) == [(DAY, 7, 1)]
+    land(spark, folder, [(4, 3, DAY, payload("late", 3))])
+    assert run(spark, folder, names=["a"]) == [(DAY, 1, 1), (DAY, 2, 0), (DAY, 3, 1)]
+    assert vehicles(spark, folder) == ["late", "new1", "old2", "other", "past"]
+
+
+def test_the_next_day_repairs_a_stopped_run(spark, folder, monkeypatch):
+    real = daily.overwrite_days
+
+    def stop_after_writing(*args):
+        real(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(daily, "overwrite_days", stop_after_writing)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run(spark, folder)
+    run(spark, folder, today=dt.date(2024, 4, 2))
+    assert vehicles(spark, folder) == ["new1", "old2", "old3", "past"]
+    assert run(spark, folder) == [(DAY, 1, 1), (DAY, 2, 0)]
+
+
 def test_daily_run_over_whole_tables(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.1")
     first = daily.daily_ingest_run(spark, folder, state=scratch).collect()
