@@ -6,7 +6,7 @@ all unknown ones. How far each is trusted depends on how frequent the word befor
 is; the weights are learned by expectation-maximisation on documents whose
 counts were deleted from the estimates.
 
-Documents are numbered in chunks of about a million words. A chunk asks for the
+Documents are numbered in chunks of about half a million words. A chunk asks for the
 counts of its distinct words and word pairs, a sorted array for each range of
 their hashes, and gets the corpus-wide counts back in the same order. A word that
 is in every text is thus counted once a chunk, and no task sees all of anything.
@@ -28,9 +28,9 @@ from pingtrail.llm.common import SLICE_ROWS, Numbered, read_documents
 from pingtrail.llm.language import held_out
 from pingtrail.session import written_once
 
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 500_000
 # Counts that one task adds up at once.
-RANGE_KEYS = 3_000_000
+RANGE_KEYS = 2_000_000
 # One training document in so many is left out of the counts on which the weights are learned.
 DELETED_SHARE = 20
 # Contexts are told apart by the power of two of their count.
@@ -43,6 +43,16 @@ SCORED_ONLY, COUNTED, DELETED = 0, 1, 2
 CHUNK_SCHEMA = "deleted boolean, n_tokens long, words binary, tokens binary, sizes binary, counted binary, ids array<{}>"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: the highest, mostly zero, compress to nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(data, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
+
+
 class Chunk:
     """Documents as numbers of words; number 0 is the end of a document."""
 
@@ -65,7 +75,7 @@ class Chunk:
         # The lowest bit tells words from pairs of words.
         words = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers)) & ~np.uint64(1)
         return {"deleted": deleted, "n_tokens": self.n_tokens, "words": words.tobytes(),
-                "tokens": np.concatenate(self.tokens).tobytes(), "sizes": np.array(self.sizes, "<i8").tobytes(),
+                "tokens": pack(np.concatenate(self.tokens)), "sizes": pack(np.array(self.sizes, "<i8")),
                 "counted": np.array(self.counted, bool).tobytes(), "ids": self.ids}
 
 
@@ -112,10 +122,10 @@ class Tokens:
 
     def __init__(self, row: dict):
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.token = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
+        self.token = unpack(row["tokens"], "<u4").astype(np.int64)
         # Every document ends with number 0, which thus also stands before each first word.
         self.before = np.concatenate([[0], self.token[:-1]])
-        self.sizes = np.frombuffer(row["sizes"], "<i8")
+        self.sizes = unpack(row["sizes"], "<i8")
         self.counted = np.frombuffer(row["counted"], bool)
         pairs, self.pair = np.unique(self.before * len(self.words) + self.token, return_inverse=True)
         hashes = np.concatenate([self.words, pair_hash(*(self.words[i] for i in np.divmod(pairs, len(self.words))))])
@@ -150,12 +160,12 @@ def corpus_counts(chunks: DataFrame, ranges: int) -> DataFrame:
                 ends = [*starts[1:], len(counts)]
                 yield pa.RecordBatch.from_pydict({
                     "range": found, "chunk": [row["chunk"]] * len(found), "deleted": [row["deleted"]] * len(found),
-                    "keys": [tokens.keys[a:b].tobytes() for a, b in zip(starts, ends)],
-                    "counts": [counts[a:b].tobytes() for a, b in zip(starts, ends)]})
+                    "keys": [pack(np.diff(tokens.keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)],
+                    "counts": [pack(counts[a:b]) for a, b in zip(starts, ends)]})
 
     def add_up(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(keys.as_buffer(), np.uint64) for keys in table["keys"]]
-        own = np.concatenate([np.frombuffer(counts.as_buffer(), "<u4") for counts in table["counts"]])
+        asked = [np.cumsum(unpack(steps.as_buffer(), "<u8"), dtype=np.uint64) for steps in table["keys"]]
+        own = np.concatenate([unpack(counts.as_buffer(), "<u4") for counts in table["counts"]])
         deleted = table["deleted"].to_pylist()
         ends = np.cumsum([0, *map(len, asked)])
         keys, place = np.unique(np.concatenate(asked), return_inverse=True)
@@ -165,13 +175,13 @@ def corpus_counts(chunks: DataFrame, ranges: int) -> DataFrame:
             if deleted[i]:
                 gone[place[a:b]] += own[a:b]
         kept = total - gone
-        answers = [(total[place[a:b]].tobytes(), kept[place[a:b]].tobytes() if deleted[i] else None)
+        answers = [(pack(total[place[a:b]]), pack(kept[place[a:b]]) if deleted[i] else None)
                    for i, (a, b) in enumerate(zip(ends, ends[1:]))]
         word = keys & np.uint64(1) == 0
         sums = np.array([n for c in (total[word], kept[word]) for n in ((c > 0).sum(), c.sum())], "<i8")
         return pa.table({"chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
                          "range": pa.repeat(table["range"][0], len(asked) + 1),
-                         "counts": pa.array([*(a for a, _ in answers), sums.tobytes()], pa.binary()),
+                         "counts": pa.array([*(a for a, _ in answers), pack(sums)], pa.binary()),
                          "kept": pa.array([*(k for _, k in answers), None], pa.binary())})
 
     asked = chunks.select("chunk", "deleted", "words", "tokens", "sizes", "counted").mapInArrow(
@@ -234,7 +244,7 @@ def learn_weights(events: DataFrame, totals: Totals) -> np.ndarray:
 def chunk_counts(answers: pa.Table, column: str) -> np.ndarray:
     """A chunk's counts in the order of its keys, put together from those of each range."""
     order = np.argsort(answers["range"].to_numpy())
-    return np.concatenate([np.frombuffer(answers[column][int(i)].as_buffer(), "<i8") for i in order])
+    return np.concatenate([unpack(answers[column][int(i)].as_buffer(), "<i8") for i in order])
 
 
 def token_counts(tokens: Tokens, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -276,7 +286,7 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     keys = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     answers = written_once(corpus_counts(chunks, max(keys // RANGE_KEYS, spark.sparkContext.defaultParallelism)),
                            "word-counts")
-    sums = sum((np.frombuffer(row.counts, "<i8") for row in answers.filter("chunk is null").select("counts").collect()),
+    sums = sum((unpack(row.counts, "<i8") for row in answers.filter("chunk is null").select("counts").collect()),
                np.zeros(4, np.int64)).tolist()
     totals, kept = Totals(*sums[:2]), Totals(*sums[2:])
     weights = learn_weights(written_once(deleted_events(chunks, answers), "deleted-counts"), kept)
