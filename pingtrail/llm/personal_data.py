@@ -29,7 +29,7 @@ IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # A space within an identifier that is written in groups.
-GROUP_SPACE = r"(?<=[0-9)-]) (?=[0-9(-])"
+GROUP_SPACE = r" (?=[0-9(-])(?<=[0-9)-] )"
 # What does not belong to a word at its ends.
 AROUND = " \t\n\u000b\f\r.,;:!?()[]{}<>\"'`*"
 
@@ -92,34 +92,39 @@ def _split(text: Column) -> Column:
     return F.split(F.regexp_replace(F.lower(text), GROUP_SPACE, OTHER_MARK), r"\s+")
 
 
+def _trimmed(word: Column) -> Column:
+    return F.btrim(word, F.lit(AROUND))
+
+
 def _words(texts: DataFrame) -> DataFrame:
     """(doc_id, text_hash, at, word, value, patterns): every word of every text, and its patterns.
 
-    `value` is the word's hash. The patterns are the two words before, and the
-    words on both sides, each as (pattern, left, right) hashes.
+    `value` is the hash of the word without what is around it, as `_trimmed` tells.
+    The patterns are the two words before, and the words on both sides, each as
+    (pattern, left, right) hashes.
     """
-    none = F.array(F.lit(""))
+    none, nothing = F.xxhash64(F.lit("")), F.col("value") == F.xxhash64(F.lit(""))
 
     def pattern(kind: int, left: str, right: str) -> Column:
-        a, b = F.xxhash64(left), F.xxhash64(right)
-        return F.when((F.col(left) != "") & (F.col(right) != ""), F.struct(
+        a, b = F.col(left), F.col(right)
+        return F.when((a != none) & (b != none), F.struct(
             F.xxhash64(F.lit(kind), a, b).alias("pattern"), a.alias("left"), b.alias("right")))
 
-    # Each word takes its neighbours along, so that no row holds the whole text.
-    words = texts.select("doc_id", "text_hash", _split(F.col("text")).alias("words")) \
-        .select("doc_id", "text_hash", "words", F.concat(none, "words").alias("before"),
-                F.concat(none, none, "words").alias("second"), F.slice("words", 2, F.size("words")).alias("after")) \
-        .select("doc_id", "text_hash", F.posexplode(F.arrays_zip("words", "before", "second", "after")).alias("at", "w"))
-    trimmed = (F.btrim(F.col("w")[name], F.lit(AROUND)).alias(alias) for name, alias in
-               (("words", "word"), ("before", "before"), ("second", "second"), ("after", "after")))
-    return words.select("doc_id", "text_hash", "at", *trimmed).filter("word != ''").select(
-        "doc_id", "text_hash", "at", "word", F.xxhash64("word").alias("value"),
-        F.array(pattern(0, "second", "before"), pattern(1, "before", "after")).alias("patterns"))
+    # Each word takes the hashes of its neighbours along, so that no row holds the whole text.
+    return texts.select("doc_id", "text_hash", _split(F.col("text")).alias("word")) \
+        .select("*", F.transform("word", lambda word: F.xxhash64(_trimmed(word))).alias("value")) \
+        .select("doc_id", "text_hash", F.posexplode(F.arrays_zip(
+            "word", "value", F.concat(F.array(none), "value").alias("before"),
+            F.concat(F.array(none, none), "value").alias("second"),
+            F.slice("value", 2, F.size("value")).alias("after"))).alias("at", "w")) \
+        .select("doc_id", "text_hash", "at", "w.*").filter(~nothing).select(
+            "doc_id", "text_hash", "at", "word", "value",
+            F.array(pattern(0, "second", "before"), pattern(1, "before", "after")).alias("patterns"))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     """(value, count): how often each word, by its hash, stands anywhere."""
-    words = texts.select(F.explode(_split(F.col("text"))).alias("word")).select(F.btrim("word", F.lit(AROUND)).alias("word"))
+    words = texts.select(F.explode(_split(F.col("text"))).alias("word")).select(_trimmed(F.col("word")).alias("word"))
     return words.filter("word != ''").groupBy(F.xxhash64("word").alias("value")).count()
 
 
@@ -152,7 +157,7 @@ def _bootstrap(texts: DataFrame) -> DataFrame:
     words = _words(texts)
     counts = written_once(_word_counts(texts), "word-counts")
     total = counts.agg(F.sum("count")).first()[0]
-    seeds = words.filter(F.col("word").rlike("[@0-9]")).filter(_has_known_form(F.col("word")))
+    seeds = words.filter(F.col("word").rlike("[@0-9]")).filter(_has_known_form(_trimmed(F.col("word"))))
     stands = written_once(seeds.select(F.explode("patterns").alias("p"), "value").filter("p is not null")
                           .select("p.*", "value").distinct(), "stands")
     tried, found, places = stands.select("pattern").limit(0), stands.select("value").limit(0), None
@@ -166,7 +171,7 @@ def _bootstrap(texts: DataFrame) -> DataFrame:
             .join(broadcast_if_small(patterns), "pattern").groupBy("pattern", "value")
             .agg(F.count(F.lit(1)).alias("inside"), F.min("word").alias("word"))
             .join(found.withColumn("found", F.lit(True)), "value", "left")
-            .select("pattern", "value", "inside", (F.col("found").isNotNull() | _has_known_form(F.col("word"))).alias("known")),
+            .select("pattern", "value", "inside", (F.col("found").isNotNull() | _has_known_form(_trimmed(F.col("word")))).alias("known")),
             "inside")
         unseen = inside.filter("not known").groupBy("value").agg(F.max("inside").alias("inside"))
         ordinary = written_once(counts.join(broadcast_if_small(unseen), "value").select(
