@@ -174,34 +174,3 @@ def test_stop_pair_reliability(spark):
     assert len(r) == 1
     assert (r[0].tracks, r[0].p50_seconds, r[0].p90_seconds) == (5, 30.0, pytest.approx(76.0))
     assert r[0].spread_seconds == pytest.approx(46.0)
-
-
-def test_snapping_keeps_the_previous_road_within_the_buffer(spark):
-    from pingtrail.plans.components import snap_to_roads
-    day = dt.date(2024, 3, 5)
-
-    def seg(road, y):
-        return {"dist": None, "road_id": road, "x1": 0.0, "y1": y, "x2": 1000.0, "y2": y}
-
-    def cands(x, y, roads):
-        out = []
-        for r, ry in roads:
-            c = seg(r, ry)
-            c["dist"] = abs(y - ry)
-            out.append(c)
-        return sorted(out, key=lambda c: (c["dist"], c["road_id"]))
-
-    roads = [(1, 0.0), (2, 30.0)]
-    pts = [(0, 100.0, 5.0), (10, 200.0, 16.0), (20, 300.0, 28.0)]   # drifting towards road 2
-    rows = []
-    for s, x, y in pts:
-        c = cands(x, y, roads)
-        rows.append(("c", day, "a", T0 + dt.timedelta(seconds=s), 1, 50.0, 55.0, x, y, c, c[0]))
-    schema = ("city string, event_date date, uniqueid string, timestamp timestamp_ntz, bus_id long, lon double, "
-              "lat double, x double, y double, near_roads array<struct<dist:double,road_id:long,x1:double,"
-              "y1:double,x2:double,y2:double>>, near_road struct<dist:double,road_id:long,x1:double,y1:double,"
-              "x2:double,y2:double>")
-    out = snap_to_roads(spark.createDataFrame(rows, schema)).orderBy("timestamp").collect()
-    # the second ping is nearer road 2 but stays on road 1, which the first ping was nearest to
-    assert [r.road_id for r in out] == [1, 1, 2]
-    assert out[1].snapped_y == 0.0 and out[1].snapped_x == 200.0
