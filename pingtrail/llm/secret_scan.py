@@ -31,12 +31,14 @@ HEX = re.compile(rb"[0-9a-f]{24,}")
 # Encoded keys, possibly wrapped into lines, whose breaks may be written out as in JSON. A DER sequence starts with the
 # byte 0x30: "M" in base64.
 BREAK = re.compile(rb"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
-BASE64_LINES = re.compile(rb"[A-Za-z0-9+/]++(?:(?:\r?\n|(?:\\+r)?\\+n)[ \t]*+[A-Za-z0-9+/]++)*+")
+BASE64 = re.compile(rb"[A-Za-z0-9+/]++")
 DER_BASE64 = re.compile(rb"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\[nr]M))[A-P][A-Za-z0-9+/]{30}")
 DER_HEX = re.compile(rb"(?<![0-9A-Fa-f])30[0-8][0-9A-Fa-f](?:[0-9A-Fa-f]{2}){15,}")
 OPENSSH = re.compile(rb"b3BlbnNzaC1rZXktdjE")
 JWT = re.compile(rb"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+# Decoded first, to read a key's own lengths from.
+FIRST_BYTES = 24
 
 
 def _base64(data: bytes) -> bytes:
@@ -86,61 +88,75 @@ def is_der_key(data: bytes) -> bool:
     return False
 
 
-def is_der_start(data: bytes) -> bool:
-    """Whether the first item within the outer sequence is a number or a sequence, as in all keys."""
+def der_size(data: bytes) -> int:
+    """The size that a key's outer sequence states, or 0 if no number or sequence comes first in it, as in all keys."""
     width = data[1] & 0x7F if data[1] >= 0x80 else 0
-    return width <= 4 and data[2 + width] in (0x02, 0x30)
-
+    if width > 4 or data[2 + width] not in (0x02, 0x30):
+        return 0
+    return 2 + width + (int.from_bytes(data[2:2 + width]) if width else data[1])
 
-def der_key_size(data: bytes) -> int:
-    """How many of the first bytes are a key, by the length that the outer sequence states; 0 if they are none."""
-    width = data[1] & 0x7F if data[1] >= 0x80 else 0
-    size = 2 + width + (int.from_bytes(data[2:2 + width]) if width else data[1])
-    return size if size <= len(data) and is_der_key(data[:size]) else 0
 
+def openssh_size(data: bytes) -> int:
+    """The size of a key as far as its first bytes tell, or 0 if they are none of a key.
 
-def openssh_key_size(data: bytes) -> int:
-    """How many of the first bytes are a key: the magic, three strings, a count, so many public keys and a private part."""
+    A key has the magic, three strings, a count, so many public keys and a private part.
+    """
     if not data.startswith(OPENSSH_MAGIC):
         return 0
-    at, left = len(OPENSSH_MAGIC), 3
-    while left:
-        if at + 4 > len(data):
-            return 0
-        at += 4 + int.from_bytes(data[at:at + 4])
-        left -= 1
-    keys = int.from_bytes(data[at:at + 4])
-    at += 4
-    for _ in range(min(keys, 1000) + 1):
+    at, strings, counted = len(OPENSSH_MAGIC), 3, False
+    while strings or not counted:
         if at + 4 > len(data):
+            return at + 4
+        number = int.from_bytes(data[at:at + 4])
+        at += 4
+        if strings:
+            at, strings = at + number, strings - 1
+        elif 1 <= number <= 1000:
+            strings, counted = number + 1, True
+        else:
             return 0
-        at += 4 + int.from_bytes(data[at:at + 4])
-    return at if keys >= 1 and at <= len(data) else 0
-
-
-def encoded_keys(text: bytes, begin: re.Pattern, key_size: Callable[[bytes], int]) -> Iterator[tuple[int, int]]:
-    """(start, end) of the base64 keys that begin as given; each ends where its own structure does."""
+    return at
+
+
+def first_bytes(text: bytes, start: int, size: int) -> tuple[bytes, int]:
+    """Up to `size` bytes of the base64 from `start` on, which may be wrapped into lines, and where their text ends."""
+    parts, at, left = [], start, -(-size * 4 // 3)
+    padding = -left % 4
+    while found := BASE64.match(text, at, at + left):
+        parts.append(found[0])
+        end, left = found.end(), left - len(found[0])
+        line_break = BREAK.match(text, end)
+        if not left or not line_break:
+            break
+        at = line_break.end()
+    while not left and padding and text[end:end + 1] == b"=":
+        end, padding = end + 1, padding - 1
+    chars = b"".join(parts)
+    return _base64(chars[:len(chars) - (len(chars) % 4 == 1)])[:size], end
+
+
+def encoded_keys(text: bytes, begin: re.Pattern, stated_size: Callable[[bytes], int],
+                 confirmed: Callable[[bytes], bool]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the base64 keys that begin as given; each ends where its own structure does.
+
+    No more is decoded than the lengths within a key ask for.
+    """
     last = 0
     for found in begin.finditer(text):
         start = found.start()
-        # Most data is ruled out by its first bytes, before long lines are decoded.
-        if start < last or begin is DER_BASE64 and not is_der_start(_base64(found[0])):
-            continue
-        lines = BASE64_LINES.match(text, start)[0]
-        chars = BREAK.sub(b"", lines)
-        size = key_size(_base64(chars[:len(chars) - (len(chars) % 4 == 1)]))
-        if not size:
+        if start < last:
             continue
-        left, at = -(-size * 4 // 3), 0
-        padding = -left % 4
-        for line_break in BREAK.finditer(lines):
-            if left <= line_break.start() - at:
+        data, _ = first_bytes(text, start, FIRST_BYTES)
+        while (size := stated_size(data)) > len(data):
+            data, _ = first_bytes(text, start, size)
+            if len(data) < size:
+                size = 0
                 break
-            left, at = left - (line_break.start() - at), line_break.end()
-        last = start + at + left
-        while padding and text[last:last + 1] == b"=":
-            last, padding = last + 1, padding - 1
-        yield start, last
+        if size:
+            data, end = first_bytes(text, start, size)
+            if confirmed(data):
+                last = end
+                yield start, end
 
 
 def is_signed_token(data: bytes) -> bool:
@@ -165,8 +181,9 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     for kind, pattern, confirmed in STRUCTURES:
         spans += [(kind, *m.span()) for m in pattern.finditer(text) if confirmed(m[0])]
-    for kind, begin, key_size in (("der", DER_BASE64, der_key_size), ("openssh", OPENSSH, openssh_key_size)):
-        spans += [(kind, *span) for span in encoded_keys(text, begin, key_size)]
+    for kind, begin, stated_size, confirmed in (("der", DER_BASE64, der_size, is_der_key),
+                                                ("openssh", OPENSSH, openssh_size, lambda data: True)):
+        spans += [(kind, *span) for span in encoded_keys(text, begin, stated_size, confirmed)]
     if spans and not text.isascii():
         chars, last, count = {}, 0, 0
         for at in sorted({x for _, *span in spans for x in span}):
