@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pingtrail.llm.common import Numbered, id_and_text, id_type, map_slices, read_documents, share_file
 from pingtrail.llm.lexicon import Lexicon, compile_lexicon
+from pingtrail.session import written_once
 
 # White space as Unicode defines it; Python's own \s also has four control characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -225,10 +226,21 @@ def _encoder(vocabulary_path: str, lexicon_name: str) -> Encoder:
 
 
 def frequent_words(texts: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The `limit` most frequent words (runs of letters) of all texts, most frequent first, ties by word."""
+    """The most frequent words (runs of letters) of all texts: as many whole classes of like counts as `limit` has room for.
+
+    Only the sizes of the classes, each about one percent wide, and the words
+    themselves reach Spark's driver, so neither grows with the number of tasks.
+    """
     words = texts.select(F.explode(F.split(F.col("text").cast("string"), r"[^\p{L}]+")).alias("word"))
-    top = words.filter("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return [row.word for row in top.collect()]
+    counts = written_once(words.filter("word != ''").groupBy("word").agg(
+        F.floor(F.log2(F.count(F.lit(1))) * 64).alias("class")), "word-counts")
+    lowest, room = None, limit
+    for row in counts.groupBy("class").count().orderBy(F.desc("class")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["class"]
+    return [] if lowest is None else [row.word for row in counts.filter(F.col("class") >= lowest).select("word").collect()]
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -237,8 +249,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
 
     `tokenizer` is the path of a byte-level tokenizer file on the driver. A null
     text counts as empty: no ids. Repeated rows give repeated results, an empty
-    table an empty one. The `lexicon_words` most frequent words of the corpus
-    are compiled; any number of them gives the same ids.
+    table an empty one. Up to `lexicon_words` of the most frequent words
+    of the corpus are compiled; any number of them gives the same ids.
     """
     spark, texts = docs.sparkSession, id_and_text(docs, id_col, text_col)
     vocabulary = Vocabulary(tokenizer)
