@@ -22,9 +22,8 @@ from pingtrail.llm.common import Numbered, id_hash, id_type, map_slices, read_do
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 
-# The sample that the network is trained on: documents of each language, and characters of each document.
+# The network is trained on the whole texts of this many documents of each language.
 SAMPLE_DOCUMENTS = 300
-SAMPLE_CHARS = 600
 # Longer words are read in pieces of this many bytes.
 WORD_BYTES = 24
 # Words that a worker remembers before it starts afresh; bounds its memory, not its results.
@@ -129,23 +128,21 @@ class ByteNetwork:
         return out
 
 
-def train_network(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> ByteNetwork | None:
+def train_network(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ByteNetwork | None:
     """Fit a network on (doc_id, text, lang) rows; rows without text or language are left out.
 
     The sample is at most `documents` rows of each language, lowest hash of the
-    id first, and `chars` characters from a hashed place of each. Without any
-    labelled row there is no network: None.
+    id first. Of their whole texts, the distinct words are learned from. Without
+    any labelled row there is no network: None.
     """
-    key = id_hash()
-    place = F.pmod(key, F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1
     rows = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
-    sample = (thinned(rows, "lang", documents)
-              .select("lang", key.alias("key"), F.substring("text", place, F.lit(chars)).alias("text"))
-              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
-              .filter(F.col("n") <= documents).orderBy("lang", "n").collect())
-    languages = sorted({row.lang for row in sample})
-    pairs = sorted({(word[a:a + WORD_BYTES], languages.index(row.lang)) for row in sample
-                    for word in row.text.encode().lower().split() for a in range(0, len(word), WORD_BYTES)})
+    sample = thinned(rows, "lang", documents).withColumn("key", id_hash()) \
+        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text"))) \
+        .filter(F.col("n") <= documents)
+    found = sample.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).distinct().collect()
+    languages = sorted({row.lang for row in found})
+    pairs = sorted({(word[a:a + WORD_BYTES], languages.index(row.lang)) for row in found
+                    for word in [row.word.encode().lower()] for a in range(0, len(word), WORD_BYTES)})
     if not pairs:
         return None
     network = ByteNetwork(languages)
