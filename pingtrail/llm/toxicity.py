@@ -27,8 +27,8 @@ WORD_LETTERS = 20
 TOXIC_LANDMARKS, OTHER_LANDMARKS = 24, 4
 WORST_WORDS = 5
 
-# The sample that is learned from: documents of each label, and characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1500, 10_000
+# The whole texts of this many documents of each label are learned from.
+SAMPLE_DOCUMENTS = 1500
 REMEMBERED_WORDS = 800_000
 # Stands for the padding of one word, so that it never equals that of another.
 NO_LETTER = np.uint32(0xFFFF_FFFF)
@@ -48,6 +48,20 @@ def spelled_out(chunks: list[str], short: np.ndarray) -> list[str]:
     return [word for word in joined if len(word) >= LENGTH]
 
 
+def pieces(word: str) -> list[str]:
+    """A word as overlapping pieces of at most `WORD_LETTERS` letters; none if it is shorter than a subsequence."""
+    step = WORD_LETTERS // 2
+    return [word[a:a + WORD_LETTERS] for a in range(0, max(len(word) - step, 1), step)] if len(word) >= LENGTH else []
+
+
+def distinct_pieces(text: str) -> list[str]:
+    """The pieces of all words of a text, each once, in order."""
+    chunks = text.lower().split()
+    words = [NOT_LETTERS.sub("", chunk) for chunk in chunks]
+    short = np.array([len(word) < LENGTH for word in words], bool)
+    return sorted(set(chain.from_iterable(map(pieces, {*words, *spelled_out(chunks, short)}))))
+
+
 def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Common subsequences of `LENGTH` letters of each word of `a` with each of `b`, weighted by the room they take.
 
@@ -110,13 +124,11 @@ class WordMachine:
 
     def margins(self, words: list[str]) -> np.ndarray:
         """How far each word is on the toxic side; words of fewer letters than a subsequence are far from it."""
-        step = WORD_LETTERS // 2
-        pieces = [(i, w[a:a + WORD_LETTERS]) for i, w in enumerate(words) if len(w) >= LENGTH
-                  for a in range(0, max(len(w) - step, 1), step)]
+        cut = [(i, piece) for i, word in enumerate(words) for piece in pieces(word)]
         out = np.full(len(words), -2, np.float32)
-        if pieces:
-            found = self.features([piece for _, piece in pieces]) @ self.weights + self.bias
-            np.maximum.at(out, [i for i, _ in pieces], found.clip(-2, 2))
+        if cut:
+            found = self.features([piece for _, piece in cut]) @ self.weights + self.bias
+            np.maximum.at(out, [i for i, _ in cut], found.clip(-2, 2))
         return out
 
 
@@ -191,29 +203,29 @@ def train_judge(docs: DataFrame, labels: DataFrame) -> Judge | None:
     """Learn from the texts of `docs` that `labels`, rows (doc_id, toxic), mark; null texts and labels are left out.
 
     The sample is at most `SAMPLE_DOCUMENTS` rows of each label, lowest hash of
-    the id first, and the first `SAMPLE_CHARS` characters of each. It is drawn from
-    the labels, so that texts outside it are never moved. If a label is missing
-    altogether there is nothing to learn: None.
+    the id first. It is drawn from the labels, so that texts outside it are never
+    moved, and only the distinct words of its texts leave the tasks. If a label is
+    missing altogether there is nothing to learn: None.
     """
     marked = thinned(labels.filter("toxic is not null").select("doc_id", F.expr("toxic = 1 AS toxic")), "toxic",
                      SAMPLE_DOCUMENTS)
     rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(marked), "doc_id").select(
-        F.substring("text", 1, SAMPLE_CHARS).alias("text"), "toxic", id_hash().alias("key"))
-    sample = rows.withColumn("n", F.row_number().over(Window.partitionBy("toxic").orderBy("key", "text"))) \
+        F.col("text").cast("binary").alias("text"), "toxic", id_hash().alias("key"))
+
+    def cut(batch: pa.RecordBatch) -> dict:
+        found = [distinct_pieces(text.decode("utf-8", "replace")) for text in batch["text"].to_pylist()]
+        return {"toxic": batch["toxic"], "key": batch["key"], "words": found}
+
+    sample = map_slices(rows, lambda: cut, "toxic boolean, key long, words array<string>") \
+        .withColumn("n", F.row_number().over(Window.partitionBy("toxic").orderBy("key", "words"))) \
         .filter(F.col("n") <= SAMPLE_DOCUMENTS).orderBy("toxic", "n").collect()
-    texts, toxic = [row.text for row in sample], np.array([row.toxic for row in sample], bool)
+    words, toxic = [{*row.words} for row in sample], np.array([row.toxic for row in sample], bool)
     if not toxic.any() or toxic.all():
         return None
-    words = []
-    for text in texts:
-        chunks = text.lower().split()
-        own = [NOT_LETTERS.sub("", chunk) for chunk in chunks]
-        short = np.array([len(word) < LENGTH for word in own], bool)
-        words.append({w[:WORD_LETTERS] for w in own + spelled_out(chunks, short) if len(w) >= LENGTH})
     bad, good = (Counter(chain.from_iterable(w for w, t in zip(words, toxic) if t == label)) for label in (True, False))
     # A word speaks for toxicity if texts with it are far more often toxic than not; rare words need more proof.
     share = {w: (n / toxic.sum()) / (n / toxic.sum() + (good[w] + 2) / (~toxic).sum()) for w, n in bad.items() if n > 1}
-    signs = sorted((w for w in share if share[w] > 0.8), key=lambda w: (-bad[w] * share[w], w))[:3000]
+    signs = sorted((w for w in share if share[w] > 0.8), key=lambda w: (-bad[w] * share[w], w))
     plain = [w for w, _ in sorted(good.items(), key=lambda x: (x[0] not in share, -x[1], x[0]))
              if share.get(w, 0) < 0.6]
     plain = plain[:5000] + plain[5000::max(len(plain) // 5000, 1)]
@@ -226,7 +238,7 @@ def train_judge(docs: DataFrame, labels: DataFrame) -> Judge | None:
     weight /= np.where(label, weight[label].sum(), weight[~label].sum())
     machine.train(signs + plain, label, weight)
     judge = Judge(machine)
-    judge.fit(texts, toxic)
+    judge.fit([" ".join(row.words) for row in sample], toxic)
     judge._forget()
     return judge
 
