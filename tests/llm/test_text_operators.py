@@ -78,6 +78,10 @@ def test_languages_of_held_out_words(spark, docs, nothing):
     network = language.train_network(made.filter("doc_id < 80"))
     found = {r.doc_id: r for r in language.identify_languages(made.filter("doc_id >= 80"), network).collect()}
     assert all(found[i].lang_pred == lang and 0.5 < found[i].score <= 1 for i, _, lang in rows[80:])
+    # What tells the languages apart may come late in a text.
+    late = made.filter("doc_id < 80").selectExpr("doc_id", "concat(repeat('12 ', 5000), text) AS text", "lang")
+    found = language.identify_languages(made.filter("doc_id >= 80"), language.train_network(late)).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in found)
     odd = language.identify_languages(docs, network).collect()
     assert {r.doc_id for r in odd if r.lang_pred == "und"} == {6, 7, 8, 11}
     assert language.train_network(nothing) is None
@@ -252,6 +256,27 @@ def test_secrets_are_confirmed_by_structure(docs, texts):
     assert secret_scan.scan_secrets(docs).count() == len(texts)
 
 
+def test_key_search_decodes_what_lengths_state(monkeypatch):
+    # Made-up lines that each begin like a key of 1,191 bytes, and a made-up private key in the OpenSSH layout.
+    rng = random.Random(1)
+    lines = "\n".join("MIIEowIB" + "".join(rng.choice("ghijklmn") for _ in range(56)) for _ in range(3000))
+    decoded, plain = [], secret_scan._base64
+    monkeypatch.setattr(secret_scan, "_base64", lambda data: decoded.append(len(data)) or plain(data))
+    assert secret_scan.find_secrets(lines.encode()) == []
+    assert sum(decoded) < 100 * len(lines)
+    part = lambda data: struct.pack(">I", len(data)) + data
+    key = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + struct.pack(">I", 1) + part(b"p" * 51) + part(b"s" * 136)
+    wrapped = re.sub("(.{70})", r"\1\n", base64.b64encode(key).decode())
+    assert secret_scan.find_secrets(f"KEY\n{wrapped}\nEND".encode()) == [("openssh", 4, 4 + len(wrapped))]
+    assert secret_scan.find_secrets(wrapped[:-60].encode()) == []
+
+
+def test_frequent_words_are_whole_classes(spark):
+    texts = spark.createDataFrame([("a a a a b b b, c1c d e",), (None,), ("",)], "text string")
+    assert [sorted(bpe.frequent_words(texts, n)) for n in (0, 1, 4, 5)] == [
+        [], ["a"], ["a", "b", "c"], ["a", "b", "c", "d", "e"]]
+
+
 def test_shards_are_even_and_stable(docs, texts):
     names = [f"s{i}" for i in range(10)]
     table, fewer = sharding.fill_table(names, 1009), sharding.fill_table(names[:-1], 1009)
