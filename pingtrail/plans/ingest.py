@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -256,11 +257,7 @@ def stage_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write pings as one staged CSV file per day, city and route; report each file's path and rows."""
     t = Tables(spark, tables_dir)
     layout = staged_csv.staged_layout(attach_city(t.pings, t.routes, t.cities))
-    path = output_dir(spark, "staged", tables_dir)
-    staged_csv.write_staged(layout, path)
-    written = spark.read.option("header", True).csv(path)
-    return written.groupBy("folder", "file").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.concat("folder", F.lit("/"), "file", F.lit(".csv")).alias("path"), "rows")
+    return staged_csv.write_staged(layout, f"{output_dir(spark, 'staged', tables_dir)}/{uuid.uuid4().hex}")
 
 
 # Backfill planning ---------------------------------------------------------------------

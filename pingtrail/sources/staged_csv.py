@@ -9,10 +9,19 @@ grouped or re-read.
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.functions.text import day_tag
+from pingtrail.session import written_once
 from pingtrail.sources.telemetry_json import whole_number
 
 # A record ends at a line break outside quotes. The patterns never give characters back, so they take linear time.
@@ -114,7 +123,51 @@ def staged_layout(pings_with_city: DataFrame) -> DataFrame:
     )
 
 
-def write_staged(layout: DataFrame, path: str) -> None:
-    """Write one CSV file (with header) per (folder, file), under Spark's partition directories."""
-    (layout.repartition("folder", "file").write.mode("overwrite").option("header", True)
-     .partitionBy("folder", "file").csv(path))
+def csv_line(columns: list[str]) -> Column:
+    """The columns as one CSV line: nulls as empty cells, and quotes around texts that would not read back without."""
+    def cell(name: str) -> Column:
+        text = F.col(name).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.isNull(), "").when(text.rlike(r'^$|^\s|\s$|[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(cell, columns))
+
+
+def write_staged(layout: DataFrame, path: str) -> DataFrame:
+    """Write `<folder>/<file>.csv` with a header below the new folder `path`; return each file's (path, rows).
+
+    Each file is streamed by one task, and put in place when it is whole, so that
+    a task can be repeated. All files appear in `path` together, once the
+    last one is written. Executors reach `path` through Arrow's file systems.
+    """
+    spark = layout.sparkSession
+    columns = [c for c in layout.columns if c not in ("folder", "file")]
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    target, unfinished = hadoop.Path(path), hadoop.Path(f"{path}-unfinished-{uuid.uuid4().hex}")
+    whole, parts = hadoop.Path(unfinished, "whole"), hadoop.Path(unfinished, "parts")
+    store = target.getFileSystem(conf)
+    store.mkdirs(whole)
+    store.mkdirs(parts)
+    uri = store.makeQualified(unfinished).toString()
+    header = (",".join(columns) + "\n").encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["line"].to_pylist()))
+        for name, lines in groupby(rows, key=itemgetter(0)):
+            final, part, count = f"{root}/whole/{name}", f"{root}/parts/{uuid.uuid4().hex}", 0
+            files.create_dir(os.path.dirname(final))
+            with files.open_output_stream(part) as out:
+                out.write(header)
+                for count, (_, line) in enumerate(lines, 1):
+                    out.write(f"{line}\n".encode())
+            files.move(part, final)
+            yield pa.RecordBatch.from_pydict({"path": [name], "rows": [count]})
+
+    lines = layout.select(F.concat("folder", F.lit("/"), "file", F.lit(".csv")).alias("path"), csv_line(columns).alias("line"))
+    report = written_once(lines.repartition("path").sortWithinPartitions("path").mapInArrow(write, "path string, rows long"),
+                          "staged-files")
+    if store.exists(target) or not store.rename(whole, target):
+        raise OSError(f"could not move the written files to {path}")
+    store.delete(unfinished, True)
+    return report

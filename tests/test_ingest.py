@@ -167,3 +167,26 @@ def test_snapshot_rows_newest_file(spark):
 def test_city_directory_validation(spark, data_root):
     with pytest.raises(ingest.ValidationError):
         ingest._fail_if_any(spark.createDataFrame([(1,)], "x long"), "test")
+
+
+def test_staged_files_have_their_names_and_read_back(spark, scratch):
+    # Made-up pings whose texts need quotes: outer spaces, quotes, commas, line breaks, nothing at all.
+    odd = [" A 1 ", 'x "7"', "a,b", "two\nlines", "", None, "é", '"']
+    rows = [(dt.date(2024, 3, 1 + i % 2), "riga", 5, name, i) for i, name in enumerate(odd * 2)]
+    pings = spark.createDataFrame(rows, "event_date date, city string, bus_id long, gosnum string, speed int") \
+        .selectExpr("*", "'u' AS uniqueid", "timestamp_ntz'2024-03-01 10:00:00.25' AS timestamp", "1 AS heading", "24.1D AS lon",
+                    "-1.0E-5D AS lat", "CAST(NULL AS int) AS direction", "' ' AS bortnum", "0 AS probeg",
+                    "timestamp_ntz'2024-03-02 00:00:00' AS upload_date")
+    target = os.path.join(scratch, "staged")
+    report = staged_csv.write_staged(staged_csv.staged_layout(pings), target)
+    names = [f"telemetry_2024_03_0{d}/riga_5_2024_03_0{d}.csv" for d in (1, 2)]
+    assert sorted(map(tuple, report.collect())) == [(name, 8) for name in names]
+    assert os.listdir(scratch) == ["staged"]
+    assert sorted(os.path.relpath(os.path.join(d, f), target) for d, _, files in os.walk(target) for f in files) == names
+    files = spark.createDataFrame([(n, open(os.path.join(target, n), newline="").read()) for n in names], "path string, body string")
+    back = staged_csv.telemetry_rows(files).select("gosnum", "speed", "bortnum", "lat", "direction", F.col("timestamp").cast("string"))
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [
+        (name, i, " ", -1e-5, None, "2024-03-01 10:00:00.25") for *_, name, i in rows]
+    with pytest.raises(OSError):
+        staged_csv.write_staged(staged_csv.staged_layout(pings), target)
+    assert staged_csv.write_staged(staged_csv.staged_layout(pings.limit(0)), os.path.join(scratch, "none")).count() == 0
