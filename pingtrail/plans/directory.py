@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pingtrail.functions.text import route_type
 from pingtrail.plans import ingest
+from pingtrail.schemas import PING_COLUMNS
 from pingtrail.session import output_dir, work_dir, written_once
 from pingtrail.sources import staged_csv
 from pingtrail.sources.tables import Tables
@@ -62,17 +63,29 @@ def write_snapshots(cities: DataFrame, routes: DataFrame, day: dt.date, folder:
     return rows
 
 
-def load_audit(staged_files: DataFrame, responses: DataFrame, pings: DataFrame) -> DataFrame:
-    """Per landed route-day: distinct pings in its file, in its newest response and in the table, and those missing there."""
-    day, ping = ["day", "city", "route_id"], ["uniqueid", "timestamp"]
-    files = staged_files.filter(F.col("path").rlike(STAGED_FILE)).select(
+def staged_route_days(staged_files: DataFrame) -> DataFrame:
+    """(path, day, city, route_id) of every staged telemetry file, by its name."""
+    return staged_files.filter(F.col("path").rlike(STAGED_FILE)).select(
         "path", F.to_date(F.regexp_extract("path", STAGED_FILE, 1), "yyyy_MM_dd").alias("day"),
         F.regexp_extract("path", STAGED_FILE, 2).alias("city"),
         F.regexp_extract("path", STAGED_FILE, 3).cast("long").alias("route_id"))
-    in_files = staged_csv.telemetry_rows(staged_files).join(files, "path").select(*day, *ping, F.lit("file").alias("origin"))
-    good, _, _ = ingest.split_responses(responses, ingest.DEFAULT_LOAD_TIME)
-    landed = in_files.unionByName(good.select(*day, *ping, F.lit("response").alias("origin"))) \
-        .filter("uniqueid is not null and timestamp is not null").groupBy(*day, *ping) \
+
+
+def landed_rows(staged_files: DataFrame, responses: DataFrame, load_time) -> DataFrame:
+    """Ping rows of all staged files and of each route-day's newest response, with their route-day and `origin`."""
+    day, values = ["day", "city", "route_id"], [c for c in PING_COLUMNS if c not in ("upload_date", "event_date")]
+    in_files = staged_csv.telemetry_rows(staged_files).join(staged_route_days(staged_files), "path")
+    good, _, _ = ingest.split_responses(responses, load_time)
+    return in_files.select(*day, *values, F.lit("file").alias("origin")) \
+        .unionByName(good.select(*day, *values, F.lit("response").alias("origin"))) \
+        .filter("uniqueid is not null and timestamp is not null")
+
+
+def load_audit(staged_files: DataFrame, responses: DataFrame, pings: DataFrame) -> DataFrame:
+    """Per landed route-day: distinct pings in its file, in its newest response and in the table, and those missing there."""
+    day, ping = ["day", "city", "route_id"], ["uniqueid", "timestamp"]
+    files = staged_route_days(staged_files)
+    landed = landed_rows(staged_files, responses, ingest.DEFAULT_LOAD_TIME).groupBy(*day, *ping) \
         .agg(F.bool_or(F.col("origin") == "file").alias("in_file"), F.bool_or(F.col("origin") == "response").alias("in_response"))
     known = pings.select(F.col("bus_id").alias("route_id"), *ping).distinct().withColumn("known", F.lit(True))
     counts = landed.join(known, ["route_id", *ping], "left").groupBy(*day).agg(

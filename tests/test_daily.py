@@ -7,6 +7,7 @@ import os
 import pytest
 
 from pingtrail.plans import daily, ingest
+from pingtrail.plans.directory import load_audit
 from pingtrail.schemas import PING_COLUMNS, PINGS
 
 DAY, NEXT = dt.date(2024, 3, 30), dt.date(2024, 3, 31)
@@ -116,3 +117,31 @@ def test_daily_run_over_whole_tables(spark, data_root, scratch):
     assert loaded == sum(r.rows for r in first)
     assert sorted(daily.daily_ingest_run(spark, folder, state=scratch).collect()) == sorted(first)
     assert daily.current_pings(spark, folder, scratch).count() == pings.count()
+
+
+def test_missing_pings_are_added_once(spark, folder, monkeypatch):
+    body = ("timestamp,uniqueid,lon,lat\n2024-03-31 10:00:00,both,1,1\n2024-03-31 11:00:00,extra,1,2\n"
+            "2024-03-31 11:00:00,extra,1,3\n2024-03-31 11:00:00,extra,1,3\n2024-03-31 12:00:00,nowhere,,\n")
+    spark.createDataFrame([("telemetry_2024_03_31/a_1_2024_03_31.csv", body, dt.datetime(2024, 4, 1))],
+                          "path string, body string, written_at timestamp_ntz") \
+        .write.mode("append").parquet(f"{folder}/staged_files.parquet")
+    land(spark, folder, [(4, 1, NEXT, payload("both", 1))])
+    state = f"{folder}/state"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(daily, "overwrite_days", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            daily.repair_ping_loads(spark, folder, state=state)
+    for _ in range(2):
+        added = daily.repair_ping_loads(spark, folder, state=state)
+        assert added.columns == PING_COLUMNS
+        assert sorted((r.uniqueid, r.bus_id, r.lon, r.lat) for r in added.collect()) == [
+            ("both", 1, 49.1, 55.8), ("extra", 1, 1.0, 2.0), ("extra", 1, 1.0, 3.0), ("new1", 1, 49.1, 55.8),
+            ("staged", 3, 49.1, 55.8)]
+        assert vehicles(spark, folder) == ["both", "extra", "extra", "new1", "old1", "old2", "old3", "past", "staged"]
+    t = daily.Tables(spark, folder)
+    left = load_audit(t.staged_files, t.ping_responses, daily.current_pings(spark, folder, state))
+    assert {r.route_id: r.missing_pings for r in left.filter("missing_pings > 0").collect()} == {1: 1}
