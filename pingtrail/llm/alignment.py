@@ -66,14 +66,15 @@ class TokenizerPair:
         self.b_tokens = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                          for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = [*map(len, self.a_tokens)], [*map(len, self.b_tokens)]
+        self.b_space = self.b.piece_to_id("▁")
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
         """Both token lists of each text, which starts with a space; None where their bytes are not the text's."""
         a = self.a.encode_batch_fast(texts, add_special_tokens=False)
-        b = self.b.encode([text[1:] for text in texts], num_threads=1)  # it adds the space itself
+        b = self.b.encode([text[1:] for text in texts], num_threads=1)  # it adds the space itself, unless nothing follows
         a_token, b_token = self.a_tokens.__getitem__, self.b_tokens.__getitem__
         for text, found, y in zip(texts, a, b):
-            x = found.ids
+            x, y = found.ids, y or [self.b_space]
             same = b"".join(map(a_token, x)) == b"".join(map(b_token, y)) == text.encode()
             yield (x, y) if same else None
 
@@ -101,28 +102,44 @@ class Aligner:
     def __init__(self, tokenizers: TokenizerPair):
         self.tokenizers = tokenizers
         self.pairs = tokenizers.links()
+        self.a_sizes, self.b_sizes = np.array(tokenizers.a_sizes), np.array(tokenizers.b_sizes)
+        # How a token is written within its group and as the last of its kind there: A's ids first, then B's.
+        self.words = [f"{i}{mark}" for i in range(len(self.a_sizes)) for mark in ",|"]
+        self.words += [f"{i}{mark}" for i in range(len(self.b_sizes)) for mark in ",;"]
         self._forget()
 
     def _forget(self) -> None:
         self.stretches = Numbered()
-        self.groups: list[str | None] = []  # None: the tokens' bytes are not those of the text
-        self.sizes = np.empty((0, 3), np.int64)  # tokens of A and of B, groups
+        # Tokens of A and of B, groups; zeros where the tokens' bytes are not those of the text.
+        self.sizes = np.empty((0, 3), np.int64)
         self.links, self.starts = np.empty(0, "<u4"), np.empty(0, np.int64)
+        self.written, self.written_starts = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def _learn(self, stretches: list[str]) -> None:
-        """Append the groups of new stretches, and their links as places in `pairs`."""
-        pair, n_b = self.tokenizers, len(self.tokenizers.b_tokens)
-        sizes, links = [], []
-        for ids in pair.encode(stretches):
-            groups = group_tokens(*ids, pair.a_sizes, pair.b_sizes) if ids else []
-            self.groups.append(group_text(groups) if ids else None)
-            sizes += (len(ids[0]), len(ids[1]), len(groups)) if ids else (0, 0, 0)
-            # Tokens have at least one byte, so only the last two of a group end together.
-            links += [a[-1] * n_b + b[-1] for a, b in groups]
-        sizes, links = np.array(sizes).reshape(-1, 3), np.array(links, np.int64)
-        self.starts = np.concatenate([self.starts, len(self.links) + np.cumsum(sizes[:, 2]) - sizes[:, 2]])
+        """Append the groups of new stretches as places in `words`, and their links as places in `pairs`."""
+        found = [ids or ((), ()) for ids in self.tokenizers.encode(stretches)]
+        n_a, n_b = (np.array([len(ids[k]) for ids in found]) for k in (0, 1))
+        a, b = (np.fromiter(chain.from_iterable(ids[k] for ids in found), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
+        # Both lists cover the same bytes, so their ends can be compared over all stretches at once.
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        # Tokens have at least one byte, so only the last two of a group end together.
+        links = a[a_last] * len(self.b_sizes) + b[b_last]
+        n_groups = np.bincount(np.repeat(np.arange(len(found)), n_a)[a_last], minlength=len(found))
+
+        # A token of A comes after B's tokens of earlier groups, one of B after A's tokens up to its own group.
+        written = np.empty(len(a) + len(b), np.int32)
+        b_before = np.concatenate([[0], np.flatnonzero(b_last) + 1])
+        a_before = np.flatnonzero(a_last) + 1
+        written[np.arange(len(a)) + b_before[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        written[np.arange(len(b)) + a_before[np.cumsum(b_last) - b_last]] = 2 * (len(self.a_sizes) + b) + b_last
+
+        n = n_a + n_b
+        self.starts = np.concatenate([self.starts, len(self.links) + np.cumsum(n_groups) - n_groups])
         self.links = np.concatenate([self.links, np.searchsorted(self.pairs, links).astype("<u4")])
-        self.sizes = np.concatenate([self.sizes, sizes])
+        self.written_starts = np.concatenate([self.written_starts, len(self.written) + np.cumsum(n) - n])
+        self.written = np.concatenate([self.written, written])
+        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups], axis=1)])
 
     def align(self, texts: list[bytes | None]) -> dict:
         """Columns n_a, n_b, n_groups, groups (as text) and links; zeros and nothing for texts without tokens."""
@@ -137,11 +154,11 @@ class Aligner:
         rows = []
         for a, b in pairwise(ends):
             own = numbers[a:b]
-            groups = [self.groups[i] for i in own]
-            if None in groups:
-                own, groups = own[:0], []
             sizes = self.sizes[own]
-            rows.append((*sizes.sum(axis=0).tolist(), ";".join(groups),
+            if not sizes[:, 0].all():
+                own, sizes = own[:0], sizes[:0]
+            written = gather(self.written, self.written_starts[own], sizes[:, 0] + sizes[:, 1])
+            rows.append((*sizes.sum(axis=0).tolist(), "".join(map(self.words.__getitem__, written.tolist()))[:-1],
                          gather(self.links, self.starts[own], sizes[:, 2]).tobytes()))
         return dict(zip(("n_a", "n_b", "n_groups", "groups", "links"), zip(*rows)))
 

@@ -70,6 +70,14 @@ def test_no_token_crosses_a_cut(tokenizers):
     assert all(tokenizers.b_tokens) and len(tokenizers.links()) < 1_000_000
 
 
+def test_one_space_at_the_end_is_a_token_of_its_own(tokenizers):
+    texts = ["a ", "two words ", "a\n ", "a  ", "\n"]
+    found = alignment.Aligner(tokenizers).align([t.encode() for t in texts])
+    plain = [plainly(tokenizers, t) for t in texts]
+    assert found["groups"] == tuple(map(alignment.group_text, plain)) and all(plain)
+    assert found["n_b"] == tuple(sum(len(b) for _, b in groups) for groups in plain)
+
+
 def test_groups_of_known_tokens():
     sizes = [1, 2, 3]
     assert alignment.group_tokens([0, 1, 2], [2, 0, 1], sizes, sizes) == [([0, 1], [2]), ([2], [0, 1])]
