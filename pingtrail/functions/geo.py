@@ -119,6 +119,11 @@ def point_segment_distance(px: Column, py: Column, x1: Column, y1: Column, x2: C
     len2 = dx * dx + dy * dy
     t = F.when(len2 > 0, ((px - x1) * dx + (py - y1) * dy) / len2).otherwise(F.lit(0.0))
     t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
-    cx = x1 + t * dx
-    cy = y1 + t * dy
-    return F.sqrt((px - cx) * (px - cx) + (py - cy) * (py - cy))
+
+    def distance(t: Column) -> Column:
+        cx = x1 + t * dx
+        cy = y1 + t * dy
+        return F.sqrt((px - cx) * (px - cx) + (py - cy) * (py - cy))
+
+    # An array of one gives `t` a name; array functions would otherwise compute it anew at each use.
+    return F.get(F.transform(F.array(t), distance), F.lit(0))

@@ -150,20 +150,32 @@ def locate(pings_xy: DataFrame, cells: DataFrame, cell: float, buffer: float,
     def seg_dist(s):
         return point_segment_distance(px, py, s["x1"], s["y1"], s["x2"], s["y2"])
 
-    out = j.withColumn("_dmin", F.array_min(F.transform("stops", stop_dist)))
-    winners = F.filter("stops", lambda s: (stop_dist(s) == F.col("_dmin")) & (F.col("_dmin") <= F.lit(buffer)))
-    out = out.withColumn("near_stops", F.array_sort(F.transform(winners, lambda s: F.struct(
-        F.col("_dmin").alias("dist"), s["stop_id"].alias("stop_id"), s["stop_name"].alias("stop_name")))))
-    on = F.coalesce(F.col("_dmin") <= F.lit(buffer), F.lit(False)) | F.coalesce(
-        F.exists("segs", lambda s: seg_dist(s) <= F.lit(buffer)), F.lit(False))
-    out = out.withColumn("on_network", on)
+    def in_box(s):
+        # Cheaper than a distance. The metre more leaves the border itself to the distance.
+        reach = F.lit(buffer + 1.0)
+        return ((px >= F.least(s["x1"], s["x2"]) - reach) & (px <= F.greatest(s["x1"], s["x2"]) + reach)
+                & (py >= F.least(s["y1"], s["y2"]) - reach) & (py <= F.greatest(s["y1"], s["y2"]) + reach))
+
+    measured = {"_dmin": F.array_min(F.transform("stops", stop_dist))}
     if road_detail:
-        roads = F.array_sort(F.filter(
-            F.transform("segs", lambda s: F.struct(
+        measured["_roads"] = F.filter(
+            F.transform(F.filter("segs", in_box), lambda s: F.struct(
                 seg_dist(s).alias("dist"), s["road_id"].alias("road_id"),
                 s["x1"].alias("x1"), s["y1"].alias("y1"), s["x2"].alias("x2"), s["y2"].alias("y2"))),
-            lambda c: c["dist"] <= F.lit(buffer)))
-        out = out.withColumn("near_roads", roads).withColumn("near_road", F.try_element_at("near_roads", F.lit(1)))
+            lambda c: c["dist"] <= F.lit(buffer))
+    # Filters on the results do not move below a generator, which would compute all distances once more for each.
+    out = j.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in measured.items()]))))
+    at_stop = F.coalesce(F.col("_dmin") <= F.lit(buffer), F.lit(False))
+    winners = F.when(at_stop, F.filter("stops", lambda s: stop_dist(s) == F.col("_dmin"))).when(
+        F.col("stops").isNotNull(), F.array().cast(j.schema["stops"].dataType))
+    out = out.withColumn("near_stops", F.array_sort(F.transform(winners, lambda s: F.struct(
+        F.col("_dmin").alias("dist"), s["stop_id"].alias("stop_id"), s["stop_name"].alias("stop_name")))))
+    if road_detail:
+        out = out.withColumn("on_network", at_stop | F.coalesce(F.size("_roads") > 0, F.lit(False))) \
+            .withColumn("near_roads", F.array_sort("_roads")).withColumn("near_road", F.array_min("_roads")).drop("_roads")
+    else:
+        out = out.withColumn("on_network", at_stop | F.coalesce(
+            F.exists("segs", lambda s: in_box(s) & (seg_dist(s) <= F.lit(buffer))), F.lit(False)))
     return out.drop("cx", "cy", "stops", "segs", "_dmin")
 
 

@@ -98,3 +98,15 @@ def spatial_pieces(spark, segs):
                     (F.col("y1") + (F.col("y2") - F.col("y1")) * f0).alias("y1"),
                     (F.col("x1") + (F.col("x2") - F.col("x1")) * f1).alias("x2"),
                     (F.col("y1") + (F.col("y2") - F.col("y1")) * f1).alias("y2"))
+
+
+def test_road_distances_are_computed_once_whatever_is_filtered(spark):
+    # One made-up ping beside one made-up road.
+    pings = spark.createDataFrame([("a", 60.0, 20.0)], "city string, x double, y double")
+    cells = spark.createDataFrame(
+        [("a", 1, 0, None, [(7, 50.0, 0.0, 100.0, 0.0)])],
+        "city string, cx long, cy long, stops array<struct<stop_id:long,stop_name:string,sx:double,sy:double>>, "
+        "segs array<struct<road_id:long,x1:double,y1:double,x2:double,y2:double>>")
+    found = spatial.locate(pings, cells, BUFFER, BUFFER, road_detail=True).filter("near_road is not null").select("near_road")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("named_struct(dist") == 1
+    assert [tuple(r.near_road)[:2] for r in found.collect()] == [(20.0, 7)]
