@@ -85,7 +85,9 @@ def located_pings(t: Tables, net: Network, keep_unzoned: bool = False, road_deta
     return spatial.locate(xy, net.cells, net.cell, net.buffer, road_detail)
 
 
-MATCHED_COLUMNS = PING_COLUMNS + ["city", "epsg", "x", "y", "stop_id", "stop_name", "dist"]
+# What tracks, visits and trips are made from; other ping columns would only widen every shuffle.
+MATCHED_COLUMNS = ["uniqueid", "timestamp", "bus_id", "speed", "lon", "lat", "direction", "event_date",
+                   "city", "epsg", "x", "y", "stop_id", "stop_name", "dist"]
 TRACK_INPUTS = ["pings", "routes", "cities", "osm_responses"]
 
 

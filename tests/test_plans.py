@@ -51,3 +51,9 @@ def test_city_day_fetch_prunes_partitions(spark, sf0001, scratch):
     filters = [seg.split("]")[0] for seg in plan.split("PartitionFilters: [")[1:]]
     assert any("event_date#" in f and " = " in f for f in filters), filters
     assert df.count() == path_detection.telemetry_for_city_day(spark, sf0001, day=day.isoformat()).count()
+
+
+def test_matched_pings_carry_only_what_tracks_and_trips_use(spark, sf0001):
+    t = Tables(spark, sf0001)
+    columns = path_detection.corridor_pings(t, path_detection.network(t)).columns
+    assert not {"heading", "gosnum", "bortnum", "probeg", "upload_date"} & set(columns)
