@@ -108,5 +108,5 @@ def test_road_distances_are_computed_once_whatever_is_filtered(spark):
         "city string, cx long, cy long, stops array<struct<stop_id:long,stop_name:string,sx:double,sy:double>>, "
         "segs array<struct<road_id:long,x1:double,y1:double,x2:double,y2:double>>")
     found = spatial.locate(pings, cells, BUFFER, BUFFER, road_detail=True).filter("near_road is not null").select("near_road")
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("named_struct(dist") == 1
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("struct(dist") == 1
     assert [tuple(r.near_road)[:2] for r in found.collect()] == [(20.0, 7)]
