@@ -1,11 +1,12 @@
 """Track splitting and aggregation on small hand-built pings, checked against hand-computed results."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from pingtrail.operators.tracks import aggregate_tracks, split_tracks, track_details
+from pingtrail.operators.tracks import aggregate_tracks, split_tracks, track_details, vehicle_tracks
 
 T0 = dt.datetime(2024, 3, 5, 8, 0, 0)
 DAY = dt.date(2024, 3, 5)
@@ -148,3 +149,14 @@ def test_partitioning_and_row_order_do_not_matter(spark):
         per_vehicle.setdefault(r.uniqueid, set()).add(r.track)
     for tracks in per_vehicle.values():
         assert tracks == set(range(1, max(tracks) + 1))
+
+
+def test_tracks_from_runs_equal_those_from_single_pings(spark):
+    dice = random.Random(4)
+    spec = [(v, dice.randrange(7200), dice.choice([1, 1, 1, 2]), dice.choice([None, 0, 3, 20, 41]),
+             dice.choice([None, None, 10, 10, 20])) for v in "AB" for _ in range(500)]
+    df = spark.createDataFrame(rows(spec + spec[::9]), SCHEMA)
+    found = vehicle_tracks(df)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, aggregate_tracks(split_tracks(df)).collect()))
+    # The pings are shuffled once, and what they are shortened to once more.
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hash") == 2
