@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.operators.sequence import with_previous
-from pingtrail.operators.tracks import TRACK_KEYS, split_tracks
+from pingtrail.operators.tracks import TRACK_KEYS, split_runs
 
 
 def stop_visits(rows: DataFrame, keys: list[str] = TRACK_KEYS) -> DataFrame:
@@ -16,18 +16,16 @@ def stop_visits(rows: DataFrame, keys: list[str] = TRACK_KEYS) -> DataFrame:
     A visit is a maximal run of consecutive rows at the same stop. Under the track
     split rule every track is a run of unmatched rows followed by a run at one stop
     (a change of stop always starts a new track, and so does leaving a stop), so
-    the visits are exactly the matched rows of each track: one chunked scan and
-    one partial aggregate. Rows that already carry `track` are used as they are.
+    the visits are exactly the matched rows of each track. Only runs of pings with
+    the same route and stop are numbered, not the pings.
     """
-    numbered = rows if "track" in rows.columns else split_tracks(rows, keys)
-    at_stop = numbered.filter(F.col("stop_id").isNotNull())
-    first = F.min(F.struct("timestamp", "bus_id", "lon", "lat"))
+    at_stop = split_runs(rows, [F.min("speed").alias("min_speed")], keys).filter(F.col("stop_id").isNotNull())
     return at_stop.groupBy(*keys, "track").agg(
         F.max("stop_id").alias("stop_id"),
-        first["bus_id"].alias("bus_id"),
+        F.min(F.struct("timestamp", "bus_id"))["bus_id"].alias("bus_id"),
         F.min("timestamp").alias("arrival"),
-        F.max("timestamp").alias("departure"),
-        F.min("speed").alias("min_speed"),
+        F.max("until").alias("departure"),
+        F.min("min_speed").alias("min_speed"),
     ).drop("track")
 
 
