@@ -7,51 +7,41 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtrail.operators.sequence import running_count, time_chunk, with_previous
+from pingtrail.operators.sequence import run_order, runs
 from pingtrail.operators.tracks import TRACK_KEYS, split_order
 from pingtrail.session import written_once
 
 
 def observed_trips(rows: DataFrame, keys: list[str] = TRACK_KEYS) -> DataFrame:
-    """Distinct ping rows with the `trip` they belong to, numbered from 1 per vehicle and day.
+    """Runs of pings with the same route, direction and stop, with the `trip` they belong to.
 
-    A trip ends where the route changes, or where a known direction differs from
-    the trip's last known one. Each numbering is written before the next scan
-    reads it, because a scan reads its input several times.
+    Trips are numbered from 1 per vehicle and day. One ends where the route changes, or
+    where a known direction differs from the trip's last known one.
     """
-    chunk = time_chunk(F.col("timestamp"))
-    columns = [*keys, "timestamp", "bus_id", "lon", "lat", "stop_id", "direction"]
     order = [*split_order(), F.col("direction").asc_nulls_first()]
-    # Repeated rows go first, so that the order has no ties. They meet where the scans need their rows anyway.
-    pings = written_once(rows.select(*columns, chunk.alias("_chunk")).repartition(*keys, "_chunk").distinct(), "pings")
-
-    before = with_previous(pings, keys, order, ["bus_id"])
-    changed = (~F.col("_has_prev") | (F.col("bus_id") != F.col("prev_bus_id"))).cast("int")
-    runs = written_once(running_count(before.withColumn("new_run", changed).drop("prev_bus_id", "_has_prev"),
-                                      keys, order, "new_run", "run"), "runs")
-
-    known = with_previous(runs.filter("direction is not null"), [*keys, "run"], order, ["direction"])
-    turned = F.coalesce(F.col("direction") != F.col("prev_direction"), F.lit(False)).cast("int")
-    # The first row of a run starts a trip already and has no direction before it.
-    starts = known.withColumn("starts", F.col("new_run") + turned).drop("prev_direction", "_has_prev").unionByName(
-        runs.filter("direction is null").withColumn("starts", F.col("new_run")))
-    return written_once(running_count(starts, keys, order, "starts", "trip").drop("new_run", "run", "starts"), "trips")
+    found = runs(rows, keys, order, ["bus_id", "direction", "stop_id"], [])
+    day = Window.partitionBy(*keys).orderBy(*run_order())
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = found.withColumn("changed", (~F.col("bus_id").eqNullSafe(F.lag("bus_id").over(day))).cast("long")) \
+        .withColumn("service", F.sum("changed").over(so_far))
+    # The first row on a route starts a trip already and has no direction before it.
+    earlier = Window.partitionBy(*keys, "service").orderBy(*run_order()).rowsBetween(Window.unboundedPreceding, -1)
+    turned = F.coalesce(F.col("direction") != F.last("direction", ignorenulls=True).over(earlier), F.lit(False))
+    return found.withColumn("starts", F.col("changed") + turned.cast("long")) \
+        .withColumn("trip", F.sum("starts").over(so_far)).drop("changed", "service", "starts")
 
 
 def observed_timetable(rows: DataFrame, keys: list[str] = TRACK_KEYS) -> DataFrame:
     """One row per call of a trip at a stop: its place in the trip, arrival and departure."""
-    trips = observed_trips(rows, keys)
     trip = [*keys, "trip"]
-    order = [*split_order(), F.col("direction").asc_nulls_first()]
-    at_stop = with_previous(trips.filter("stop_id is not null"), trip, order, ["stop_id"])
-    new = (~F.col("_has_prev") | (F.col("stop_id") != F.col("prev_stop_id"))).cast("int")
-    calls = running_count(at_stop.withColumn("new_call", new), trip, order, "new_call", "stop_sequence") \
-        .groupBy(*trip, "bus_id", "stop_sequence", "stop_id") \
-        .agg(F.min("timestamp").alias("arrival"), F.max("timestamp").alias("departure"))
-    directions = trips.groupBy(*trip).agg(F.max("direction").alias("direction"))
-    return calls.join(directions, trip).select(
-        *trip, "bus_id", "direction", F.col("stop_sequence").cast("int").alias("stop_sequence"), "stop_id", "arrival",
-        "departure")
+    directed = observed_trips(rows, keys).withColumn("direction", F.max("direction").over(Window.partitionBy(*trip)))
+    w = Window.partitionBy(*trip).orderBy(*run_order())
+    at_stop = directed.filter("stop_id is not null").withColumn(
+        "new_call", (~F.col("stop_id").eqNullSafe(F.lag("stop_id").over(w))).cast("int"))
+    calls = at_stop.withColumn(
+        "stop_sequence", F.sum("new_call").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    return calls.groupBy(*trip, "bus_id", "direction", "stop_sequence", "stop_id") \
+        .agg(F.min("timestamp").alias("arrival"), F.max("until").alias("departure"))
 
 
 def stop_order(calls: DataFrame) -> DataFrame:
