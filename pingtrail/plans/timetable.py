@@ -23,7 +23,7 @@ def route_stop_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stops that each route serves in each direction, in the order its trips agree on."""
     t = Tables(spark, tables_dir)
     names = network(t).stops.select("city", F.col("id").alias("stop_id"), F.col("name").alias("stop_name")).distinct()
-    order = timetable.stop_order(build_observed_timetable(spark, tables_dir))
+    order = timetable.stop_order(written_once(build_observed_timetable(spark, tables_dir), "calls"))
     return order.join(names, ["city", "stop_id"], "left").select(
         "city", "bus_id", "direction", "stop_id", "stop_name", "position", "trips")
 
@@ -44,4 +44,4 @@ def transfer_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reachable_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How soon passengers get from each city's busiest stop to every other one, on each day from eight in the morning."""
     stations = written_once(station_of_stops(network(Tables(spark, tables_dir)).stops), "stations")
-    return timetable.earliest_arrivals(build_observed_timetable(spark, tables_dir), stations)
+    return timetable.earliest_arrivals(written_once(build_observed_timetable(spark, tables_dir), "calls"), stations)
