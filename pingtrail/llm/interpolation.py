@@ -30,7 +30,7 @@ from pingtrail.session import written_once
 
 CHUNK_WORDS = 500_000
 # Counts that one task adds up at once.
-RANGE_KEYS = 2_000_000
+RANGE_KEYS = 500_000
 # One training document in so many is left out of the counts on which the weights are learned.
 DELETED_SHARE = 20
 # Contexts are told apart by the power of two of their count.
