@@ -12,6 +12,7 @@ from pingtrail.operators.activity import dedupe_pings, gps_jumps, ping_gaps
 from pingtrail.operators.graph import connected_components
 from pingtrail.operators.sequence import running_count, with_previous
 from pingtrail.operators.tracks import split_tracks
+from pingtrail.plans import components
 from pingtrail.plans.components import way_components
 
 
@@ -174,3 +175,20 @@ def test_stop_pair_reliability(spark):
     assert len(r) == 1
     assert (r[0].tracks, r[0].p50_seconds, r[0].p90_seconds) == (5, 30.0, pytest.approx(76.0))
     assert r[0].spread_seconds == pytest.approx(46.0)
+
+
+def test_visits_and_path_lengths_shuffle_the_pings_once(spark):
+    # Two tracks, the first over the border between two quarters of an hour and with a change of route.
+    spec = [(890, 1, None, 0.0, 0.0, 7), (899, 1, None, 3.0, 4.0, 7), (901, 1, None, 3.0, 14.0, 8), (910, 2, 5, 3.0, 15.0, 8),
+            (920, 2, None, 9.0, 15.0, None), (930, 2, None, 9.0, 17.0, 9)]
+    pings = spark.createDataFrame(
+        [("c", dt.date(2024, 3, 5), "A", dt.datetime(2024, 3, 5, 8) + dt.timedelta(seconds=s), b, 0, 50.0, 55.0, stop, x, y, road)
+         for s, b, stop, x, y, road in spec],
+        "city string, event_date date, uniqueid string, timestamp timestamp_ntz, bus_id long, speed int, lon double, "
+        "lat double, stop_id long, x double, y double, road_id long")
+    paths = components.track_paths(pings)
+    found = [(r.track, r.bus_id, r.n_points, r.path_length_m, r.road_ids) for r in paths.orderBy("track", "bus_id").collect()]
+    assert found == [(1, 1, 3, 15.0, [7, 8]), (1, 2, 1, 1.0, [8]), (2, 2, 2, 2.0, [9])]
+    for frame in (paths, visits.stop_visits(pings)):
+        plan = frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+        assert plan.count("Exchange hash") == 2

@@ -71,3 +71,19 @@ def test_matched_pings_of_a_data_set(spark, sf0001):
                                   "snapped_x", "snapped_y"}
     assert 0 < found.count() <= spark.read.parquet(os.path.join(sf0001, "pings.parquet")).count()
     assert found.filter("snap_dist > 50 or road_id is null").isEmpty()
+
+
+def test_vehicles_are_matched_together_and_apart_from_each_other(spark):
+    dice = random.Random(6)
+    rows = [ping(20 * i, 45 * i, 15 + dice.gauss(0, 9), {1: 0, 2: 30}, vehicle) for vehicle in "abcd" for i in range(70)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    assert "FlatMapGroups" not in road_matching.match_roads(frame)._jdf.queryExecution().toString()
+    together = sorted(map(tuple, road_matching.match_roads(frame).collect()))
+    alone = [tuple(r) for v in "abcd" for r in road_matching.match_roads(frame.filter(f"uniqueid = '{v}'")).collect()]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        in_small_batches = sorted(map(tuple, road_matching.match_roads(frame).collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert together == sorted(alone) == in_small_batches and len(together) == len(rows)

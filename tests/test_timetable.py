@@ -93,3 +93,9 @@ def test_transfer_waits(spark):
     stations = spark.createDataFrame([("x", *s) for s in station.items()], "city string, stop_id long, station_id long")
     assert {tuple(r) for r in timetable.transfer_waits(df, stations).collect()} == {
         (*key, len(w), median(w)) for key, w in waits.items()}
+
+
+def test_pings_are_shuffled_once_for_a_timetable(spark):
+    # Runs of pings are shuffled once more.
+    calls = timetable.observed_timetable(spark.createDataFrame(random_pings(50), ROWS))
+    assert calls._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hash") == 2
