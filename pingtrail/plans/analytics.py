@@ -11,7 +11,7 @@ from pingtrail.operators.devices import separate_devices
 from pingtrail.operators.dimensions import attach_city, route_cities
 from pingtrail.operators.tracks import split_tracks
 from pingtrail.plans.path_detection import (
-    NEAREST_STOP_CTES, STOP_SPEED_LIMIT, corridor_pings, located_pings, network, track_snapshot,
+    NEAREST_STOP_CTES, STOP_SPEED_LIMIT, corridor_pings, located_pings, network, track_snapshot, vehicle_pings,
 )
 from pingtrail.session import broadcast_if_small
 from pingtrail.sources.tables import Tables
@@ -156,7 +156,7 @@ def route_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _visits(t: Tables) -> DataFrame:
-    return visits.stop_visits(corridor_pings(t, network(t)))
+    return visits.stop_visits(vehicle_pings(t, network(t)))
 
 
 def stop_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:

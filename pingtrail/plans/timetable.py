@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pingtrail.operators import timetable
 from pingtrail.operators.visits import stop_visits
 from pingtrail.plans.components import stop_stations
-from pingtrail.plans.path_detection import corridor_pings, network
+from pingtrail.plans.path_detection import network, vehicle_pings
 from pingtrail.session import written_once
 from pingtrail.sources.tables import Tables
 
@@ -16,7 +16,7 @@ from pingtrail.sources.tables import Tables
 def build_observed_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip's calls at stops with arrival and departure, from all pings on the network."""
     t = Tables(spark, tables_dir)
-    return timetable.observed_timetable(corridor_pings(t, network(t)))
+    return timetable.observed_timetable(vehicle_pings(t, network(t)))
 
 
 def route_stop_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def transfer_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long passengers wait at each station when they change from one route to another."""
     t = Tables(spark, tables_dir)
     net = network(t)
-    return timetable.transfer_waits(stop_visits(corridor_pings(t, net)), station_of_stops(net.stops))
+    return timetable.transfer_waits(stop_visits(vehicle_pings(t, net)), station_of_stops(net.stops))
 
 
 def reachable_stops(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pingtrail.operators.tracks import aggregate_tracks, split_tracks, track_details, vehicle_tracks
+from pingtrail.operators import sequence
+from pingtrail.operators.tracks import TRACK_KEYS, aggregate_tracks, split_tracks, track_details, vehicle_tracks
 
 T0 = dt.datetime(2024, 3, 5, 8, 0, 0)
 DAY = dt.date(2024, 3, 5)
@@ -160,3 +161,21 @@ def test_tracks_from_runs_equal_those_from_single_pings(spark):
     assert sorted(map(repr, found.collect())) == sorted(map(repr, aggregate_tracks(split_tracks(df)).collect()))
     # The pings are shuffled once, and what they are shortened to once more.
     assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hash") == 2
+
+
+def test_many_pings_are_dealt_out_in_shares_that_fit_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "SHARE_ROWS", 50)
+    dice = random.Random(7)
+    spec = [(v, dice.randrange(7200), dice.choice([1, 1, 2]), dice.choice([None, 3, 41]), dice.choice([None, 10, 20]))
+            for v in "AB" for _ in range(500)]
+    df = spark.createDataFrame(rows(spec), SCHEMA)
+    dealt = sequence.in_shares(df, TRACK_KEYS)
+    assert dealt.rdd.getNumPartitions() == 20  # the session's shuffles have 8
+    found = vehicle_tracks(dealt)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, vehicle_tracks(df).collect()))
+    # Tracks take the pings as they are dealt out, without another shuffle.
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hash") == 2
+
+
+def test_shares_grow_once_there_are_many():
+    assert [sequence.share_count(n) for n in (0, 500_001, 100_000_000, 300_000_000, 600_000_000)] == [0, 2, 200, 200, 400]
