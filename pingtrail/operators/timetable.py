@@ -55,9 +55,11 @@ def stop_order(calls: DataFrame) -> DataFrame:
     route = ["city", "bus_id", "direction"]
     first = calls.filter("direction is not null").groupBy(*route, "event_date", "uniqueid", "trip", "stop_id") \
         .agg(F.min("stop_sequence").alias("at"))
-    orders = first.groupBy(*route, "event_date", "uniqueid", "trip") \
-        .agg(F.array_sort(F.collect_list(F.struct("at", "stop_id")))["stop_id"].alias("stops")) \
-        .groupBy(*route, "stops").agg(F.count(F.lit(1)).alias("trips"))
+    # Written since it is read twice, for the trips of each stop and for its neighbours.
+    orders = written_once(
+        first.groupBy(*route, "event_date", "uniqueid", "trip")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "stop_id")))["stop_id"].alias("stops"))
+        .groupBy(*route, "stops").agg(F.count(F.lit(1)).alias("trips")), "orders")
     placed = orders.select(*route, "stops", "trips", F.posexplode("stops").alias("at", "stop_id"))
     served = placed.groupBy(*route, "stop_id").agg(F.sum("trips").alias("trips"))
     others = placed.select(*route, "stop_id", "trips", "at", F.posexplode("stops").alias("other_at", "other")) \

@@ -95,6 +95,11 @@ def test_transfer_waits(spark):
         (*key, len(w), median(w)) for key, w in waits.items()}
 
 
+def test_orders_of_stops_are_derived_once(spark):
+    calls = timetable.observed_timetable(spark.createDataFrame(random_pings(50), ROWS))
+    assert "collect_list" not in timetable.stop_order(calls)._jdf.queryExecution().toString()
+
+
 def test_pings_are_shuffled_once_for_a_timetable(spark):
     # Runs of pings are shuffled once more.
     calls = timetable.observed_timetable(spark.createDataFrame(random_pings(50), ROWS))
