@@ -116,8 +116,10 @@ def earliest_arrivals(calls: DataFrame, stations: DataFrame, start: dt.timedelta
     reached = written_once(origins.withColumnRenamed("origin_id", "stop_id").join(stations, ["city", "stop_id"]).select(
         *day, "station_id", begin.alias("at"), F.lit(True).alias("sooner")), "reached")
     while not (sooner := reached.filter("sooner").drop("sooner")).isEmpty():
-        boarded = rides.join(sooner, [*day, "station_id"]).filter("departure >= at") \
-            .groupBy(*trip).agg(F.min("stop_sequence").alias("boarded"))
+        # Late rounds board few trips. Once these are written, Spark knows it and broadcasts them instead of
+        # shuffling all rides.
+        boarded = written_once(rides.join(sooner, [*day, "station_id"]).filter("departure >= at")
+                               .groupBy(*trip).agg(F.min("stop_sequence").alias("boarded")), "boarded")
         arrived = rides.join(boarded, trip).filter("stop_sequence > boarded") \
             .groupBy(*day, "station_id").agg(F.min("arrival").alias("arrived"))
         reached = written_once(reached.drop("sooner").join(arrived, [*day, "station_id"], "full").select(

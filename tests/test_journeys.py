@@ -5,6 +5,7 @@ import random
 
 from pingtrail.operators.timetable import earliest_arrivals
 from pingtrail.plans import timetable
+from pingtrail.session import written_once
 
 CALLS = ("city string, event_date date, uniqueid string, trip long, stop_sequence int, stop_id long, "
          "arrival timestamp_ntz, departure timestamp_ntz")
@@ -58,6 +59,20 @@ def test_earliest_arrivals_equal_a_plain_search(spark):
     assert earliest_arrivals(spark.createDataFrame([], CALLS), stations).isEmpty()
 
 
+def test_trips_are_boarded_before_rides_are_shuffled(spark, monkeypatch):
+    plans = []
+
+    def written(df, name):
+        plans.append((name, df._jdf.queryExecution().toString()))
+        return written_once(df, name)
+
+    monkeypatch.setattr("pingtrail.operators.timetable.written_once", written)
+    stations = spark.createDataFrame(STATIONS, "city string, stop_id long, station_id long")
+    earliest_arrivals(spark.createDataFrame(random_calls(), CALLS), stations)
+    reached = [plan for name, plan in plans if name == "reached"]
+    assert len(reached) > 2 and not any("min(stop_sequence" in plan for plan in reached)
+
+
 def test_reachable_stops_of_a_data_set(spark, sf0001):
     rows = timetable.reachable_stops(spark, sf0001).collect()
     assert len({(r.city, r.event_date, r.stop_id) for r in rows}) == len(rows) > 0
